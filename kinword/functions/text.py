@@ -14,12 +14,16 @@ Both are plain Spark SQL expressions, so they run inside whole-stage codegen.
 
 from __future__ import annotations
 
+import sys
+
 import unicodedata
 
 import pandas as pd
 import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark import cloudpickle
 
 # The five token delimiters of whitespace tokenization: space, tab, LF, CR, form feed.
 TOKEN_DELIMITERS = " \t\n\r\f"
@@ -65,7 +69,7 @@ def normalize_word_py(word: str) -> str:
     return _EDGE_PUNCT.sub("", unicodedata.normalize("NFKC", word).lower())
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def normalize_word(words: pd.Series) -> pd.Series:
     """Vectorized wrapper of :func:`normalize_word_py` (Arrow batches).
 
@@ -73,3 +77,8 @@ def normalize_word(words: pd.Series) -> pd.Series:
     vocabulary, not the token count.
     """
     return words.map(lambda w: None if w is None else normalize_word_py(w))
+
+
+# Ship this module's Python code to the workers with each task, so executors
+# need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

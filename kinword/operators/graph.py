@@ -34,12 +34,14 @@ from kinword.session import shuffle_partitions
 
 # Members per block on the first side of pair generation.
 PAIR_BLOCK = 256
-EMPTY_IDS = F.array().cast("array<bigint>")
+def empty_ids() -> Column:
+    """An empty array<bigint> literal."""
+    return F.array().cast("array<bigint>")
 
 
 def non_null_ids(ids: Column) -> Column:
     """The non-NULL elements of an ID array; a NULL array becomes empty."""
-    return F.filter(F.coalesce(ids, EMPTY_IDS), lambda x: x.isNotNull())
+    return F.filter(F.coalesce(ids, empty_ids()), lambda x: x.isNotNull())
 
 
 def clean_lists(lists: DataFrame, owner: str = "user_id", friends: str = "friends") -> DataFrame:
@@ -156,7 +158,7 @@ def recommendation_lists(users: DataFrame, top: DataFrame) -> DataFrame:
     """One row per user of ``users``; an empty list when they have no candidate."""
     folded = fold_ranked(top)
     return users.join(folded, "user_id", "left").select(
-        "user_id", F.coalesce(F.col("recommendations"), EMPTY_IDS).alias("recommendations")
+        "user_id", F.coalesce(F.col("recommendations"), empty_ids()).alias("recommendations")
     )
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from kinword.operators.graph import EMPTY_IDS, exclude_existing_friends, non_null_ids, top_k_candidates
+from kinword.operators.graph import empty_ids, exclude_existing_friends, non_null_ids, top_k_candidates
 from kinword.session import cut_lineage
 
 # Neighbours per block when pairing the members of one neighbourhood.
@@ -136,7 +136,7 @@ def explain_recommendations(top: DataFrame, members: DataFrame, max_via: int = 3
     smallest = owners.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= max_via)
     vias = smallest.groupBy("user_id", "candidate_id").agg(F.array_sort(F.collect_list("via")).alias("via_ids"))
     return top.join(vias, ["user_id", "candidate_id"], "left").select(
-        "user_id", "candidate_id", "rank", "mutual_count", F.coalesce("via_ids", EMPTY_IDS).alias("via_ids")
+        "user_id", "candidate_id", "rank", "mutual_count", F.coalesce("via_ids", empty_ids()).alias("via_ids")
     )
 
 
@@ -247,7 +247,7 @@ def mutual_friends_undirected(edges: DataFrame, k: int = 10) -> DataFrame:
     vertices = und.select(F.col("u").alias("user_id")).distinct()
     return vertices.join(folded, "user_id", "left").select(
         "user_id",
-        F.coalesce(F.transform("_s", lambda s: s["candidate_id"]), EMPTY_IDS).alias("recommendations"),
+        F.coalesce(F.transform("_s", lambda s: s["candidate_id"]), empty_ids()).alias("recommendations"),
         F.coalesce(F.col("_s")[0]["mutual_count"], F.lit(0)).cast("bigint").alias("top_mutual"),
     )
 
@@ -318,14 +318,17 @@ def pagerank(
         )
     )
     has_out = out_deg.select("user_id", F.lit(True).alias("_has_out"))
-    ranks = cut_lineage(
+    static = cut_lineage(
         vertices.join(has_out, "user_id", "left").select(
-            "user_id", F.lit(1.0 / n).alias("rank"), F.coalesce("_has_out", F.lit(False)).alias("_has_out")
+            "user_id", F.coalesce("_has_out", F.lit(False)).alias("_has_out")
         )
     )
+    ranks = static.select("user_id", F.lit(1.0 / n).alias("rank"), "_has_out")
     dangling = ranks.where(~F.col("_has_out")).agg(F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0]
     previous = None
     for it in range(max_iter):
+        # Each iteration reads the previous ranks once, so the plan grows by one
+        # join per iteration and is cut every ``checkpoint_every`` iterations.
         contrib = (
             weighted.join(ranks.select(F.col("user_id").alias("src"), F.col("rank").alias("_r")), "src")
             .groupBy("dst")
@@ -333,19 +336,22 @@ def pagerank(
             .withColumnRenamed("dst", "user_id")
         )
         base = (1.0 - damping) / n + damping * dangling / n
-        new_rank = F.lit(base) + F.lit(damping) * F.coalesce("_in", F.lit(0.0))
-        stepped = ranks.join(contrib, "user_id", "left").select(
-            "user_id", new_rank.alias("rank"), "_has_out", F.abs(F.col("rank") - new_rank).alias("_delta")
+        stepped = static.join(contrib, "user_id", "left").select(
+            "user_id", (F.lit(base) + F.lit(damping) * F.coalesce("_in", F.lit(0.0))).alias("rank"), "_has_out"
         )
         stepped = cut_lineage(stepped) if (it + 1) % checkpoint_every == 0 else stepped.persist()
-        stats = stepped.agg(
-            F.max("_delta").alias("delta"),
-            F.coalesce(F.sum(F.when(~F.col("_has_out"), F.col("rank"))), F.lit(0.0)).alias("dangling"),
-        ).first()
+        stats = (
+            stepped.join(ranks.select("user_id", F.col("rank").alias("_old")), "user_id")
+            .agg(
+                F.max(F.abs(F.col("rank") - F.col("_old"))).alias("delta"),
+                F.coalesce(F.sum(F.when(~F.col("_has_out"), F.col("rank"))), F.lit(0.0)).alias("dangling"),
+            )
+            .first()
+        )
         if previous is not None:
             previous.unpersist()
         previous = stepped
-        ranks = stepped.drop("_delta")
+        ranks = stepped
         dangling = stats["dangling"]
         if stats["delta"] * n < tol:
             break
@@ -364,5 +370,5 @@ def merge_lists(lists: DataFrame) -> DataFrame:
     )
     ids = exploded.where(F.col("f").isNotNull()).groupBy("user_id").agg(F.array_sort(F.collect_set("f")).alias("friends"))
     return per_user_rows.join(ids, "user_id", "left").select(
-        "user_id", F.coalesce("friends", EMPTY_IDS).alias("friends"), F.col("rows").cast("bigint"), "last_updated_at"
+        "user_id", F.coalesce("friends", empty_ids()).alias("friends"), F.col("rows").cast("bigint"), "last_updated_at"
     )

@@ -14,11 +14,14 @@
 
 from __future__ import annotations
 
+import sys
+
 from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark import cloudpickle
 
 
 def distinct_words_estimate(tokens: DataFrame, key: str, lg_entries: int = 14) -> DataFrame:
@@ -169,3 +172,8 @@ def minhash_similar_pairs(
         .select("user_a", "user_b", jac.alias("jaccard_estimate"))
         .where(F.col("jaccard_estimate") >= threshold)
     )
+
+
+# Ship this module's Python code to the workers with each task, so executors
+# need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

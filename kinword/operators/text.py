@@ -161,7 +161,7 @@ def text_stats(lines: DataFrame, key: str, line_col: str = "line", time_col: str
         F.min("_t").alias("first_written_at"),
         F.max("_t").alias("last_written_at"),
     )
-    vocab = words(lines, line_col, keep=(key,)).groupBy(key, "word").agg().groupBy(key).agg(
+    vocab = words(lines, line_col, keep=(key,)).distinct().groupBy(key).agg(
         F.count(F.lit(1)).alias("distinct_words")
     )
     return stats.join(vocab, key, "left").select(
