@@ -60,16 +60,18 @@ def friend_edges(lists: DataFrame, owner: str = "user_id", friends: str = "frien
     )
 
 
-def _edge_rows(members: DataFrame) -> DataFrame:
-    """Edges as ``user_id, candidate_id`` (named for the anti join), not deduplicated."""
-    return members.select(F.col("owner").alias("user_id"), F.explode("members").alias("candidate_id"))
-
-
-def _spread_blocks(members: DataFrame, block: int) -> DataFrame:
-    """Lists with two or more members, one row per block of the first side,
-    hash-spread so that the blocks of one long list land in different tasks."""
+def spread_lists(members: DataFrame, block: int = PAIR_BLOCK) -> DataFrame:
+    """Non-empty lists, one row per block of :data:`PAIR_BLOCK` members,
+    hash-spread over ``spark.sql.shuffle.partitions`` tasks.
+
+    The blocks of one long list land in different tasks. The exchange has a
+    fixed partition count (adaptive execution does not coalesce it, which
+    would undo the spreading), and every consumer of the lists -- pairs,
+    edges and the user set -- reads this one exchange, so the input is
+    scanned and parsed once.
+    """
     d = F.size("members")
-    blocks = members.where(d >= 2).select(
+    blocks = members.where(d >= 1).select(
         "owner",
         "members",
         F.explode(F.sequence(F.lit(0), (F.ceil(d / F.lit(block)) - 1).cast("int"))).alias("block"),
@@ -78,40 +80,63 @@ def _spread_blocks(members: DataFrame, block: int) -> DataFrame:
     return blocks.repartition(n, "owner", "block", F.xxhash64("members"))
 
 
-def friend_pairs(members: DataFrame, block: int = PAIR_BLOCK) -> DataFrame:
-    """Every ordered pair of distinct members of each list, with its owner:
-    ``user_id, candidate_id, via_id``. ``members`` must be distinct per row."""
-    spread = _spread_blocks(members, block)
+# The consumers below read the spread lists only through generator outputs
+# (outer generators, then filters on what they generate). Filters on the
+# spread's own columns would be pushed below its exchange, differently in each
+# consumer, and the exchange could no longer be reused: the lists would be
+# scanned and parsed once per consumer.
+
+
+def _edges_of_spread(spread: DataFrame) -> DataFrame:
+    """Edges as ``user_id, candidate_id`` (named for the anti join), one row per
+    list entry (not deduplicated), taken from the first block of each list."""
+    entries = F.transform(
+        F.when(F.col("block") == 0, F.col("members")),
+        lambda m: F.struct(F.col("owner").alias("user_id"), m.alias("candidate_id")),
+    )
+    return spread.select(F.inline_outer(entries)).where(F.col("candidate_id").isNotNull())
+
+
+def _users_of_spread(spread: DataFrame, min_members: int = 2) -> DataFrame:
+    """Owners of non-empty lists and members of lists of ``min_members`` or more."""
+    listed = F.when(F.size("members") >= min_members, F.col("members")).otherwise(empty_ids())
+    users = F.when(F.col("block") == 0, F.concat(F.array(F.col("owner")), listed))
+    return spread.select(F.explode_outer(users).alias("user_id")).where(F.col("user_id").isNotNull()).distinct()
+
+
+def pairs_of_spread(spread: DataFrame, block: int = PAIR_BLOCK) -> DataFrame:
+    """``user_id, candidate_id, via_id`` from :func:`spread_lists` rows."""
     first = spread.select(
         F.col("owner").alias("via_id"),
         "members",
-        F.explode(F.slice("members", F.col("block") * block + 1, block)).alias("user_id"),
-    )
-    return first.select("user_id", F.explode("members").alias("candidate_id"), "via_id").where(
+        F.explode_outer(F.slice("members", F.col("block") * block + 1, block)).alias("user_id"),
+    ).where(F.col("user_id").isNotNull())
+    return first.select("user_id", F.explode_outer("members").alias("candidate_id"), "via_id").where(
         F.col("user_id") != F.col("candidate_id")
     )
 
 
-def legacy_pairs(lists: DataFrame, block: int = PAIR_BLOCK) -> DataFrame:
+def friend_pairs(members: DataFrame, block: int = PAIR_BLOCK) -> DataFrame:
+    """Every ordered pair of distinct members of each list, with its owner:
+    ``user_id, candidate_id, via_id``. ``members`` must be distinct per row."""
+    return pairs_of_spread(spread_lists(members, block), block)
+
+
+def legacy_pairs_of_spread(spread: DataFrame, block: int = PAIR_BLOCK) -> DataFrame:
     """Pairs of the legacy scoring, where repeated IDs inflate scores.
 
-    ``lists`` holds ``owner, members`` with order and repeats kept. For each
-    entry ``x`` (every occurrence) and each later position ``j`` after the
-    *first* position of ``x``, both ``(x, list[j])`` and ``(list[j], x)`` are
+    ``spread`` holds lists with order and repeats kept. For each entry ``x``
+    (every occurrence) and each later position ``j`` after the *first*
+    position of ``x``, both ``(x, list[j])`` and ``(list[j], x)`` are
     emitted, so ``(x, x)`` is possible.
     """
-    d = F.size("members")
-    blocks = lists.where(d >= 2).select(
-        "owner", "members", F.explode(F.sequence(F.lit(0), (F.ceil(d / F.lit(block)) - 1).cast("int"))).alias("block")
-    )
-    spread = blocks.repartition(shuffle_partitions(lists.sparkSession), "owner", "block", F.xxhash64("members"))
     entries = spread.select(
-        "owner", "members", F.explode(F.slice("members", F.col("block") * block + 1, block)).alias("x")
-    )
+        "owner", "members", F.explode_outer(F.slice("members", F.col("block") * block + 1, block)).alias("x")
+    ).where(F.col("x").isNotNull())
     first_pos = F.array_position(F.col("members"), F.col("x"))
     later = entries.select(
-        "owner", "x", F.explode(F.slice("members", (first_pos + 1).cast("int"), F.size("members"))).alias("y")
-    )
+        "owner", "x", F.explode_outer(F.slice("members", (first_pos + 1).cast("int"), F.size("members"))).alias("y")
+    ).where(F.col("y").isNotNull())
     both = F.array(
         F.struct(F.col("x").alias("user_id"), F.col("y").alias("candidate_id")),
         F.struct(F.col("y").alias("user_id"), F.col("x").alias("candidate_id")),
@@ -119,6 +144,10 @@ def legacy_pairs(lists: DataFrame, block: int = PAIR_BLOCK) -> DataFrame:
     return later.select(F.inline(both), F.col("owner").alias("via_id"))
 
 
+def legacy_pairs(lists: DataFrame, block: int = PAIR_BLOCK) -> DataFrame:
+    return legacy_pairs_of_spread(spread_lists(lists, block), block)
+
+
 def mutual_friend_counts(pairs: DataFrame) -> DataFrame:
     """``user_id, candidate_id, mutual_count``: pairs counted per ordered pair."""
     return pairs.groupBy("user_id", "candidate_id").agg(F.count(F.lit(1)).alias("mutual_count"))
@@ -164,28 +193,30 @@ def recommendation_lists(users: DataFrame, top: DataFrame) -> DataFrame:
 
 def recommend(members: DataFrame, k: int = 10) -> DataFrame:
     """Top-``k`` recommendations per user from ``owner, members`` lists."""
-    scores = mutual_friend_counts(friend_pairs(members))
-    candidates = exclude_existing_friends(scores, _edge_rows(members))
-    return recommendation_lists(recommendation_users(members), top_k_candidates(candidates, k))
+    spread = spread_lists(members)
+    scores = mutual_friend_counts(pairs_of_spread(spread))
+    candidates = exclude_existing_friends(scores, _edges_of_spread(spread))
+    return recommendation_lists(_users_of_spread(spread), top_k_candidates(candidates, k))
 
 
 def recommend_legacy(lists: DataFrame, k: int = 10) -> DataFrame:
-    """Recommendations with the legacy scoring (:func:`legacy_pairs`).
+    """Recommendations with the legacy scoring (:func:`legacy_pairs_of_spread`).
 
     ``lists`` holds ``owner, members`` with order and repeats kept (NULLs
     removed). Users with a row: owners of non-empty lists and members of lists
     with two or more entries.
     """
-    scores = mutual_friend_counts(legacy_pairs(lists))
-    candidates = exclude_existing_friends(scores, _edge_rows(lists))
-    users = recommendation_users(lists)
-    return recommendation_lists(users, top_k_candidates(candidates, k))
+    spread = spread_lists(lists)
+    scores = mutual_friend_counts(legacy_pairs_of_spread(spread))
+    candidates = exclude_existing_friends(scores, _edges_of_spread(spread))
+    return recommendation_lists(_users_of_spread(spread), top_k_candidates(candidates, k))
 
 
 def scored_candidates(members: DataFrame) -> DataFrame:
     """Mutual counts with existing friends excluded (before the top-k cut)."""
-    scores = mutual_friend_counts(friend_pairs(members))
-    return exclude_existing_friends(scores, _edge_rows(members))
+    spread = spread_lists(members)
+    scores = mutual_friend_counts(pairs_of_spread(spread))
+    return exclude_existing_friends(scores, _edges_of_spread(spread))
 
 
 def lookup(recs: DataFrame, user_ids: list[int]) -> DataFrame:

@@ -44,14 +44,22 @@ def _parsed_columns(line: Column) -> tuple[Column, Column, Column]:
 def check_adjacency(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Add ``user_id``, ``friends`` and ``reason`` (NULL for a valid line).
 
-    ``user_id`` and ``friends`` are NULL on malformed lines.
+    ``user_id`` and ``friends`` are NULL on malformed lines. The parse is one
+    struct produced by a generator, which acts as a barrier: later filters on
+    ``reason`` cannot be pushed below it, so each line is split and checked
+    once instead of once per use.
     """
     user_field, pieces, reason = _parsed_columns(F.col(line_col))
-    return lines.select(
+    parsed = lines.select(
         "*",
-        F.when(reason.isNull(), user_field.cast("bigint")).alias("user_id"),
-        F.when(reason.isNull(), F.transform(pieces, lambda p: p.cast("bigint"))).alias("friends"),
-        reason.alias("reason"),
+        F.inline(F.array(F.struct(user_field.alias("_user"), pieces.alias("_pieces"), reason.alias("reason")))),
+    )
+    ok = F.col("reason").isNull()
+    return parsed.select(
+        *lines.columns,
+        F.when(ok, F.col("_user").cast("bigint")).alias("user_id"),
+        F.when(ok, F.transform("_pieces", lambda p: p.cast("bigint"))).alias("friends"),
+        "reason",
     )
 
 

@@ -113,3 +113,13 @@ def test_lookup_matches_whole_ids(spark):
     )
     got = sorted((r["user_id"], list(r["recommendations"])) for r in graph.lookup(recs, [924, 8941, 9993]).collect())
     assert got == [(924, [1, 2]), (8941, [])]
+
+
+def test_lists_are_scanned_once(spark, data_dir):
+    from kinword.sources.tables import read_table
+
+    lists = graph.clean_lists(read_table(spark, f"{data_dir}/sf0.001", "friend_lists"))
+    df = graph.recommend(lists)
+    df.collect()
+    final = df._jdf.queryExecution().executedPlan().executedPlan().toString()
+    assert final.count("FileScan") == 1 and final.count("ReusedExchange") == 2
