@@ -51,3 +51,16 @@ def recommendations_after_changes(spark: SparkSession, folder: str) -> DataFrame
     """Top ten per user computed on the lists after all changes."""
     current = apply_friendship_changes(spark, folder)
     return graph.recommend(graph.clean_lists(current))
+
+
+def quarantined_friendship_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Change events set aside as invalid (unknown or missing action, or no
+    friend), one row per event from its first delivery, with the reason."""
+    first = dedup_friendship_events(spark, folder)
+    act = ev.normalized_action("action")
+    reason = (
+        F.when(F.col("friend_id").isNull(), F.lit("missing_friend"))
+        .when(F.col("action").isNull(), F.lit("missing_action"))
+        .when(~act.isin("add", "remove"), F.lit("unknown_action"))
+    )
+    return first.withColumn("reason", reason).where(F.col("reason").isNotNull())
