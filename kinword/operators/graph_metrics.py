@@ -69,15 +69,12 @@ def degree_distribution(degrees: DataFrame) -> DataFrame:
 def most_listed(degrees: DataFrame, n: int = 100) -> DataFrame:
     """The ``n`` users with the highest in-degree (ties by lower ID), with rank.
 
-    Each partition keeps its own best ``n`` first, so the final ordering
-    sees at most ``n`` rows per partition.
+    ``orderBy`` + ``limit`` keeps ``n`` rows per task before merging them.
     """
     order = [F.col("in_degree").desc(), F.col("user_id").asc()]
-    local = degrees.withColumn("_p", F.spark_partition_id()).withColumn(
-        "_r", F.row_number().over(Window.partitionBy("_p").orderBy(*order))
-    ).where(F.col("_r") <= n)
-    ranked = local.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("bigint"))
-    return ranked.where(F.col("rank") <= n).select("rank", "user_id", "in_degree", "out_degree")
+    best = degrees.orderBy(*order).limit(n)
+    ranked = best.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("bigint"))
+    return ranked.select("rank", "user_id", "in_degree", "out_degree")
 
 
 def unreciprocated_edges(lists: DataFrame, edges: DataFrame) -> DataFrame:

@@ -73,14 +73,16 @@ def top_n(counts: DataFrame, n: int, partition: list[str] | None = None, word: s
 
 
 def top_n_global(counts: DataFrame, n: int, word: str = "word", count: str = "count") -> DataFrame:
-    """Global top ``n`` without a single-partition window over all words.
+    """Global top ``n`` with ``rank``.
 
-    Each partition keeps its own ``n`` best (a partial top-k), and only those
-    candidates are ranked together.
+    ``orderBy`` + ``limit`` plans as ``TakeOrderedAndProject``: each task keeps
+    its own best ``n`` and only those are merged, so no single task sees the
+    whole vocabulary. The rank is then numbered over the ``n`` kept rows.
     """
-    keyed = counts.withColumn("_part", F.spark_partition_id())
-    local = top_n(keyed, n, partition=["_part"], word=word, count=count).drop("rank", "_part")
-    return top_n(local, n, word=word, count=count)
+    best = counts.orderBy(F.col(count).desc(), F.col(word).asc()).limit(n)
+    return best.withColumn(
+        "rank", F.row_number().over(Window.orderBy(F.col(count).desc(), F.col(word).asc())).cast("bigint")
+    )
 
 
 def document_frequency(counts_by_input: DataFrame, key: str) -> DataFrame:

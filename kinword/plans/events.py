@@ -42,8 +42,11 @@ def apply_friendship_changes(spark: SparkSession, folder: str) -> DataFrame:
     return ev.apply_decisions(lists, ev.latest_decisions(_events(spark, folder)))
 
 
-def upsert_friend_lists(spark: SparkSession, folder: str, path: str) -> None:
-    """Write the current lists as the friend-list table at ``path`` (replaced)."""
+def upsert_friend_lists(spark: SparkSession, folder: str, path: str, quarantine_path: str | None = None) -> None:
+    """Write the current lists as the friend-list table at ``path`` (replaced),
+    and the invalid events, with their reason, to ``quarantine_path``."""
+    if quarantine_path:
+        quarantined_friendship_events(spark, folder).write.mode("overwrite").parquet(quarantine_path)
     apply_friendship_changes(spark, folder).write.mode("overwrite").parquet(path)
 
 

@@ -80,3 +80,17 @@ def flag_undecodable_files(spark: SparkSession, folder: str) -> DataFrame:
         .join(bad_lines, "file_id", "left")
         .select("file_id", "file_name", "has_invalid_utf8", F.coalesce("bad_lines", F.lit(0)).cast("bigint").alias("bad_lines"))
     )
+
+
+def run_word_count_files(spark: SparkSession, folder: str, output_path: str) -> None:
+    """Count the words of all uploaded files and write sorted
+    ``word<TAB>count`` text; fails if ``output_path`` exists."""
+    from kinword.sinks.text import write_word_counts_tsv
+
+    write_word_counts_tsv(word_count_files(spark, folder), output_path)
+
+
+def write_undecodable_report(spark: SparkSession, folder: str, lines_path: str, files_path: str) -> None:
+    """Write the undecodable lines and the per-file validity flags as tables."""
+    undecodable_lines(spark, folder).write.mode("overwrite").parquet(lines_path)
+    flag_undecodable_files(spark, folder).write.mode("overwrite").parquet(files_path)

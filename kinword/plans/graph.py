@@ -267,3 +267,8 @@ def user_pagerank(spark: SparkSession, folder: str) -> DataFrame:
 
 def similar_user_pairs_approx(spark: SparkSession, folder: str) -> DataFrame:
     return sketches.minhash_similar_pairs(_edges(spark, folder))
+
+
+def write_adjacency_quarantine(spark: SparkSession, folder: str, path: str) -> None:
+    """Write the malformed adjacency lines, with their reason, as a table (replaced)."""
+    adjacency_validate(spark, folder).write.mode("overwrite").parquet(path)

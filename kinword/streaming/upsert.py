@@ -16,7 +16,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kinword.operators.text import word_count
+from kinword.operators.text import word_count, words
 
 NULL_BATCH = "null"
 COUNTS_SCHEMA = "word string, count bigint, last_batch date"
@@ -84,8 +84,41 @@ def batch_dates(lines: DataFrame, time_col: str = "written_at") -> list[dt.date
     return dated + ([None] if any(d is None for d in days) else [])
 
 
+def stage_daily_counts(spark: SparkSession, lines: DataFrame, path: str, time_col: str = "written_at") -> DataFrame:
+    """Count every day's words in one pass over the lines and write them
+    partitioned by day, so that applying a day reads only its own partition."""
+    tokens = words(lines, keep=(time_col,)).select(F.to_date(F.col(time_col)).alias("day"), "word")
+    tokens.groupBy("day", "word").agg(F.count(F.lit(1)).alias("count")).write.mode("overwrite").partitionBy(
+        "day"
+    ).parquet(path)
+    return spark.read.schema("word string, count bigint, day date").parquet(path)
+
+
+def apply_staged(spark: SparkSession, staged: DataFrame, table: str, batch_date: dt.date | None) -> bool:
+    """Merge one day of staged counts into the table (see :func:`apply_batch`)."""
+    key = NULL_BATCH if batch_date is None else batch_date.isoformat()
+    applied = applied_batches(spark, table)
+    if applied.where(F.col("batch") == key).limit(1).count():
+        return False
+    version = (applied.agg(F.max("version")).first()[0] or 0) + 1
+    day = staged.where(F.col("day").isNull() if batch_date is None else F.col("day") == F.lit(batch_date))
+    merged = merge_batch(current_table(spark, table), day.select("word", "count"), batch_date)
+    merged.write.mode("overwrite").parquet(f"{table}/v={version}")
+    spark.createDataFrame([(version,)], "version int").write.mode("overwrite").parquet(
+        f"{table}/_applied/batch={key}"
+    )
+    return True
+
+
 def upsert_all(spark: SparkSession, lines: DataFrame, table: str, time_col: str = "written_at") -> DataFrame:
-    """Apply every batch of ``lines`` in order and return the final table."""
-    for day in batch_dates(lines, time_col):
-        apply_batch(spark, lines, table, day, time_col)
+    """Apply every batch of ``lines`` in date order and return the final table.
+
+    The lines are tokenized and counted once (per day and word); each day is
+    then merged from its staged partition.
+    """
+    staged = stage_daily_counts(spark, lines, f"{table}/_staged", time_col)
+    days = [r[0] for r in staged.select("day").distinct().collect()]
+    ordered = sorted(d for d in days if d is not None) + ([None] if any(d is None for d in days) else [])
+    for day in ordered:
+        apply_staged(spark, staged, table, day)
     return current_table(spark, table)
