@@ -100,7 +100,7 @@ def _pipeline(features: list[str]) -> Pipeline:
         stages=[
             VectorAssembler(inputCols=features, outputCol="_raw"),
             StandardScaler(inputCol="_raw", outputCol="features", withMean=True, withStd=True),
-            LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=1e-4),
+            LogisticRegression(featuresCol="features", labelCol="label", maxIter=25, tol=1e-6, regParam=1e-4),
         ]
     )
 

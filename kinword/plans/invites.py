@@ -40,13 +40,15 @@ def acceptance_model_scores(spark: SparkSession, folder: str) -> tuple[DataFrame
     outcomes = _outcomes(spark, folder)
     rows = invites.pair_features(outcomes, scores, edges).withColumn("shown_rank_f", F.col("shown_rank").cast("double"))
     features = invites.PAIR_FEATURES + ["shown_rank_f"]
-    rows = rows.persist()
-    model = invites.fit_acceptance_model(rows, features)
-    scored = invites.score(model, rows)
-    auc = invites.held_out_auc(scored)
-    baseline = invites.held_out_auc(rows, "mutual_count")
+    cached = rows.persist()
+    try:
+        model = invites.fit_acceptance_model(cached, features)
+        auc = invites.held_out_auc(invites.score(model, cached))
+        baseline = invites.held_out_auc(cached, "mutual_count")
+    finally:
+        cached.unpersist()
     log.info("acceptance model: held-out AUC %.4f (mutual count alone %.4f)", auc, baseline)
-    return scored.select("invite_id", "score"), auc, baseline
+    return invites.score(model, rows).select("invite_id", "score"), auc, baseline
 
 
 def invite_acceptance_model(spark: SparkSession, folder: str) -> DataFrame:

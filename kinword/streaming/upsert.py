@@ -94,19 +94,36 @@ def stage_daily_counts(spark: SparkSession, lines: DataFrame, path: str, time_co
     return spark.read.schema("word string, count bigint, day date").parquet(path)
 
 
-def apply_staged(spark: SparkSession, staged: DataFrame, table: str, batch_date: dt.date | None) -> bool:
-    """Merge one day of staged counts into the table (see :func:`apply_batch`)."""
+def apply_staged(
+    spark: SparkSession,
+    staged: DataFrame,
+    table: str,
+    batch_date: dt.date | None,
+    applied: dict[str, int] | None = None,
+) -> bool:
+    """Merge one day of staged counts into the table (see :func:`apply_batch`).
+
+    ``applied`` (batch key -> version), when given, is the caller's copy of
+    the log and is updated in place, saving a read of the log per day.
+    """
     key = NULL_BATCH if batch_date is None else batch_date.isoformat()
-    applied = applied_batches(spark, table)
-    if applied.where(F.col("batch") == key).limit(1).count():
+    if applied is None:
+        applied = {r["batch"]: r["version"] for r in applied_batches(spark, table).collect()}
+    if key in applied:
         return False
-    version = (applied.agg(F.max("version")).first()[0] or 0) + 1
+    latest = max(applied.values(), default=0)
+    current = (
+        spark.read.schema(COUNTS_SCHEMA).parquet(f"{table}/v={latest}")
+        if latest
+        else spark.createDataFrame([], COUNTS_SCHEMA)
+    )
     day = staged.where(F.col("day").isNull() if batch_date is None else F.col("day") == F.lit(batch_date))
-    merged = merge_batch(current_table(spark, table), day.select("word", "count"), batch_date)
-    merged.write.mode("overwrite").parquet(f"{table}/v={version}")
+    version = latest + 1
+    merge_batch(current, day.select("word", "count"), batch_date).write.mode("overwrite").parquet(f"{table}/v={version}")
     spark.createDataFrame([(version,)], "version int").write.mode("overwrite").parquet(
         f"{table}/_applied/batch={key}"
     )
+    applied[key] = version
     return True
 
 
@@ -119,6 +136,7 @@ def upsert_all(spark: SparkSession, lines: DataFrame, table: str, time_col: str
     staged = stage_daily_counts(spark, lines, f"{table}/_staged", time_col)
     days = [r[0] for r in staged.select("day").distinct().collect()]
     ordered = sorted(d for d in days if d is not None) + ([None] if any(d is None for d in days) else [])
+    applied = {r["batch"]: r["version"] for r in applied_batches(spark, table).collect()}
     for day in ordered:
-        apply_staged(spark, staged, table, day)
+        apply_staged(spark, staged, table, day, applied)
     return current_table(spark, table)
