@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from kinword.operators.graph import empty_ids, exclude_existing_friends, non_null_ids, top_k_candidates
-from kinword.session import cut_lineage
+from kinword.session import cut_lineage, shuffle_partitions
 
 # Neighbours per block when pairing the members of one neighbourhood.
 NEIGHBOUR_BLOCK = 512
@@ -292,67 +292,66 @@ def pagerank(
     vertices: DataFrame,
     edges: DataFrame,
     damping: float = 0.85,
-    tol: float = 2e-7,
-    max_iter: int = 1000,
-    checkpoint_every: int = 10,
+    rel_error: float = 5e-5,
+    max_iter: int = 5000,
+    block: int = 10,
 ) -> DataFrame:
     """``user_id, rank`` by power iteration, dangling mass spread evenly.
 
-    ``edges`` are directed and distinct without self-loops. Each iteration is a
-    join of ranks with out-edges on the source and a sum per destination. One
-    one-row aggregate per iteration gives the driver the largest change and
-    the dangling total. Iteration stops when ``N * max change < tol``; as every
-    rank is at least ``(1 - damping) / N``, the remaining relative error is
-    below ``tol * damping / (1 - damping)**2``.
+    ``edges`` are directed and distinct without self-loops. With uniform
+    teleportation and dangling mass spread uniformly, the ranks are the
+    normalized solution of ``x = (1 - d) / N + d * M x``: the dangling share
+    only rescales ``x``, so an iteration needs no global sum. It is a join of
+    ``x`` with the out-edges on the source (co-partitioned, no shuffle) and a
+    sum per destination (one shuffle).
+
+    Iterations are chained lazily in blocks of ``block`` and each block ends
+    in a checkpoint, which cuts the lineage and gives the driver one one-row
+    aggregate: the L1 distance ``D`` between the last two checkpoints. The map
+    is a contraction by ``d`` in L1, so the L1 error is below
+    ``q / (1 - q) * D`` with ``q = d**block``; every rank is at least
+    ``(1 - d) / N`` of the total, which turns that into a bound on the
+    relative error of every rank. Iteration stops once the bound (doubled for
+    the final normalization) is below ``rel_error``.
     """
     n = vertices.count()
     if n == 0:
         return vertices.select("user_id", F.lit(0.0).alias("rank"))
+    # Edges by source and vertices by ID share one hash partitioning with a
+    # fixed count, so the two joins of an iteration need no shuffle.
+    parts = shuffle_partitions(vertices.sparkSession)
     out_deg = edges.groupBy("user_id").agg(F.count(F.lit(1)).alias("_out"))
     weighted = cut_lineage(
-        edges.join(out_deg, "user_id").select(
-            F.col("user_id").alias("src"), F.col("friend_id").alias("dst"), (1.0 / F.col("_out")).alias("_w")
-        )
-    )
-    has_out = out_deg.select("user_id", F.lit(True).alias("_has_out"))
-    static = cut_lineage(
-        vertices.join(has_out, "user_id", "left").select(
-            "user_id", F.coalesce("_has_out", F.lit(False)).alias("_has_out")
-        )
+        edges.join(out_deg, "user_id")
+        .select(F.col("user_id").alias("src"), F.col("friend_id").alias("dst"), (1.0 / F.col("_out")).alias("_w"))
+        .repartition(parts, "src")
     )
-    ranks = static.select("user_id", F.lit(1.0 / n).alias("rank"), "_has_out")
-    dangling = ranks.where(~F.col("_has_out")).agg(F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0]
-    previous = None
-    for it in range(max_iter):
-        # Each iteration reads the previous ranks once, so the plan grows by one
-        # join per iteration and is cut every ``checkpoint_every`` iterations.
-        contrib = (
-            weighted.join(ranks.select(F.col("user_id").alias("src"), F.col("rank").alias("_r")), "src")
-            .groupBy("dst")
-            .agg(F.sum(F.col("_r") * F.col("_w")).alias("_in"))
-            .withColumnRenamed("dst", "user_id")
-        )
-        base = (1.0 - damping) / n + damping * dangling / n
-        stepped = static.join(contrib, "user_id", "left").select(
-            "user_id", (F.lit(base) + F.lit(damping) * F.coalesce("_in", F.lit(0.0))).alias("rank"), "_has_out"
-        )
-        stepped = cut_lineage(stepped) if (it + 1) % checkpoint_every == 0 else stepped.persist()
-        stats = (
-            stepped.join(ranks.select("user_id", F.col("rank").alias("_old")), "user_id")
-            .agg(
-                F.max(F.abs(F.col("rank") - F.col("_old"))).alias("delta"),
-                F.coalesce(F.sum(F.when(~F.col("_has_out"), F.col("rank"))), F.lit(0.0)).alias("dangling"),
+    static = cut_lineage(vertices.select("user_id").repartition(parts, "user_id"))
+    base = (1.0 - damping) / n
+    x = cut_lineage(static.select("user_id", F.lit(base).alias("x")))
+    q = damping**block
+    for _ in range(0, max_iter, block):
+        step = x
+        for _ in range(block):
+            contrib = (
+                weighted.join(step.select(F.col("user_id").alias("src"), F.col("x").alias("_x")), "src")
+                .groupBy("dst")
+                .agg(F.sum(F.col("_x") * F.col("_w")).alias("_in"))
+                .withColumnRenamed("dst", "user_id")
             )
-            .first()
-        )
-        if previous is not None:
-            previous.unpersist()
-        previous = stepped
-        ranks = stepped
-        dangling = stats["dangling"]
-        if stats["delta"] * n < tol:
+            step = static.join(contrib, "user_id", "left").select(
+                "user_id", (F.lit(base) + F.lit(damping) * F.coalesce("_in", F.lit(0.0))).alias("x")
+            )
+        step = cut_lineage(step)
+        distance = step.join(x.select("user_id", F.col("x").alias("_old")), "user_id").agg(
+            F.sum(F.abs(F.col("x") - F.col("_old")))
+        ).first()[0]
+        x = step
+        bound = 2.0 * q / (1.0 - q) * distance * n / (1.0 - damping)
+        if bound < rel_error:
             break
-    return ranks.select("user_id", "rank")
+    total = x.agg(F.sum("x").alias("_total"))
+    return x.crossJoin(F.broadcast(total)).select("user_id", (F.col("x") / F.col("_total")).alias("rank"))
 
 
 def merge_lists(lists: DataFrame) -> DataFrame:
