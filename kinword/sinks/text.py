@@ -106,26 +106,27 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 def read_lines_in_order(spark: SparkSession, path: str) -> DataFrame:
     """Read a sorted sink back with ``position``, the 1-based global line order.
 
-    Each part file is read whole (``wholetext``) to number its lines; files are
-    ordered by their part number, and a file's offset is the line count of the
-    files before it. Only the per-file counts (one row per file) are windowed.
+    Lines are read with the splittable text reader. Within one input split
+    (file, byte offset of the split) ``monotonically_increasing_id`` grows in
+    line order, so a line's rank in its split is its id minus the smallest id
+    of the split. Splits are ordered by part number and byte offset, and a
+    split's offset is the line count of the splits before it; only that
+    per-split table (one row per split) is windowed and broadcast.
     """
-    files = spark.read.text(path, wholetext=True).select(
-        F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("text")
-    )
-    body = F.regexp_replace(F.col("text"), r"\n\z", "")
-    lines = files.select(
-        "file_name",
-        F.posexplode(F.when(F.col("text") == "", F.array().cast("array<string>")).otherwise(F.split(body, "\n", -1))).alias("pos", "line"),
+    lines = spark.read.text(path, lineSep="\n").select(
+        F.col("_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("block_start"),
+        F.monotonically_increasing_id().alias("_id"),
+        F.col("value").alias("line"),
     )
     part = F.regexp_extract(F.col("file_name"), r"part-(\d+)", 1).cast("bigint")
-    per_file = lines.groupBy("file_name").agg(F.count("*").alias("n")).withColumn("part", part)
-    offsets = per_file.select(
-        "file_name",
-        (F.sum("n").over(Window.orderBy("part", "file_name").rowsBetween(Window.unboundedPreceding, -1))).alias("offset"),
-    ).fillna(0, subset=["offset"])
-    return lines.join(F.broadcast(offsets), "file_name").select(
-        (F.col("offset") + F.col("pos") + 1).cast("bigint").alias("position"), "line"
+    splits = lines.groupBy("file_name", "block_start").agg(F.count(F.lit(1)).alias("n"), F.min("_id").alias("_first"))
+    order = Window.orderBy(part, F.col("file_name"), F.col("block_start")).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = splits.select(
+        "file_name", "block_start", "_first", F.coalesce(F.sum("n").over(order), F.lit(0)).alias("offset")
+    )
+    return lines.join(F.broadcast(offsets), ["file_name", "block_start"]).select(
+        (F.col("offset") + F.col("_id") - F.col("_first") + 1).cast("bigint").alias("position"), "line"
     )
 
 

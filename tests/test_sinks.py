@@ -94,3 +94,24 @@ def test_file_job_fails_on_malformed_line_and_keeps_old_output(spark, scratch):
     with pytest.raises(Exception):
         run_friend_recommendations(spark, bad, out)
     assert _written(out) == before
+
+
+def test_file_to_file_word_counts(spark, scratch):
+    from kinword.plans import words
+
+    base = scratch("wc-files")
+    os.makedirs(f"{base}/in")
+    with open(f"{base}/in/a.txt", "wb") as f:
+        f.write(b"\xef\xbb\xbfthe cat\r\nthe  dog\n\nx\xffy \n")
+    with open(f"{base}/in/b.txt", "wb") as f:
+        f.write(b"the\tcat\rend")
+    words.run_word_count(spark, f"{base}/in", f"{base}/tsv")
+    assert _written(f"{base}/tsv") == "cat\t2\ndog\t1\nend\t1\nthe\t3\nx�y\t1\n".encode()
+    with pytest.raises(Exception):
+        words.run_word_count(spark, f"{base}/in", f"{base}/tsv")
+    words.run_word_count_space(spark, f"{base}/in", f"{base}/tuples")
+    records = sorted(_written(f"{base}/tuples").decode().split("\n"))
+    assert records == sorted(["(the,2)", "(cat,1)", "(,2)", "(dog,1)", "(x�y,1)", "(the\tcat,1)", "(end,1)", ""])
+    words.run_word_count_per_input(spark, f"{base}/in", f"{base}/per")
+    assert _written(f"{base}/per/input_name=a.txt") == "cat\t1\ndog\t1\nthe\t2\nx�y\t1\n".encode()
+    assert _written(f"{base}/per/input_name=b.txt") == b"cat\t1\nend\t1\nthe\t1\n"
