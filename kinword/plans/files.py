@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 from kinword.operators import text
 from kinword.plans.words import write_counts_per_key
 from kinword.sources.raw_text import scan_lines, scan_lines_with_errors
-from kinword.sources.tables import SOURCE_FILES, read_table
+from kinword.sources.tables import SOURCE_FILES, read_table, with_parallelism
 
 
 def _files(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, SOURCE_FILES)
+    return with_parallelism(read_table(spark, folder, SOURCE_FILES))
 
 
 def text_scan(spark: SparkSession, folder: str) -> DataFrame:

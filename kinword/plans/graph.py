@@ -14,12 +14,16 @@ from kinword.operators import graph, graph_metrics, sketches
 from kinword.session import scratch_path
 from kinword.sinks import text as sinks
 from kinword.sources.adjacency import parse_adjacency_strict, split_valid_and_quarantine
-from kinword.sources.tables import ADJACENCY_LINES, FRIEND_LISTS, LOOKUP_REQUESTS, read_table
+from kinword.sources.tables import ADJACENCY_LINES, FRIEND_LISTS, LOOKUP_REQUESTS, read_table, with_parallelism
 
 # The users whose recommendation rows the classic lookup prints.
 LOOKUP_USER_IDS = [924, 8941, 8942, 9019, 9020, 9021, 9022, 9990, 9992, 9993]
 
 
+def _adjacency_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return with_parallelism(read_table(spark, folder, ADJACENCY_LINES))
+
+
 def _friend_lists(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, FRIEND_LISTS)
 
@@ -37,13 +41,13 @@ def _edges(spark: SparkSession, folder: str) -> DataFrame:
 
 def adjacency_parse(spark: SparkSession, folder: str) -> DataFrame:
     """Typed rows ``shard, line_no, user_id, friends``; fails on a malformed line."""
-    lines = read_table(spark, folder, ADJACENCY_LINES)
+    lines = _adjacency_lines(spark, folder)
     return parse_adjacency_strict(lines, keep=("shard", "line_no"))
 
 
 def adjacency_validate(spark: SparkSession, folder: str) -> DataFrame:
     """Malformed lines with ``reason`` ('bad_user_id' or 'bad_friend_id')."""
-    lines = read_table(spark, folder, ADJACENCY_LINES)
+    lines = _adjacency_lines(spark, folder)
     _, bad = split_valid_and_quarantine(lines, keep=("shard", "line_no"))
     return bad.select("shard", "line_no", "line", "reason")
 
@@ -61,7 +65,7 @@ def adjacency_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Ingest the adjacency shards into a typed table (quarantining malformed
     lines) and return the typed table as written."""
     base = scratch_path(spark, "adjacency-ingest")
-    lines = read_table(spark, folder, ADJACENCY_LINES)
+    lines = _adjacency_lines(spark, folder)
     ingest_adjacency(lines, f"{base}/friend_lists", f"{base}/quarantine")
     return spark.read.parquet(f"{base}/friend_lists")
 
@@ -71,7 +75,7 @@ def adjacency_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
 def friend_recommendations(spark: SparkSession, folder: str) -> DataFrame:
     """Top ten per user from raw adjacency text; fails on a malformed line."""
-    lines = read_table(spark, folder, ADJACENCY_LINES)
+    lines = _adjacency_lines(spark, folder)
     parsed = parse_adjacency_strict(lines)
     return graph.recommend(graph.clean_lists(parsed))
 
@@ -80,7 +84,7 @@ def friend_recommendations_quarantined(spark: SparkSession, folder: str) -> Data
     """Top ten per user from the valid adjacency lines; malformed lines are
     left out (see :func:`run_friend_recommendations_quarantined` for the
     quarantine output)."""
-    lines = read_table(spark, folder, ADJACENCY_LINES)
+    lines = _adjacency_lines(spark, folder)
     valid, _ = split_valid_and_quarantine(lines)
     return graph.recommend(graph.clean_lists(valid))
 

@@ -14,11 +14,11 @@ from kinword.operators import sketches, text
 from kinword.session import scratch_path
 from kinword.sinks import text as sinks
 from kinword.sources.raw_text import read_text_lines
-from kinword.sources.tables import CORPUS_LINES, read_table
+from kinword.sources.tables import CORPUS_LINES, read_table, with_parallelism
 
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, CORPUS_LINES)
+    return with_parallelism(read_table(spark, folder, CORPUS_LINES))
 
 
 def tokenize_whitespace(spark: SparkSession, folder: str) -> DataFrame:

@@ -44,6 +44,22 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def with_parallelism(df: DataFrame) -> DataFrame:
+    """Spread a scan over all cores when it yields fewer partitions than the
+    cluster's default parallelism (a small file stored as one row group).
+
+    CPU-heavy steps that follow (tokenizing, parsing) then run in parallel.
+    A large input already has more partitions than cores and is returned
+    unchanged, so no shuffle is added where the data is big. The round-robin
+    repartition is deterministic under task retries (Spark sorts rows before
+    distributing them).
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def read_table_stream(
     spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
