@@ -114,3 +114,14 @@ def test_text_stats_profile(spark):
     assert (r.lines, r.distinct_lines, r.null_lines, r.blank_lines, r.tokens, r.distinct_words) == (4, 3, 1, 1, 4, 2)
     assert (r.chars, r.max_line_chars, r.first_written_at) == (8, 3, None)
     assert F is not None
+
+
+def test_with_parallelism_only_spreads_small_scans(spark):
+    from kinword.sources.tables import with_parallelism
+
+    target = spark.sparkContext.defaultParallelism
+    small = spark.range(0, 100, numPartitions=1)
+    assert with_parallelism(small).rdd.getNumPartitions() == target
+    large = spark.range(0, 100, numPartitions=target * 2)
+    assert with_parallelism(large) is large
+    assert sorted(r[0] for r in with_parallelism(small).collect()) == list(range(100))
