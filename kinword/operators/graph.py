@@ -191,12 +191,52 @@ def recommendation_lists(users: DataFrame, top: DataFrame) -> DataFrame:
     )
 
 
+def _unordered_scores(spread: DataFrame, block: int = PAIR_BLOCK) -> DataFrame:
+    """``lo, hi, mutual_count`` for every unordered pair ``lo < hi`` of list
+    members: each list gives ``d(d-1)/2`` pairs, half of the ordered ones."""
+    first = spread.select(
+        "members", F.explode_outer(F.slice("members", F.col("block") * block + 1, block)).alias("lo")
+    ).where(F.col("lo").isNotNull())
+    pairs = first.select("lo", F.explode_outer("members").alias("hi")).where(F.col("lo") < F.col("hi"))
+    return pairs.groupBy("lo", "hi").agg(F.count(F.lit(1)).alias("mutual_count"))
+
+
+def _edge_flags(spread: DataFrame) -> DataFrame:
+    """``lo, hi`` with which of the two directions is listed (self-loops dropped)."""
+    edges = _edges_of_spread(spread).where(F.col("user_id") != F.col("candidate_id"))
+    u, c = F.col("user_id"), F.col("candidate_id")
+    return edges.groupBy(F.least(u, c).alias("lo"), F.greatest(u, c).alias("hi")).agg(
+        F.max(u < c).alias("_lo_lists_hi"), F.max(u > c).alias("_hi_lists_lo")
+    )
+
+
+def directed_candidates(spread: DataFrame, block: int = PAIR_BLOCK) -> DataFrame:
+    """``user_id, candidate_id, mutual_count`` with existing friends excluded.
+
+    The score is symmetric, so each unordered pair is counted once, which
+    halves the largest shuffle. The directed exclusion is a left join with
+    per-pair flags aggregated on the same keys (both sides already hash
+    partitioned by ``lo, hi``, so nothing is reshuffled), and each pair is
+    then emitted in the directions that are not existing edges.
+    """
+    scored = _unordered_scores(spread, block).join(_edge_flags(spread), ["lo", "hi"], "left")
+    directions = F.array(
+        F.when(
+            ~F.coalesce(F.col("_lo_lists_hi"), F.lit(False)),
+            F.struct(F.col("lo").alias("user_id"), F.col("hi").alias("candidate_id"), F.col("mutual_count")),
+        ),
+        F.when(
+            ~F.coalesce(F.col("_hi_lists_lo"), F.lit(False)),
+            F.struct(F.col("hi").alias("user_id"), F.col("lo").alias("candidate_id"), F.col("mutual_count")),
+        ),
+    )
+    return scored.select(F.inline(F.filter(directions, lambda x: x.isNotNull())))
+
+
 def recommend(members: DataFrame, k: int = 10) -> DataFrame:
     """Top-``k`` recommendations per user from ``owner, members`` lists."""
     spread = spread_lists(members)
-    scores = mutual_friend_counts(pairs_of_spread(spread))
-    candidates = exclude_existing_friends(scores, _edges_of_spread(spread))
-    return recommendation_lists(_users_of_spread(spread), top_k_candidates(candidates, k))
+    return recommendation_lists(_users_of_spread(spread), top_k_candidates(directed_candidates(spread), k))
 
 
 def recommend_legacy(lists: DataFrame, k: int = 10) -> DataFrame:
@@ -214,9 +254,18 @@ def recommend_legacy(lists: DataFrame, k: int = 10) -> DataFrame:
 
 def scored_candidates(members: DataFrame) -> DataFrame:
     """Mutual counts with existing friends excluded (before the top-k cut)."""
-    spread = spread_lists(members)
-    scores = mutual_friend_counts(pairs_of_spread(spread))
-    return exclude_existing_friends(scores, _edges_of_spread(spread))
+    return directed_candidates(spread_lists(members))
+
+
+def symmetric_mutual_counts(members: DataFrame) -> DataFrame:
+    """``user_id, candidate_id, mutual_count`` for both orders of every pair,
+    counted once per unordered pair."""
+    scores = _unordered_scores(spread_lists(members))
+    both = F.array(
+        F.struct(F.col("lo").alias("user_id"), F.col("hi").alias("candidate_id"), F.col("mutual_count")),
+        F.struct(F.col("hi").alias("user_id"), F.col("lo").alias("candidate_id"), F.col("mutual_count")),
+    )
+    return scores.select(F.inline(both))
 
 
 def lookup(recs: DataFrame, user_ids: list[int]) -> DataFrame:
