@@ -9,15 +9,16 @@ first ``k`` are kept.
 
 Plan shape (checked with ``explain``):
 
-1. Pair generation is a ``Generate`` inside each list: no join. A list of
-   ``d`` members gives ``d(d-1)`` pairs, so a long list is cut into blocks
-   of :data:`PAIR_BLOCK` members on the first side, and the blocks are
-   hash-spread over the cluster before pairs are emitted. One hub list then
-   feeds many tasks instead of one.
-2. Counting is a ``groupBy(user_id, candidate_id)`` whose partial aggregate
-   runs in the pair-emitting task.
-3. Exclusion is a left anti join on the same two keys, so the scores keep
-   their partitioning and only the edges are shuffled.
+1. The lists are cut into blocks of :data:`PAIR_BLOCK` first-side members
+   and hash-spread over a fixed number of tasks, so one hub list feeds many
+   tasks. Pairs, edges and the user set all read this one exchange (Spark
+   reuses it), so the input is scanned and parsed once.
+2. Pair generation is a ``Generate`` inside each list (no join). The score is
+   symmetric, so each unordered pair is generated once and counted with a
+   ``groupBy`` whose partial aggregate runs in the pair-emitting task.
+3. Exclusion is a left join with per-pair edge flags aggregated on the same
+   keys, so the scores keep their partitioning; pairs are then emitted in the
+   directions that are not existing edges.
 4. The top ``k`` is a ``row_number`` window by user; Spark plans a partial
    ``WindowGroupLimit`` before the shuffle by user, so a user who is a
    candidate of everyone (a hub) sends at most ``k`` rows per task.

@@ -125,7 +125,7 @@ def friend_pairs(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def mutual_friend_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return graph.mutual_friend_counts(graph.friend_pairs(_members(spark, folder)))
+    return graph.symmetric_mutual_counts(_members(spark, folder))
 
 
 def exclude_existing_friends(spark: SparkSession, folder: str) -> DataFrame:

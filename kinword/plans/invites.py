@@ -29,7 +29,7 @@ def invite_precision_at_k(spark: SparkSession, folder: str) -> DataFrame:
 def _graph_parts(spark: SparkSession, folder: str):
     lists = read_table(spark, folder, FRIEND_LISTS)
     members = graph.clean_lists(lists)
-    scores = graph.mutual_friend_counts(graph.friend_pairs(members))
+    scores = graph.symmetric_mutual_counts(members)
     return members, scores, graph.friend_edges(lists)
 
 
