@@ -95,17 +95,20 @@ def document_frequency(counts_by_input: DataFrame, key: str) -> DataFrame:
 def tfidf(counts_by_input: DataFrame, key: str) -> DataFrame:
     """tf, idf = ln(N / df) and tf * idf for each input and word.
 
-    Three aggregates are derived from the per-input counts: tokens per input,
-    inputs per word and the number of inputs; they are joined back on their
-    keys. N is a one-row aggregate, joined as a broadcast of a single row.
+    Three aggregates are derived from the per-input counts -- tokens per
+    input, inputs per word and the number of inputs -- and joined back on
+    their keys (N is one row, broadcast). Every branch reads the ``count``
+    column of the same aggregate, so Catalyst keeps the branches identical and
+    Spark computes the per-input counts (and tokenizes the text) once.
     """
-    totals = counts_by_input.groupBy(key).agg(F.sum("count").alias("_tokens"))
-    df = counts_by_input.groupBy("word").agg(F.count(F.lit(1)).alias("_df"))
-    n_inputs = totals.agg(F.count(F.lit(1)).alias("_n"))
+    counts = counts_by_input.where(F.col(key).isNotNull() & (F.col("count") > 0))
+    totals = counts.groupBy(key).agg(F.sum("count").alias("_tokens"))
+    df = counts.groupBy("word").agg(F.count(F.col("count")).alias("_df"))
+    n_inputs = counts.agg(F.count_distinct(F.when(F.col("count") > 0, F.col(key))).alias("_n"))
     tf = F.col("count") / F.col("_tokens")
     idf = F.log(F.col("_n") / F.col("_df"))
     return (
-        counts_by_input.join(totals, key)
+        counts.join(totals, key)
         .join(df, "word")
         .crossJoin(F.broadcast(n_inputs))
         .select(key, "word", "count", tf.alias("tf"), idf.alias("idf"), (tf * idf).alias("tfidf"))
