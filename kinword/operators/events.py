@@ -116,19 +116,14 @@ def apply_decisions(lists: DataFrame, decisions: DataFrame) -> DataFrame:
     latest decision per (user, friend). ``user_id, friends`` (ascending).
 
     Everything is keyed by (user, friend) edges: the snapshot is exploded to
-    edges, outer-joined with the decisions, and only the surviving edges are
-    gathered per user, so no step collects a hub's whole history.
+    edges and outer-joined with the decisions on the same keys, then one
+    aggregation per user keeps the surviving edges. A user with a non-empty
+    snapshot or any decision has a row, possibly with an empty list; the
+    list gathered is the user's own current list.
     """
     base = lists.select("user_id", F.explode(non_null_ids(F.col("friends"))).alias("friend_id")).distinct()
     merged = base.withColumn("_base", F.lit(True)).join(decisions, ["user_id", "friend_id"], "full_outer")
     keep = F.when(F.col("decision").isNull(), F.lit(True)).otherwise(~F.col("decision.is_remove"))
-    edges = merged.where(keep).select("user_id", "friend_id")
-    users = (
-        lists.where(F.size(non_null_ids(F.col("friends"))) > 0).select("user_id")
-        .unionByName(decisions.select("user_id"))
-        .distinct()
-    )
-    gathered = edges.groupBy("user_id").agg(F.array_sort(F.collect_list("friend_id")).alias("friends"))
-    return users.join(gathered, "user_id", "left").select(
-        "user_id", F.coalesce("friends", empty_ids()).alias("friends")
+    return merged.groupBy("user_id").agg(
+        F.array_sort(F.collect_list(F.when(keep, F.col("friend_id")))).alias("friends")
     )

@@ -52,13 +52,24 @@ def clean_lists(lists: DataFrame, owner: str = "user_id", friends: str = "friend
     )
 
 
+def non_nullable(c: Column) -> Column:
+    """``c`` typed as non-nullable, for a column already filtered of NULLs.
+
+    Catalyst then infers no ``isnotnull`` filters on it, so branches of a plan
+    that share this input stay identical and Spark reuses its exchange
+    instead of recomputing it per branch.
+    """
+    return F.coalesce(c, F.lit(0).cast("bigint"))
+
+
 def friend_edges(lists: DataFrame, owner: str = "user_id", friends: str = "friends") -> DataFrame:
     """Distinct directed edges ``user_id, friend_id`` (no reverse edge added)."""
-    return (
-        lists.select(F.col(owner).alias("user_id"), F.explode(non_null_ids(F.col(friends))).alias("friend_id"))
-        .where(F.col("user_id").isNotNull())
-        .distinct()
+    exploded = lists.where(F.col(owner).isNotNull()).select(
+        F.col(owner).alias("user_id"), F.explode(non_null_ids(F.col(friends))).alias("friend_id")
     )
+    return exploded.select(
+        non_nullable(F.col("user_id")).alias("user_id"), non_nullable(F.col("friend_id")).alias("friend_id")
+    ).distinct()
 
 
 def spread_lists(members: DataFrame, block: int = PAIR_BLOCK) -> DataFrame:

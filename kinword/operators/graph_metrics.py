@@ -80,7 +80,8 @@ def most_listed(degrees: DataFrame, n: int = 100) -> DataFrame:
 def unreciprocated_edges(lists: DataFrame, edges: DataFrame) -> DataFrame:
     """Edges ``a -> b`` (a != b) without ``b -> a``, with ``friend_has_list``."""
     reverse = edges.select(F.col("friend_id").alias("user_id"), F.col("user_id").alias("friend_id"))
-    one_way = edges.where(F.col("user_id") != F.col("friend_id")).join(reverse, ["user_id", "friend_id"], "left_anti")
+    # A self-loop is its own reverse, so the anti join already drops it.
+    one_way = edges.join(reverse, ["user_id", "friend_id"], "left_anti")
     owners = lists.select(F.col("user_id").alias("friend_id")).distinct().withColumn("friend_has_list", F.lit(True))
     return one_way.join(owners, "friend_id", "left").select(
         "user_id", "friend_id", F.coalesce("friend_has_list", F.lit(False)).alias("friend_has_list")
