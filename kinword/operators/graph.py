@@ -285,6 +285,34 @@ def lookup(recs: DataFrame, user_ids: list[int]) -> DataFrame:
     return recs.where(F.col("user_id").isin([int(u) for u in user_ids]))
 
 
+def recommend_for(members: DataFrame, users: DataFrame | list[int], k: int = 10) -> DataFrame:
+    """Recommendation rows of some users only, computing nothing for the others.
+
+    Ordered pairs are generated and the first side is restricted to the asked
+    users right after the first generator, before the second one expands it:
+    the work follows the asked users' lists, not the whole graph. ``users`` is
+    a list of IDs (a literal filter) or a DataFrame with ``user_id`` (a semi
+    join, planned by Spark from its size).
+    """
+    spread = spread_lists(members)
+
+    def only(df: DataFrame) -> DataFrame:
+        if isinstance(users, DataFrame):
+            return df.join(users.select("user_id").where(F.col("user_id").isNotNull()).distinct(), "user_id", "left_semi")
+        return df.where(F.col("user_id").isin([int(u) for u in users]))
+
+    first = spread.select(
+        F.col("owner").alias("via_id"),
+        "members",
+        F.explode_outer(F.slice("members", F.col("block") * PAIR_BLOCK + 1, PAIR_BLOCK)).alias("user_id"),
+    ).where(F.col("user_id").isNotNull())
+    pairs = only(first).select("user_id", F.explode_outer("members").alias("candidate_id")).where(
+        F.col("user_id") != F.col("candidate_id")
+    )
+    candidates = exclude_existing_friends(mutual_friend_counts(pairs), only(_edges_of_spread(spread)))
+    return recommendation_lists(only(_users_of_spread(spread)), top_k_candidates(candidates, k))
+
+
 def answer_requests(requests: DataFrame, recs: DataFrame) -> DataFrame:
     """Inner join of requests with recommendation rows on ``user_id``."""
     return requests.where(F.col("user_id").isNotNull()).join(recs, "user_id").select(

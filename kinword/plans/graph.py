@@ -104,13 +104,14 @@ def friend_recommendations_legacy_scores(spark: SparkSession, folder: str) -> Da
 
 def recommendation_lookup(spark: SparkSession, folder: str) -> DataFrame:
     """The recommendation rows of the ten fixed users that exist."""
-    return graph.lookup(friend_recommendations_typed(spark, folder), LOOKUP_USER_IDS)
+    return graph.recommend_for(_members(spark, folder), LOOKUP_USER_IDS)
 
 
 def recommendation_lookup_requests(spark: SparkSession, folder: str) -> DataFrame:
     """One answer row per request whose user has a recommendation row."""
     requests = read_table(spark, folder, LOOKUP_REQUESTS)
-    return graph.answer_requests(requests, friend_recommendations_typed(spark, folder))
+    recs = graph.recommend_for(_members(spark, folder), requests)
+    return graph.answer_requests(requests, recs)
 
 
 # Operator-level views -------------------------------------------------------------

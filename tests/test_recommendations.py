@@ -123,3 +123,16 @@ def test_lists_are_scanned_once(spark, data_dir):
     df.collect()
     final = df._jdf.queryExecution().executedPlan().executedPlan().toString()
     assert final.count("FileScan") == 1 and final.count("ReusedExchange") == 2
+
+
+def test_recommend_for_equals_filtered_full_result(spark):
+    rnd = random.Random(9)
+    lists = [(rnd.randint(0, 30), [rnd.randint(0, 40) for _ in range(rnd.randint(0, 8))]) for _ in range(80)]
+    members = graph.clean_lists(spark.createDataFrame(lists, "user_id long, friends array<long>"))
+    full = {r["user_id"]: list(r["recommendations"]) for r in graph.recommend(members).collect()}
+    asked = [0, 3, 7, 39, 40, 999]
+    got = {r["user_id"]: list(r["recommendations"]) for r in graph.recommend_for(members, asked).collect()}
+    assert got == {u: full[u] for u in asked if u in full}
+    ids = spark.createDataFrame([(u,) for u in asked] + [(None,)], "user_id long")
+    got_df = {r["user_id"]: list(r["recommendations"]) for r in graph.recommend_for(members, ids).collect()}
+    assert got_df == got
