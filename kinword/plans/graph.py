@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from kinword.operators import graph, graph_metrics, sketches
 from kinword.session import scratch_path
 from kinword.sinks import text as sinks
-from kinword.sources.adjacency import parse_adjacency_strict, split_valid_and_quarantine
+from kinword.sources.adjacency import check_adjacency, parse_adjacency_strict, split_valid_and_quarantine
 from kinword.sources.tables import ADJACENCY_LINES, FRIEND_LISTS, LOOKUP_REQUESTS, read_table, with_parallelism
 
 # The users whose recommendation rows the classic lookup prints.
@@ -55,10 +55,15 @@ def adjacency_validate(spark: SparkSession, folder: str) -> DataFrame:
 def ingest_adjacency(lines: DataFrame, table_path: str, quarantine_path: str) -> None:
     """Write valid lines to a typed Parquet table and malformed ones, with
     their reason, to a quarantine table. Both are replaced on a re-run, so
-    running twice on the same input leaves one copy."""
-    valid, bad = split_valid_and_quarantine(lines, keep=("shard", "line_no"))
-    valid.write.mode("overwrite").parquet(table_path)
-    bad.write.mode("overwrite").parquet(quarantine_path)
+    running twice on the same input leaves one copy. The lines are parsed
+    once and kept (memory, then disk) for the two writes."""
+    checked = check_adjacency(lines.select("shard", "line_no", "line")).persist()
+    try:
+        ok = F.col("reason").isNull()
+        checked.where(ok).select("shard", "line_no", "user_id", "friends").write.mode("overwrite").parquet(table_path)
+        checked.where(~ok).select("shard", "line_no", "line", "reason").write.mode("overwrite").parquet(quarantine_path)
+    finally:
+        checked.unpersist()
 
 
 def adjacency_ingest(spark: SparkSession, folder: str) -> DataFrame:
