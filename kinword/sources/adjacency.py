@@ -27,6 +27,13 @@ BAD_USER_ID = "bad_user_id"
 BAD_FRIEND_ID = "bad_friend_id"
 
 
+# A whole friend field: comma-separated IDs, then any trailing commas
+# (possessive quantifiers, so long lists never backtrack).
+_FRIEND_FIELD = r"^(?:[+-]?[0-9]++(?:,[+-]?[0-9]++)*+)?+,*+\z"
+# Only a run of 19 or more digits can fall outside the BIGINT range.
+_LONG_DIGITS = r"[0-9]{19}"
+
+
 def _parsed_columns(line: Column) -> tuple[Column, Column, Column]:
     fields = split_dropping_trailing_empty(line, "\t")
     user_field = F.coalesce(F.get(fields, 0), F.lit(""))
@@ -34,9 +41,11 @@ def _parsed_columns(line: Column) -> tuple[Column, Column, Column]:
     pieces = F.coalesce(
         split_dropping_trailing_empty(friend_field, ","), F.array().cast("array<string>")
     )
+    in_range = ~friend_field.rlike(_LONG_DIGITS) | F.forall(pieces, lambda p: p.try_cast("bigint").isNotNull())
+    friends_ok = friend_field.isNull() | (friend_field.rlike(_FRIEND_FIELD) & in_range)
     reason = (
         F.when(~is_valid_id(user_field), F.lit(BAD_USER_ID))
-        .when(~F.forall(pieces, is_valid_id), F.lit(BAD_FRIEND_ID))
+        .when(~friends_ok, F.lit(BAD_FRIEND_ID))
     )
     return user_field, pieces, reason
 
@@ -58,7 +67,7 @@ def check_adjacency(lines: DataFrame, line_col: str = "line") -> DataFrame:
     return parsed.select(
         *lines.columns,
         F.when(ok, F.col("_user").cast("bigint")).alias("user_id"),
-        F.when(ok, F.transform("_pieces", lambda p: p.cast("bigint"))).alias("friends"),
+        F.when(ok, F.col("_pieces").cast("array<bigint>")).alias("friends"),
         "reason",
     )
 
