@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kinword.operators.graph import empty_ids, non_null_ids
+from kinword.operators.graph import non_null_ids
 
 
 def normalized_action(action: Column | str = "action") -> Column:

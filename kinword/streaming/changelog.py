@@ -13,7 +13,6 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 
 def batch_writer(path: str) -> Callable[[DataFrame, int], None]:
@@ -41,5 +40,3 @@ def latest_per_key(changes: DataFrame, keys: list[str]) -> DataFrame:
     latest = changes.groupBy(*keys).agg(F.max_by(row, F.col("batch_id")).alias("_v"))
     return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in value_cols])
 
-
-__all__ = ["batch_writer", "read_changelog", "latest_per_key", "Window"]

@@ -136,3 +136,11 @@ def test_recommend_for_equals_filtered_full_result(spark):
     ids = spark.createDataFrame([(u,) for u in asked] + [(None,)], "user_id long")
     got_df = {r["user_id"]: list(r["recommendations"]) for r in graph.recommend_for(members, ids).collect()}
     assert got_df == got
+
+
+def test_a_hub_list_is_spread_over_many_tasks(spark):
+    hub = spark.createDataFrame([(1, list(range(10, 5010))), (2, [3, 4])], "user_id long, friends array<long>")
+    spread = graph.spread_lists(graph.clean_lists(hub))
+    parts = spread.where(F.col("owner") == 1).select(F.spark_partition_id().alias("p")).distinct().count()
+    assert spread.where(F.col("owner") == 1).count() == -(-5000 // graph.PAIR_BLOCK)
+    assert parts > 1

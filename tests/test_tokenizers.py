@@ -125,3 +125,10 @@ def test_with_parallelism_only_spreads_small_scans(spark):
     large = spark.range(0, 100, numPartitions=target * 2)
     assert with_parallelism(large) is large
     assert sorted(r[0] for r in with_parallelism(small).collect()) == list(range(100))
+
+
+def test_counts_combine_before_the_shuffle(spark):
+    df = spark.createDataFrame([("hot", "a a a b")] * 50 + [("cold", "a")], "input_name string, line string")
+    plan = text.word_count_by(df, "input_name")._jdf.queryExecution().executedPlan().toString()
+    assert "partial_count" in plan
+    assert plan.index("Exchange") < plan.index("partial_count")
