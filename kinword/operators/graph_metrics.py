@@ -351,8 +351,8 @@ def pagerank(
         bound = 2.0 * q / (1.0 - q) * distance * n / (1.0 - damping)
         if bound < rel_error:
             break
-    total = x.agg(F.sum("x").alias("_total"))
-    return x.crossJoin(F.broadcast(total)).select("user_id", (F.col("x") / F.col("_total")).alias("rank"))
+    total = x.agg(F.sum("x")).scalar()
+    return x.select("user_id", (F.col("x") / total).alias("rank"))
 
 
 def merge_lists(lists: DataFrame) -> DataFrame:
