@@ -71,10 +71,15 @@ def heavy_hitters(tokens: DataFrame, column: str = "word", support: float = 0.00
     schema = f"{column} string, count bigint"
     summaries = tokens.select(column).mapInPandas(_misra_gries(column, k), schema)
     merged = summaries.groupBy(column).agg(F.sum("count").alias("count_estimate"))
-    total = merged.where(F.col(column).isNull()).select(F.max("count_estimate")).scalar()
-    threshold = total * F.lit(support) - total / F.lit(k + 1)
-    return merged.where(F.col(column).isNotNull() & (F.col("count_estimate") >= threshold)).select(
-        column, F.col("count_estimate").cast("bigint").alias("count_estimate")
+    # The row total is one row, attached to every summary row by a broadcast
+    # (a one-row cross join that reuses the summaries instead of recomputing them).
+    total = merged.where(F.col(column).isNull()).select(F.col("count_estimate").alias("_total"))
+    threshold = F.col("_total") * F.lit(support) - F.col("_total") / F.lit(k + 1)
+    return (
+        merged.where(F.col(column).isNotNull())
+        .crossJoin(F.broadcast(total))
+        .where(F.col("count_estimate") >= threshold)
+        .select(column, F.col("count_estimate").cast("bigint").alias("count_estimate"))
     )
 
 

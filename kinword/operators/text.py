@@ -97,19 +97,22 @@ def tfidf(counts_by_input: DataFrame, key: str) -> DataFrame:
 
     Three aggregates are derived from the per-input counts -- tokens per
     input and inputs per word, joined back on their keys, and the number of
-    inputs, a scalar subquery. Every branch reads the ``count`` column of the
-    same aggregate, so Catalyst keeps the branches identical and Spark
-    computes the per-input counts (and tokenizes the text) once.
+    inputs, a single row attached to every row by a broadcast (a one-row
+    cross join; a scalar subquery would be planned apart and tokenize the
+    text again). Every branch reads the ``count`` column of the same
+    aggregate, so Catalyst keeps the branches identical and Spark computes the
+    per-input counts (and tokenizes the text) once.
     """
     counts = counts_by_input.where(F.col(key).isNotNull() & (F.col("count") > 0))
     totals = counts.groupBy(key).agg(F.sum("count").alias("_tokens"))
     df = counts.groupBy("word").agg(F.count(F.col("count")).alias("_df"))
-    n_inputs = counts.agg(F.count_distinct(F.when(F.col("count") > 0, F.col(key)))).scalar()
+    n_inputs = counts.agg(F.count_distinct(F.when(F.col("count") > 0, F.col(key))).alias("_n"))
     tf = F.col("count") / F.col("_tokens")
-    idf = F.log(n_inputs / F.col("_df"))
+    idf = F.log(F.col("_n") / F.col("_df"))
     return (
         counts.join(totals, key)
         .join(df, "word")
+        .crossJoin(F.broadcast(n_inputs))
         .select(key, "word", "count", tf.alias("tf"), idf.alias("idf"), (tf * idf).alias("tfidf"))
     )
 
