@@ -123,27 +123,33 @@ def recommendation_lookup_requests(spark: SparkSession, folder: str) -> DataFram
 
 
 def friend_edges(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct directed edges ``user_id, friend_id`` of the friend lists."""
     return _edges(spark, folder)
 
 
 def friend_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Ordered pairs of distinct members of each list with its owner (a multiset)."""
     return graph.friend_pairs(_members(spark, folder))
 
 
 def mutual_friend_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """``user_id, candidate_id, mutual_count``: lists holding both, both orders."""
     return graph.symmetric_mutual_counts(_members(spark, folder))
 
 
 def exclude_existing_friends(spark: SparkSession, folder: str) -> DataFrame:
+    """Mutual counts without pairs whose user already lists the candidate."""
     return graph.scored_candidates(_members(spark, folder))
 
 
 def top_k_candidates(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """Each user's ``k`` best candidates with their rank (ties by lower ID)."""
     top = graph.top_k_candidates(graph.scored_candidates(_members(spark, folder)), k)
     return top.select("user_id", "candidate_id", "mutual_count", "rank")
 
 
 def recommendation_lists(spark: SparkSession, folder: str) -> DataFrame:
+    """One ordered recommendation list per user, empty lists included."""
     return friend_recommendations_typed(spark, folder)
 
 
@@ -217,50 +223,61 @@ def write_merged_friend_lists(spark: SparkSession, folder: str, path: str) -> No
 
 
 def user_degrees(spark: SparkSession, folder: str) -> DataFrame:
+    """Out-, in- and reciprocal degree and list rows of every user."""
     return graph_metrics.user_degrees(_friend_lists(spark, folder), _edges(spark, folder))
 
 
 def degree_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Users per out-degree and per in-degree."""
     return graph_metrics.degree_distribution(user_degrees(spark, folder))
 
 
 def most_listed_users(spark: SparkSession, folder: str, n: int = 100) -> DataFrame:
+    """The ``n`` users listed by the most distinct owners."""
     return graph_metrics.most_listed(user_degrees(spark, folder), n)
 
 
 def unreciprocated_edges(spark: SparkSession, folder: str) -> DataFrame:
+    """One-way friendships, with whether the listed user has a list."""
     return graph_metrics.unreciprocated_edges(_friend_lists(spark, folder), _edges(spark, folder))
 
 
 def two_hop_reach(spark: SparkSession, folder: str) -> DataFrame:
+    """Friends and distinct friends of friends of every owner (exact)."""
     return graph_metrics.two_hop_reach(_friend_lists(spark, folder), _edges(spark, folder))
 
 
 def approximate_two_hop_reach(spark: SparkSession, folder: str) -> DataFrame:
+    """Friends (exact) and friends of friends estimated with theta sketches."""
     owners = _friend_lists(spark, folder).select("user_id").distinct()
     return sketches.two_hop_estimate(_edges(spark, folder), owners)
 
 
 def recommendation_explanations(spark: SparkSession, folder: str) -> DataFrame:
+    """Top candidates with up to three owners of lists holding both users."""
     members = _members(spark, folder)
     top = graph.top_k_candidates(graph.scored_candidates(members))
     return graph_metrics.explain_recommendations(top, members)
 
 
 def candidate_jaccard(spark: SparkSession, folder: str) -> DataFrame:
+    """Common friends and Jaccard similarity of each top candidate pair."""
     top = graph.top_k_candidates(graph.scored_candidates(_members(spark, folder)))
     return graph_metrics.candidate_jaccard(top, _edges(spark, folder))
 
 
 def triangle_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Degree, triangles and clustering coefficient in the undirected graph."""
     return graph_metrics.triangle_counts(_edges(spark, folder))
 
 
 def mutual_friends_undirected(spark: SparkSession, folder: str) -> DataFrame:
+    """Top ten by distinct common neighbours in the undirected graph."""
     return graph_metrics.mutual_friends_undirected(_edges(spark, folder))
 
 
 def friend_graph_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Connected components labelled by their smallest user ID, with sizes."""
     lists = _friend_lists(spark, folder)
     edges = _edges(spark, folder)
     vertices = graph_metrics.graph_users(lists, edges)
@@ -269,6 +286,7 @@ def friend_graph_components(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def user_pagerank(spark: SparkSession, folder: str) -> DataFrame:
+    """PageRank over directed friend edges (self-loops dropped)."""
     lists = _friend_lists(spark, folder)
     edges = _edges(spark, folder)
     vertices = graph_metrics.graph_users(lists, edges)
@@ -276,6 +294,7 @@ def user_pagerank(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def similar_user_pairs_approx(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs with Jaccard >= 0.5 of their friend sets, found with MinHash LSH."""
     return sketches.minhash_similar_pairs(_edges(spark, folder))
 
 

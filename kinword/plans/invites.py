@@ -19,10 +19,12 @@ def _outcomes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def recommendation_acceptance_by_rank(spark: SparkSession, folder: str) -> DataFrame:
+    """Shown, answered and accepted suggestions and the acceptance rate per shown rank."""
     return invites.acceptance_by_rank(_outcomes(spark, folder))
 
 
 def invite_precision_at_k(spark: SparkSession, folder: str) -> DataFrame:
+    """Per user with accepted suggestions: how many the top ten contain."""
     return invites.precision_at_k(_outcomes(spark, folder), friend_recommendations_typed(spark, folder))
 
 
