@@ -143,38 +143,65 @@ def bigrams(lines: DataFrame, line_col: str = "line") -> DataFrame:
 def text_stats(lines: DataFrame, key: str, line_col: str = "line", time_col: str = "written_at") -> DataFrame:
     """Size and content profile per key (see the job of the same purpose).
 
-    ``distinct_words`` needs the distinct (key, word) pairs, which are counted
-    in a second aggregation and joined back on the key.
+    One pass: each line becomes one *line row* (word NULL, carrying the
+    line's measures) plus one row per distinct token of the line. A first
+    aggregation by (key, word) sums the line rows of each key and collapses
+    the token rows to distinct words; a second, by key, adds them up. Both
+    aggregations combine before their shuffle, so a key holding a large
+    share of the lines is never gathered as raw rows.
     """
     line = F.col(line_col)
     toks = whitespace_tokens(line)
     per_line = lines.select(
         key,
-        "line_no",
-        line.isNull().alias("_null"),
-        (line.isNotNull() & ~has_tokens(line)).alias("_blank"),
-        F.coalesce(F.size(toks), F.lit(0)).alias("_tokens"),
-        F.length(line).alias("_chars"),
+        F.col("line_no"),
+        line.isNull().cast("bigint").alias("_null"),
+        (line.isNotNull() & ~has_tokens(line)).cast("bigint").alias("_blank"),
+        F.coalesce(F.size(toks), F.lit(0)).cast("bigint").alias("_tokens"),
+        F.length(line).cast("bigint").alias("_chars"),
         F.col(time_col).alias("_t"),
+        F.array_distinct(F.coalesce(toks, F.array().cast("array<string>"))).alias("_words"),
     )
-    stats = per_line.groupBy(key).agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.count_distinct("line_no").alias("distinct_lines"),
-        F.sum(F.col("_null").cast("bigint")).alias("null_lines"),
-        F.sum(F.col("_blank").cast("bigint")).alias("blank_lines"),
-        F.sum("_tokens").cast("bigint").alias("tokens"),
-        F.coalesce(F.sum("_chars"), F.lit(0)).cast("bigint").alias("chars"),
-        F.coalesce(F.max("_chars"), F.lit(0)).cast("bigint").alias("max_line_chars"),
-        F.min("_t").alias("first_written_at"),
-        F.max("_t").alias("last_written_at"),
+    line_row = F.struct(
+        F.lit(None).cast("string").alias("word"),
+        F.col("line_no"), F.col("_null"), F.col("_blank"), F.col("_tokens"), F.col("_chars"), F.col("_t"),
     )
-    vocab = words(lines, line_col, keep=(key,)).distinct().groupBy(key).agg(
-        F.count(F.lit(1)).alias("distinct_words")
+    word_rows = F.transform(
+        "_words",
+        lambda w: F.struct(
+            w.alias("word"),
+            F.lit(None).cast("bigint").alias("line_no"),
+            F.lit(None).cast("bigint").alias("_null"),
+            F.lit(None).cast("bigint").alias("_blank"),
+            F.lit(None).cast("bigint").alias("_tokens"),
+            F.lit(None).cast("bigint").alias("_chars"),
+            F.lit(None).cast("timestamp").alias("_t"),
+        ),
     )
-    return stats.join(vocab, key, "left").select(
-        key, "lines", "distinct_lines", "null_lines", "blank_lines", "tokens",
-        F.coalesce("distinct_words", F.lit(0)).cast("bigint").alias("distinct_words"),
-        "chars", "max_line_chars", "first_written_at", "last_written_at",
+    rows = per_line.select(key, F.inline(F.concat(F.array(line_row), word_rows)))
+    by_word = rows.groupBy(key, "word").agg(
+        F.count("_null").alias("_lines"),
+        F.count_distinct("line_no").alias("_distinct_lines"),
+        F.sum("_null").alias("_nulls"),
+        F.sum("_blank").alias("_blanks"),
+        F.sum("_tokens").alias("_tok"),
+        F.sum("_chars").alias("_ch"),
+        F.max("_chars").alias("_maxch"),
+        F.min("_t").alias("_first"),
+        F.max("_t").alias("_last"),
+    )
+    is_line = F.col("word").isNull()
+    return by_word.groupBy(key).agg(
+        F.sum(F.when(is_line, F.col("_lines"))).cast("bigint").alias("lines"),
+        F.sum(F.when(is_line, F.col("_distinct_lines"))).cast("bigint").alias("distinct_lines"),
+        F.sum(F.when(is_line, F.col("_nulls"))).cast("bigint").alias("null_lines"),
+        F.sum(F.when(is_line, F.col("_blanks"))).cast("bigint").alias("blank_lines"),
+        F.sum(F.when(is_line, F.col("_tok"))).cast("bigint").alias("tokens"),
+        F.count(F.when(~is_line, F.lit(1))).cast("bigint").alias("distinct_words"),
+        F.coalesce(F.sum(F.when(is_line, F.col("_ch"))), F.lit(0)).cast("bigint").alias("chars"),
+        F.coalesce(F.max(F.when(is_line, F.col("_maxch"))), F.lit(0)).cast("bigint").alias("max_line_chars"),
+        F.max(F.when(is_line, F.col("_first"))).alias("first_written_at"),
+        F.max(F.when(is_line, F.col("_last"))).alias("last_written_at"),
     )
 
 
