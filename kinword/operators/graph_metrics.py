@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from kinword.operators.components import component_roots
 from kinword.operators.graph import empty_ids, exclude_existing_friends, non_null_ids, top_k_candidates
 from kinword.session import cut_lineage, shuffle_partitions
 
@@ -250,43 +251,14 @@ def mutual_friends_undirected(edges: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
-def connected_components(vertices: DataFrame, und: DataFrame, checkpoint_every: int = 1, max_rounds: int = 1000) -> DataFrame:
-    """``user_id, component_id, component_size``: label = smallest ID in the component.
-
-    Min-label propagation with pointer jumping: each round a vertex takes the
-    smallest label among itself and its neighbours, then the label of that
-    label. Labels only decrease and stay inside the component, so the loop
-    ends, exactly, when a round changes nothing. The driver only counts the
-    changed labels each round; labels are checkpointed to cut the lineage.
-    """
-    labels = vertices.select(F.col("user_id").alias("u"), F.col("user_id").alias("label"))
-    for round_no in range(max_rounds):
-        neighbour_min = (
-            und.join(labels.withColumnRenamed("u", "v").withColumnRenamed("label", "_nl"), "v")
-            .groupBy("u")
-            .agg(F.min("_nl").alias("_m"))
-        )
-        hooked = labels.join(neighbour_min, "u", "left").select(
-            "u", F.least("label", F.coalesce("_m", "label")).alias("label")
-        )
-        jumped = hooked.alias("h").join(
-            hooked.select(F.col("u").alias("_lu"), F.col("label").alias("_ll")),
-            F.col("h.label") == F.col("_lu"),
-            "left",
-        ).select(F.col("h.u").alias("u"), F.least("h.label", F.coalesce("_ll", "h.label")).alias("label"))
-        new_labels = cut_lineage(jumped) if (round_no + 1) % checkpoint_every == 0 else jumped
-        changed = new_labels.join(labels.withColumnRenamed("label", "_old"), "u").where(
-            F.col("label") != F.col("_old")
-        ).limit(1).count()
-        labels = new_labels
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError("connected components did not converge")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    return labels.join(sizes, "label").select(
-        F.col("u").alias("user_id"), F.col("label").alias("component_id"), F.col("component_size").cast("bigint")
+def connected_components(vertices: DataFrame, und: DataFrame) -> DataFrame:
+    """``user_id, component_id, component_size``: label = smallest ID in the component."""
+    roots = component_roots(und.select("u", "v"))
+    labels = vertices.join(roots.withColumnRenamed("u", "user_id"), "user_id", "left").select(
+        "user_id", F.coalesce("root", "user_id").alias("component_id")
     )
+    sizes = labels.groupBy("component_id").agg(F.count(F.lit(1)).alias("component_size"))
+    return labels.join(sizes, "component_id").select("user_id", "component_id", F.col("component_size").cast("bigint"))
 
 
 def pagerank(
@@ -294,7 +266,6 @@ def pagerank(
     edges: DataFrame,
     damping: float = 0.85,
     rel_error: float = 5e-5,
-    max_iter: int = 5000,
     block: int = 10,
 ) -> DataFrame:
     """``user_id, rank`` by power iteration, dangling mass spread evenly.
@@ -331,7 +302,7 @@ def pagerank(
     base = (1.0 - damping) / n
     x = cut_lineage(static.select("user_id", F.lit(base).alias("x")))
     q = damping**block
-    for _ in range(0, max_iter, block):
+    while True:
         step = x
         for _ in range(block):
             contrib = (

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kinword.operators import graph, graph_metrics, sketches
+from kinword.operators.components import component_roots
 
 
 def _random_lists(seed=5, users=80):
@@ -227,3 +228,17 @@ def test_merge_lists(spark):
     ).withColumn("updated_at", F.to_timestamp("updated_at"))
     got = {r["user_id"]: (list(r["friends"]), r["rows"], str(r["last_updated_at"])) for r in graph_metrics.merge_lists(df).collect()}
     assert got == {1: ([1, 2, 3], 3, "2026-03-05 00:00:00"), 2: ([], 1, "2026-03-02 00:00:00")}
+
+
+def test_components_of_a_long_shuffled_path(spark):
+    n = 6000
+    ids = np.random.default_rng(5).permutation(n).tolist()
+    path = spark.createDataFrame(list(zip(ids, ids[1:])), "u bigint, v bigint")
+    roots = component_roots(path).collect()
+    assert sorted(r["u"] for r in roots) == list(range(1, n))
+    assert {r["root"] for r in roots} == {0}
+
+
+def test_components_of_no_links(spark):
+    loops = spark.createDataFrame([(3, 3)], "u bigint, v bigint")
+    assert component_roots(loops).collect() == []
