@@ -15,7 +15,7 @@ from functools import partial
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinword.llm.text import Shipped, documents_of, map_batches, plain_words, text_bytes, word_mask
@@ -28,7 +28,13 @@ CONTAMINATED_SHARE = 20
 #: every byte lies in up to 13 windows, so this bounds a worker's memory.
 AUTOMATON_TEXT_BYTES = 500_000
 
-HITS = "n_words bigint, n_hit bigint, items array<string>, spans array<struct<start:bigint,end:bigint>>"
+_MARKS = {
+    "hit": pa.binary(),
+    "items": pa.list_(pa.string()),
+    "n_words": pa.int64(),
+    "n_hit": pa.int64(),
+    "spans": pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])),
+}
 
 
 def item_windows(text: bytes, window: int = WINDOW_WORDS) -> list[list[bytes]]:
@@ -96,28 +102,30 @@ def _item_parts(benchmark: DataFrame, limit: int) -> Iterator[list[tuple[str | N
 def mark_benchmark_text(
     docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS, automaton_bytes: int = AUTOMATON_TEXT_BYTES
 ) -> DataFrame:
-    """``doc_id, text`` with ``n_words``, ``n_hit``, ``items`` and ``spans``.
+    """All columns of ``docs`` with ``n_words``, ``n_hit``, ``items`` and ``spans``,
+    which replace columns of those names.
 
-    ``docs`` needs ``doc_id`` and ``text``, ``benchmark`` needs ``item_id`` and
-    ``text``; other columns are ignored. One row comes back for every row of
-    ``docs``. A null or wordless text has no words and no hits; an item without
-    words has no windows; windows of an item without ID are hit but name no
-    item; repeated items count once per ID.
+    ``docs`` needs ``text``, ``benchmark`` needs ``item_id`` and ``text``. One row
+    comes back for every row of ``docs``. A null or wordless text has no words and
+    no hits; an item without words has no windows; windows of an item without ID
+    are hit but name no item; repeated items count once per ID.
 
-    A benchmark of more than ``automaton_bytes`` is split over several
-    automata: all documents then pass each of them in turn.
+    A benchmark of more than ``automaton_bytes`` is split over several automata:
+    all documents then pass each of them in turn.
     """
-    marked = docs.select("doc_id", "text", F.lit(None).cast("binary").alias("hit"), F.array().cast("array<string>").alias("items"))
+    given = docs.drop("hit", "n_words", "n_hit", "items", "spans")
+    types = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in given.schema.fields)
+    marked = given.withColumns({"hit": F.lit(None).cast("binary"), "items": F.array().cast("array<string>")})
     for items in _item_parts(benchmark, automaton_bytes):
         shipped = Shipped(docs.sparkSession, items, partial(build_automaton, window=window))
-        marked = _mark_part(marked, shipped)
-    return marked.select("doc_id", "text", "n_words", "n_hit", "items", "spans")
+        marked = _mark_part(marked.select(*given.columns, "hit", "items"), given.columns, types, shipped)
+    return marked.drop("hit")
 
 
-def _mark_part(marked: DataFrame, shipped: Shipped) -> DataFrame:
+def _mark_part(marked: DataFrame, given: list[str], types: str, shipped: Shipped) -> DataFrame:
     def mark(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         automaton = shipped.get()
-        out: dict[str, list] = {"hit": [], "items": [], "n_words": [], "n_hit": [], "spans": []}
+        rows = []
         before = zip(batch.column("hit").to_pylist(), batch.column("items").to_pylist())
         for text, (old, names) in zip(text_bytes(batch.column("text")), before):
             words = plain_words(text)
@@ -125,21 +133,19 @@ def _mark_part(marked: DataFrame, shipped: Shipped) -> DataFrame:
             if old:
                 hit = hit | (np.frombuffer(old, np.uint8) > 0)
             n_hit = int(hit.sum())
-            out["hit"].append(hit.tobytes() if n_hit else None)
-            out["items"].append(sorted(found.union(names)))
-            out["n_words"].append(len(words))
-            out["n_hit"].append(n_hit)
-            out["spans"].append(hit_spans(text, hit) if n_hit else [])
-        span = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
-        types = {"hit": pa.binary(), "items": pa.list_(pa.string()), "n_words": pa.int64(), "n_hit": pa.int64(), "spans": span}
-        columns = [batch.column("doc_id"), batch.column("text"), *(pa.array(out[k], t) for k, t in types.items())]
-        yield pa.RecordBatch.from_arrays(columns, ["doc_id", "text", *types])
-
-    schema = "doc_id bigint, text string, hit binary, items array<string>, " + HITS.replace("items array<string>, ", "")
-    return map_batches(marked.select("doc_id", "text", "hit", "items"), mark, schema)
+            spans = hit_spans(text, hit) if n_hit else []
+            rows.append((hit.tobytes() if n_hit else None, sorted(found.union(names)), len(words), n_hit, spans))
+        columns = [pa.array(c, t) for c, t in zip(zip(*rows), _MARKS.values())] if rows else [pa.array([], t) for t in _MARKS.values()]
+        yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in given), *columns], [*given, *_MARKS])
+
+    return map_batches(
+        marked,
+        mark,
+        f"{types}, hit binary, items array<string>, n_words bigint, n_hit bigint, spans array<struct<start:bigint,end:bigint>>",
+    )
 
 
-def is_contaminated() -> F.Column:
+def is_contaminated() -> Column:
     return (F.col("n_hit") > 0) & (F.lit(CONTAMINATED_SHARE) * F.col("n_hit") >= F.col("n_words"))
 
 

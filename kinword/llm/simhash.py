@@ -176,6 +176,17 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = SHINGLE_WORDS, most_bi
     return marked.join(rooted.join(names, "root").select("fp", "component_id"), "fp").select("doc_id", "fp", "component_id")
 
 
+def drop_near_duplicates(docs: DataFrame, shingle: int = SHINGLE_WORDS, most_bits: int = MOST_BITS) -> DataFrame:
+    """``docs`` with one document of each group: the one that names it.
+
+    Rows that share an ID are one document and stay or go together. Rows
+    without ID always stay.
+    """
+    groups = near_duplicate_groups(docs, shingle, most_bits)
+    others = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
+    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+
+
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     groups = near_duplicate_groups(with_parallelism(read_table(spark, folder, "documents")))
