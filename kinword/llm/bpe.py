@@ -35,8 +35,9 @@ _CUT = regex.compile(r"(?<=\S) (?=\S)")
 
 #: Characters of text whose words share one trie.
 GROUP_CHARS = 2_000_000
-#: Encoded words that a worker remembers before it starts afresh.
-REMEMBERED_WORDS = 400_000
+#: Encoded words, and pairs of tokens, that a worker remembers before it starts
+#: afresh: about 60 MB of each.
+REMEMBERED_WORDS = 300_000
 
 
 def _byte_of_character() -> dict[str, int]:
@@ -146,8 +147,9 @@ class Vocabulary:
 
     def learn(self, words: set[str]) -> None:
         """Encode the words that are not yet known."""
-        if len(self.known) > REMEMBERED_WORDS:
-            self.known.clear()
+        for memory in (self.known, self._apart):
+            if len(memory) > REMEMBERED_WORDS:
+                memory.clear()
         new = {word.encode(): word for word in words.difference(self.known)}
         for raw, ids in self.encode_words(new):
             self.known[new[raw]] = np.array(ids, "<u4").tobytes()
