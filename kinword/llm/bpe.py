@@ -48,20 +48,34 @@ def _byte_of_character() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(0x100 + i): b for i, b in enumerate(rest)}
 
 
-class Vocabulary:
-    """Tokens and merges of a byte-level BPE vocabulary in JSON form."""
+class Decoder:
+    """The tokens of a byte-level BPE vocabulary in JSON form, by ID."""
 
     def __init__(self, spec: str) -> None:
         content = json.loads(spec)
         of = _byte_of_character()
-        raw = lambda token: bytes(of[c] for c in token)
-        self.id_of = {raw(token): i for token, i in content["model"]["vocab"].items()}
+        self.id_of = {bytes(of[c] for c in token): i for token, i in content["model"]["vocab"].items()}
         self.special = {t["content"]: t["id"] for t in content.get("added_tokens", [])}
         self.token_of = np.full(1 + max([*self.id_of.values(), *self.special.values()]), b"", object)
         for token, i in self.id_of.items():
             self.token_of[i] = token
         for token, i in self.special.items():
             self.token_of[i] = token.encode()
+
+    def decode(self, ids: bytes) -> str:
+        """Text of packed IDs; bytes that are no UTF-8 become U+FFFD."""
+        numbers = np.frombuffer(ids, "<u4")
+        numbers = numbers[numbers < len(self.token_of)]
+        return b"".join(self.token_of[numbers].tolist()).decode("utf-8", "replace")
+
+
+class Vocabulary(Decoder):
+    """Tokens and merges, and the words encoded with them so far."""
+
+    def __init__(self, spec: str) -> None:
+        super().__init__(spec)
+        of = _byte_of_character()
+        raw = lambda token: bytes(of[c] for c in token)
         self._special_split = (
             regex.compile("(" + "|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) + ")")
             if self.special
@@ -69,7 +83,7 @@ class Vocabulary:
         )
         self._rank: dict[tuple[int, int], int] = {}
         self._halves: dict[int, tuple[int, int, int]] = {}
-        for rank, merge in enumerate(content["model"]["merges"]):
+        for rank, merge in enumerate(json.loads(spec)["model"]["merges"]):
             left, right = merge.split(" ") if isinstance(merge, str) else merge
             pair = self.id_of[raw(left)], self.id_of[raw(right)]
             self._rank[pair] = rank
@@ -193,17 +207,16 @@ class Vocabulary:
             for parts in found
         ]
 
-    def decode(self, ids: bytes) -> str:
-        """Text of packed IDs; bytes that are no UTF-8 become U+FFFD."""
-        numbers = np.frombuffer(ids, "<u4")
-        numbers = numbers[numbers < len(self.token_of)]
-        return b"".join(self.token_of[numbers].tolist()).decode("utf-8", "replace")
+    def forget(self) -> None:
+        """Give back the memory of all that was learnt."""
+        self.known.clear()
+        self._apart.clear()
 
 
-def _ship(spark: SparkSession, vocabulary: str | None) -> Shipped:
+def _ship(spark: SparkSession, vocabulary: str | None, build: type[Decoder]) -> Shipped:
     path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE)
     with open(path, encoding="utf-8") as file:
-        return Shipped(spark, file.read(), Vocabulary)
+        return Shipped(spark, file.read(), build)
 
 
 def _groups(sizes: list[int], limit: int) -> Iterator[tuple[int, int]]:
@@ -227,23 +240,29 @@ def encode_documents(docs: DataFrame, vocabulary: str | None = None) -> DataFram
     tokens written in a text become their own IDs; none are added. A null text
     counts as empty and has no IDs. Every row of ``docs`` gives one row.
     """
-    spec = _ship(docs.sparkSession, vocabulary)
+    spec = _ship(docs.sparkSession, vocabulary, Vocabulary)
 
-    def encode(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = spec.get()
+        for batch in batches:
+            yield from encode_batch(words, batch)
+        # The process lives on for other tasks.
+        words.forget()
+
+    def encode_batch(words: Vocabulary, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         sizes = pc.binary_length(batch.column("text")).fill_null(0).to_pylist()
         for start, end in _groups(sizes, GROUP_CHARS):
             rows = batch.slice(start, end - start)
             ids = words.encode_all([text or "" for text in rows.column("text").to_pylist()])
             yield pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.array(ids, pa.binary())], ["doc_id", "ids"])
 
-    return map_batches(documents_of(docs), encode, "doc_id bigint, ids binary")
+    return documents_of(docs).mapInArrow(encode, "doc_id bigint, ids binary")
 
 
 def decode_documents(encoded: DataFrame, vocabulary: str | None = None) -> DataFrame:
     """``doc_id, ids, text``: the text that the IDs of every row stand for,
     special tokens included. Null IDs give an empty text."""
-    spec = _ship(encoded.sparkSession, vocabulary)
+    spec = _ship(encoded.sparkSession, vocabulary, Decoder)
 
     def decode(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         words = spec.get()
