@@ -29,10 +29,10 @@ from kinword.llm.text import text_bytes
 from kinword.session import cut_lineage
 
 #: Tokens that are cut into segments at a time.
-GROUP_TOKENS = 2_000_000
+GROUP_TOKENS = 1_000_000
 #: Tokens of the segments that ``compare`` gets at a time, unless a single anchor
 #: has more.
-SHARD_TOKENS = 3_000_000
+SHARD_TOKENS = 1_500_000
 #: Stands for a null ID, so that such rows are the earliest.
 NO_ID = -(1 << 63)
 
