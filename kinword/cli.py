@@ -7,6 +7,7 @@ Run with ``spark-submit -m``-style launchers or plainly::
     python -m kinword.cli word-count-per-input INPUT OUTPUT
     python -m kinword.cli friend-recommendations INPUT OUTPUT [--k 10]
     python -m kinword.cli friend-recommendations-quarantined INPUT OUTPUT QUARANTINE
+    python -m kinword.cli saved-recommendations OUTPUT [USER ...]
 
 INPUT is a text file, folder or glob. Word-count outputs must not exist yet;
 recommendation outputs are replaced. A failure exits with a non-zero status.
@@ -38,6 +39,9 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("output")
     p.add_argument("quarantine")
     p.add_argument("--k", type=int, default=10)
+    p = sub.add_parser("saved-recommendations")
+    p.add_argument("saved")
+    p.add_argument("users", nargs="*", type=int, default=graph.LOOKUP_USER_IDS)
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"kinword {args.job}").getOrCreate()
@@ -50,6 +54,9 @@ def main(argv: list[str] | None = None) -> int:
             words.run_word_count_per_input(spark, args.input, args.output)
         elif args.job == "friend-recommendations":
             graph.run_friend_recommendations(spark, args.input, args.output, args.k)
+        elif args.job == "saved-recommendations":
+            for row in graph.find_saved_recommendations(spark, args.saved, args.users).toLocalIterator():
+                print(row["line"])
         else:
             graph.run_friend_recommendations_quarantined(spark, args.input, args.output, args.quarantine, args.k)
     finally:

@@ -64,14 +64,20 @@ def late_events(first: DataFrame, threshold_seconds: float = 3600.0) -> DataFram
     )
 
 
-def hourly_activity(events: DataFrame) -> DataFrame:
-    """Per UTC hour of event_time: adds, removes, invalid, users (events counted once)."""
+def hourly_activity(events: DataFrame, table_order: Column | None = None) -> DataFrame:
+    """Per UTC hour of event_time: adds, removes, invalid, users (events counted once).
+
+    Of the deliveries of one event the earliest counts, then the first in
+    ``table_order`` (see :func:`first_deliveries`).
+    """
+    order = F.struct(F.col("received_at"), table_order if table_order is not None else F.lit(0))
     one_per_event = events.groupBy("event_id").agg(
-        F.min_by(F.struct("user_id", "friend_id", "action", "event_time"), F.col("received_at")).alias("_e")
+        F.min_by(F.struct("user_id", "friend_id", "action", "event_time"), order).alias("_e")
     ).select("_e.*")
     act = normalized_action("action")
     valid = is_valid_event()
-    hour = F.date_trunc("hour", F.col("event_time"))
+    # Windows start at the epoch, whatever the time zone of the session.
+    hour = F.window("event_time", "1 hour")["start"]
     return (
         one_per_event.select(
             hour.alias("hour_start"),

@@ -35,6 +35,9 @@ from kinword.session import shuffle_partitions
 
 # Members per block on the first side of pair generation.
 PAIR_BLOCK = 256
+
+#: Followers of one user that are joined with its list in one task.
+FOLLOWER_BLOCK = 1000
 def empty_ids() -> Column:
     """An empty array<bigint> literal."""
     return F.array().cast("array<bigint>")
@@ -156,10 +159,6 @@ def legacy_pairs_of_spread(spread: DataFrame, block: int = PAIR_BLOCK) -> DataFr
     return later.select(F.inline(both), F.col("owner").alias("via_id"))
 
 
-def legacy_pairs(lists: DataFrame, block: int = PAIR_BLOCK) -> DataFrame:
-    return legacy_pairs_of_spread(spread_lists(lists, block), block)
-
-
 def mutual_friend_counts(pairs: DataFrame) -> DataFrame:
     """``user_id, candidate_id, mutual_count``: pairs counted per ordered pair."""
     return pairs.groupBy("user_id", "candidate_id").agg(F.count(F.lit(1)).alias("mutual_count"))
@@ -205,11 +204,14 @@ def recommendation_lists(users: DataFrame, top: DataFrame) -> DataFrame:
 
 def _unordered_scores(spread: DataFrame, block: int = PAIR_BLOCK) -> DataFrame:
     """``lo, hi, mutual_count`` for every unordered pair ``lo < hi`` of list
-    members: each list gives ``d(d-1)/2`` pairs, half of the ordered ones."""
-    first = spread.select(
-        "members", F.explode_outer(F.slice("members", F.col("block") * block + 1, block)).alias("lo")
+    members: each list gives ``d(d-1)/2`` pairs, half of the ordered ones. In a
+    sorted list, the partners of a member are those that stand behind it."""
+    ordered = spread.select(F.array_sort("members").alias("members"), "block")
+    first = ordered.select(
+        "members", "block", F.posexplode_outer(F.slice("members", F.col("block") * block + 1, block)).alias("_at", "lo")
     ).where(F.col("lo").isNotNull())
-    pairs = first.select("lo", F.explode_outer("members").alias("hi")).where(F.col("lo") < F.col("hi"))
+    behind = F.slice("members", F.col("block") * block + F.col("_at") + 2, F.size("members"))
+    pairs = first.select("lo", F.explode_outer(behind).alias("hi")).where(F.col("hi").isNotNull())
     return pairs.groupBy("lo", "hi").agg(F.count(F.lit(1)).alias("mutual_count"))
 
 
@@ -264,6 +266,21 @@ def recommend_legacy(lists: DataFrame, k: int = 10) -> DataFrame:
     return recommendation_lists(_users_of_spread(spread), top_k_candidates(candidates, k))
 
 
+def spread_followers(edges: DataFrame, lists: DataFrame, block: int = FOLLOWER_BLOCK) -> tuple[DataFrame, DataFrame]:
+    """Both sides of a join of ``edges`` with something that ``lists`` has per user.
+
+    Joined on the followed user alone, all followers of a hub would meet in one
+    task. Followers are therefore hashed into blocks of about ``block``, and the
+    hub's row goes to each of its blocks: join on ``friend_id`` and ``_block``.
+    """
+    blocks = edges.groupBy("friend_id").agg(F.ceil(F.count(F.lit(1)) / block).cast("int").alias("_blocks"))
+    followers = edges.join(blocks, "friend_id").select(
+        "user_id", "friend_id", F.pmod(F.xxhash64("user_id"), F.col("_blocks")).cast("int").alias("_block")
+    )
+    copies = lists.join(blocks, "friend_id").withColumn("_block", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)))
+    return followers, copies.drop("_blocks")
+
+
 def scored_candidates(members: DataFrame) -> DataFrame:
     """Mutual counts with existing friends excluded (before the top-k cut)."""
     return directed_candidates(spread_lists(members))
@@ -292,8 +309,14 @@ def recommend_for(members: DataFrame, users: DataFrame | list[int], k: int = 10)
     users right after the first generator, before the second one expands it:
     the work follows the asked users' lists, not the whole graph. ``users`` is
     a list of IDs (a literal filter) or a DataFrame with ``user_id`` (a semi
-    join, planned by Spark from its size).
+    join, planned by Spark from its size). With IDs, lists that neither hold nor
+    belong to an asked user are left out before anything is shuffled.
     """
+    if not isinstance(users, DataFrame):
+        asked = [int(u) for u in users]
+        members = members.where(
+            F.col("owner").isin(asked) | F.arrays_overlap("members", F.array(*map(F.lit, asked)).cast("array<bigint>"))
+        )
     spread = spread_lists(members)
 
     def only(df: DataFrame) -> DataFrame:

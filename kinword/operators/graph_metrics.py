@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from kinword.operators.components import component_roots
-from kinword.operators.graph import empty_ids, exclude_existing_friends, non_null_ids, top_k_candidates
+from kinword.operators.graph import empty_ids, exclude_existing_friends, non_null_ids, spread_followers, top_k_candidates
 from kinword.session import cut_lineage, shuffle_partitions
 
 # Neighbours per block when pairing the members of one neighbourhood.
@@ -92,13 +92,13 @@ def unreciprocated_edges(lists: DataFrame, edges: DataFrame) -> DataFrame:
 def two_hop_reach(lists: DataFrame, edges: DataFrame) -> DataFrame:
     """``user_id, friends, friends_of_friends`` along directed edges, per owner.
 
-    Paths ``u -> x -> c`` are a join on ``x``; AQE splits the join partition of
-    a hub ``x``. Distinct ``(u, c)`` pairs are then reduced with a partial
+    Paths ``u -> x -> c`` are a join on ``x``, with the followers of a hub ``x``
+    spread over several tasks. Distinct ``(u, c)`` pairs are then reduced with a partial
     aggregate, and direct friends are removed with an anti join.
     """
-    first = edges.select(F.col("user_id"), F.col("friend_id").alias("x"))
-    second = edges.select(F.col("user_id").alias("x"), F.col("friend_id").alias("c"))
-    reach = first.join(second, "x").where(F.col("user_id") != F.col("c")).select("user_id", "c").distinct()
+    second = edges.select(F.col("user_id").alias("friend_id"), F.col("friend_id").alias("c"))
+    followers, listed = spread_followers(edges, second)
+    reach = followers.join(listed, ["friend_id", "_block"]).where(F.col("user_id") != F.col("c")).select("user_id", "c").distinct()
     direct = edges.select("user_id", F.col("friend_id").alias("c"))
     fof = reach.join(direct, ["user_id", "c"], "left_anti").groupBy("user_id").agg(
         F.count(F.lit(1)).alias("friends_of_friends")
@@ -120,10 +120,10 @@ def explain_recommendations(top: DataFrame, members: DataFrame, max_via: int = 3
     candidate within the same list row; the per-pair owners are cut to
     ``max_via`` with a window limit before they are collected.
     """
-    # A list row is identified by its owner and a hash of its members: two
-    # rows that collide belong to the same owner, which is all that is reported.
+    # A list row is identified by a hash of its owner and members: equal rows of
+    # one owner count as one, which is all that is reported.
     rows = members.select(
-        "owner", F.xxhash64("members").alias("_list"), F.explode("members").alias("member")
+        "owner", F.xxhash64("owner", "members").alias("_list"), F.explode("members").alias("member")
     )
     pairs = top.select("user_id", "candidate_id")
     with_user = pairs.join(rows.withColumnRenamed("member", "user_id"), "user_id")

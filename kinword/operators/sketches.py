@@ -23,6 +23,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark import cloudpickle
 
+from kinword.operators.graph import spread_followers
+
 
 def distinct_words_estimate(tokens: DataFrame, key: str, lg_entries: int = 14) -> DataFrame:
     """``key, tokens, distinct_words_estimate`` per key, plus a NULL-key row
@@ -93,8 +95,9 @@ def two_hop_estimate(edges: DataFrame, owners: DataFrame, lg_entries: int = 12)
     huge list costs a bounded amount per follower instead of its full list.
     """
     out_sketch = edges.groupBy("user_id").agg(F.theta_sketch_agg("friend_id", lg_entries).alias("_nx"))
+    followers, sketches = spread_followers(edges, out_sketch.withColumnRenamed("user_id", "friend_id"))
     reach = (
-        edges.join(out_sketch.withColumnRenamed("user_id", "friend_id"), "friend_id")
+        followers.join(sketches, ["friend_id", "_block"])
         .groupBy("user_id")
         .agg(F.theta_union_agg("_nx", lg_entries).alias("_reach"))
     )

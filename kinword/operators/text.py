@@ -8,7 +8,7 @@ tokens. Nothing here collects to the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -235,3 +235,40 @@ def inverted_index(counts_by_input: DataFrame, key: str) -> DataFrame:
         F.array_sort(F.collect_list(entry)).alias("postings"),
         F.sum("count").cast("bigint").alias("total"),
     )
+
+
+def word_script(word: Column) -> Column:
+    """The Unicode script of the first character that belongs to one; Chinese,
+    Japanese and Korean scripts are ``CJK``, words without such a character ``Common``."""
+    first = F.regexp_extract(word, r"[^\p{IsCommon}\p{IsInherited}\p{IsUnknown}]", 0)
+    name = F.java_method(F.lit("java.lang.Character$UnicodeScript"), F.lit("of"), F.ascii(first))
+    titled = F.replace(F.initcap(F.replace(name, F.lit("_"), F.lit(" "))), F.lit(" "), F.lit("_"))
+    return (
+        F.when(first == "", F.lit("Common"))
+        .when(titled.isin("Han", "Hiragana", "Katakana", "Bopomofo", "Hangul"), F.lit("CJK"))
+        .otherwise(titled)
+    )
+
+
+def script_profile(counts: DataFrame, key: str) -> DataFrame:
+    """Tokens of each script per ``key``, and their share, from word counts."""
+    scripts = counts.groupBy(key, word_script(F.col("word")).alias("script")).agg(F.sum("count").cast("bigint").alias("tokens"))
+    return scripts.withColumn("share", F.col("tokens") / F.sum("tokens").over(Window.partitionBy(key)))
+
+
+def keywords(counts: DataFrame, key: str, n: int = 100) -> DataFrame:
+    """The ``n`` words that most set each ``key`` apart from the others, by log
+    likelihood: ``key, rank, word, count, other_count, keyness``."""
+    totals = counts.groupBy(key).agg(F.sum("count").alias("c"))
+    words_in_all = counts.groupBy("word").agg(F.sum("count").alias("_all"))
+    joined = counts.join(words_in_all, "word").join(totals, key).withColumn("_total", totals.agg(F.sum("c")).scalar())
+    a, c = F.col("count"), F.col("c")
+    b, d = F.col("_all") - a, F.col("_total") - c
+    mean = F.col("_all") / F.col("_total")
+    other = F.when(b > 0, b * F.ln(b / (d * mean))).otherwise(F.lit(0.0))
+    scored = joined.where((d > 0) & (a * d > b * c)).select(
+        key, "word", a.cast("bigint").alias("count"), b.cast("bigint").alias("other_count"), (2 * (a * F.ln(a / (c * mean)) + other)).alias("keyness")
+    )
+    order = Window.partitionBy(key).orderBy(F.col("keyness").desc(), "word")
+    ranked = scored.withColumn("rank", F.row_number().over(order).cast("bigint")).where(F.col("rank") <= n)
+    return ranked.select(key, "rank", "word", "count", "other_count", "keyness")

@@ -32,7 +32,8 @@ def late_friendship_events(spark: SparkSession, folder: str) -> DataFrame:
 
 def hourly_friendship_activity(spark: SparkSession, folder: str) -> DataFrame:
     """Adds, removes, invalid events and users per UTC hour of change time."""
-    return ev.hourly_activity(_events(spark, folder))
+    events = _events(spark, folder).withColumn("_order", ev.scan_order())
+    return ev.hourly_activity(events, table_order=F.col("_order"))
 
 
 def apply_friendship_changes(spark: SparkSession, folder: str) -> DataFrame:

@@ -61,6 +61,11 @@ def word_count_by_corpus(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def corpus_keywords(spark: SparkSession, folder: str) -> DataFrame:
+    """The hundred words that most set each collection apart from the others."""
+    return text.keywords(word_count_by_corpus(spark, folder), "corpus")
+
+
 def undecodable_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Lines holding invalid UTF-8: ``file_id, line_no, bad_sequences, line``."""
     lines = scan_lines_with_errors(_files(spark, folder))

@@ -9,19 +9,29 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from kinword.operators import graph, graph_metrics, sketches
 from kinword.session import scratch_path
 from kinword.sinks import text as sinks
 from kinword.sources.adjacency import check_adjacency, parse_adjacency_strict, split_valid_and_quarantine
-from kinword.sources.tables import ADJACENCY_LINES, FRIEND_LISTS, LOOKUP_REQUESTS, read_table, with_parallelism
+from kinword.sources.raw_text import read_text_lines
+from kinword.sources.tables import (
+    ADJACENCY_LINES,
+    ADJACENCY_LINES_CLEAN,
+    FRIEND_LISTS,
+    FRIEND_LISTS_PREVIOUS,
+    LOOKUP_REQUESTS,
+    read_table,
+    with_parallelism,
+)
 
 # The users whose recommendation rows the classic lookup prints.
 LOOKUP_USER_IDS = [924, 8941, 8942, 9019, 9020, 9021, 9022, 9990, 9992, 9993]
 
 
-def _adjacency_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return with_parallelism(read_table(spark, folder, ADJACENCY_LINES))
+def _adjacency_lines(spark: SparkSession, folder: str, table: str = ADJACENCY_LINES) -> DataFrame:
+    return with_parallelism(read_table(spark, folder, table))
 
 
 def _friend_lists(spark: SparkSession, folder: str) -> DataFrame:
@@ -41,7 +51,7 @@ def _edges(spark: SparkSession, folder: str) -> DataFrame:
 
 def adjacency_parse(spark: SparkSession, folder: str) -> DataFrame:
     """Typed rows ``shard, line_no, user_id, friends``; fails on a malformed line."""
-    lines = _adjacency_lines(spark, folder)
+    lines = _adjacency_lines(spark, folder, ADJACENCY_LINES_CLEAN)
     return parse_adjacency_strict(lines, keep=("shard", "line_no"))
 
 
@@ -52,6 +62,19 @@ def adjacency_validate(spark: SparkSession, folder: str) -> DataFrame:
     return bad.select("shard", "line_no", "line", "reason")
 
 
+def shard_ingest_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per shard: all lines, and how many are valid, headers or malformed, by reason."""
+    checked = check_adjacency(_adjacency_lines(spark, folder).select("shard", "line"))
+    header = F.col("line") == "user_id\tfriends"
+    return checked.groupBy("shard").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(F.col("reason").isNull()).alias("valid_lines"),
+        F.count_if(header).alias("header_lines"),
+        F.count_if(~header & (F.col("reason") == "bad_user_id")).alias("bad_user_id_lines"),
+        F.count_if(~header & (F.col("reason") == "bad_friend_id")).alias("bad_friend_id_lines"),
+    )
+
+
 def ingest_adjacency(lines: DataFrame, table_path: str, quarantine_path: str) -> None:
     """Write valid lines to a typed Parquet table and malformed ones, with
     their reason, to a quarantine table. Both are replaced on a re-run, so
@@ -80,7 +103,7 @@ def adjacency_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
 def friend_recommendations(spark: SparkSession, folder: str) -> DataFrame:
     """Top ten per user from raw adjacency text; fails on a malformed line."""
-    lines = _adjacency_lines(spark, folder)
+    lines = _adjacency_lines(spark, folder, ADJACENCY_LINES_CLEAN)
     parsed = parse_adjacency_strict(lines)
     return graph.recommend(graph.clean_lists(parsed))
 
@@ -119,6 +142,41 @@ def recommendation_lookup_requests(spark: SparkSession, folder: str) -> DataFram
     return graph.answer_requests(requests, recs)
 
 
+def recommendation_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Candidates that entered and left each user's top ten since the earlier snapshot."""
+    earlier = graph.recommend(graph.clean_lists(read_table(spark, folder, FRIEND_LISTS_PREVIOUS)))
+    later = friend_recommendations_typed(spark, folder)
+    both = later.withColumnRenamed("recommendations", "_now").join(
+        earlier.withColumnRenamed("recommendations", "_then"), "user_id", "full_outer"
+    )
+    now, then = F.coalesce("_now", graph.empty_ids()), F.coalesce("_then", graph.empty_ids())
+    changes = both.select(
+        "user_id", F.array_except(now, then).alias("entered_ids"), F.array_except(then, now).alias("left_ids")
+    )
+    return changes.where((F.size("entered_ids") > 0) | (F.size("left_ids") > 0))
+
+
+def recommendation_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """How many recommendations of the earlier snapshot are friendships in the later
+    one, by rank, with precision at each rank and recall up to it."""
+    before = read_table(spark, folder, FRIEND_LISTS_PREVIOUS)
+    top = graph.top_k_candidates(graph.scored_candidates(graph.clean_lists(before)))
+    new = (
+        _edges(spark, folder)
+        .join(graph.friend_edges(before), ["user_id", "friend_id"], "left_anti")
+        .where(F.col("user_id") != F.col("friend_id"))
+        .withColumnRenamed("friend_id", "candidate_id")
+    )
+    judged = top.join(new.withColumn("_hit", F.lit(1)), ["user_id", "candidate_id"], "left")
+    by_rank = judged.groupBy("rank").agg(F.count(F.lit(1)).alias("recommended"), F.count("_hit").alias("hits"))
+    # One row per rank, ten at most.
+    up_to = F.sum("hits").over(Window.orderBy("rank"))
+    total = new.agg(F.nullif(F.count(F.lit(1)), F.lit(0))).scalar()
+    return by_rank.select(
+        "rank", "recommended", "hits", (F.col("hits") / F.col("recommended")).alias("precision"), (up_to / total).alias("recall")
+    )
+
+
 # Operator-level views -------------------------------------------------------------
 
 
@@ -171,6 +229,20 @@ def recommendations_read_back(spark: SparkSession, folder: str) -> DataFrame:
     return sinks.read_recommendations(spark, path)
 
 
+def find_saved_recommendations(spark: SparkSession, path: str, user_ids: list[int] = LOOKUP_USER_IDS) -> DataFrame:
+    """The lines of some users in the text that ``recommendations_sink`` wrote to
+    ``path``, unchanged. Nothing is computed again."""
+    starts = "|".join(str(int(u)) for u in user_ids)
+    return sinks.read_lines(spark, path).where(F.col("line").rlike(rf"^(?:{starts})\s"))
+
+
+def saved_recommendation_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    """Save the typed recommendations as text and pick the fixed users' lines."""
+    path = scratch_path(spark, "recommendations")
+    sinks.write_recommendations(friend_recommendations_typed(spark, folder), path)
+    return find_saved_recommendations(spark, path)
+
+
 def adjacency_lines_sink(spark: SparkSession, folder: str) -> DataFrame:
     """Write friend-list rows as adjacency text and return the written lines."""
     path = scratch_path(spark, "adjacency")
@@ -187,7 +259,7 @@ def run_friend_recommendations(spark: SparkSession, input_path: str, output_path
     earlier output. An output location that contains the input is refused
     before anything is deleted."""
     sinks.refuse_output_containing_input(spark, input_path, output_path)
-    lines = spark.read.text(input_path, lineSep="\n").select(F.col("value").alias("line"))
+    lines = read_text_lines(spark, input_path).select("line")
     recs = graph.recommend(graph.clean_lists(parse_adjacency_strict(lines)), k)
     # Materialize before the old output is replaced, so a malformed line fails
     # the job with the earlier output intact.
@@ -202,11 +274,16 @@ def run_friend_recommendations_quarantined(
 ) -> None:
     """Like :func:`run_friend_recommendations`, but malformed lines are written
     with their reason to ``quarantine_path`` instead of failing the job."""
-    sinks.refuse_output_containing_input(spark, input_path, output_path)
-    lines = spark.read.text(input_path, lineSep="\n").select(F.col("value").alias("line"))
-    valid, bad = split_valid_and_quarantine(lines)
+    for path in (output_path, quarantine_path):
+        sinks.refuse_output_containing_input(spark, input_path, path)
+    sinks.refuse_output_containing_input(spark, quarantine_path, output_path)
+    sinks.refuse_output_containing_input(spark, output_path, quarantine_path)
+    valid, bad = split_valid_and_quarantine(read_text_lines(spark, input_path).select("line"))
+    staging = scratch_path(spark, "recommendations-staging")
+    graph.recommend(graph.clean_lists(valid), k).write.parquet(staging)
     bad.write.mode("overwrite").parquet(quarantine_path)
-    sinks.write_recommendations(graph.recommend(graph.clean_lists(valid), k), output_path)
+    sinks.write_recommendations(spark.read.parquet(staging), output_path)
+    sinks.delete_path(spark, staging)
 
 
 # Graph measures -------------------------------------------------------------------

@@ -109,6 +109,17 @@ friend_lists AS (SELECT CAST(ufield AS BIGINT) AS user_id, list_transform(fpiece
 {_PIPELINE}
 SELECT user_id, recommendations FROM recs"""
 
+CLEAN_ADJACENCY_ROWS = VALID_ADJACENCY_ROWS.replace("FROM adjacency_lines", "FROM adjacency_lines_clean")
+
+RECOMMENDATIONS_FROM_TEXT = QUARANTINED_RECOMMENDATIONS.replace("FROM adjacency_lines", "FROM adjacency_lines_clean")
+
+LINES_PER_SHARD = f"""WITH {_PARSED}
+SELECT shard, count(*) AS lines, count(*) FILTER (reason IS NULL) AS valid_lines,
+       count(*) FILTER (line = 'user_id' || chr(9) || 'friends') AS header_lines,
+       count(*) FILTER (reason = 'bad_user_id' AND line <> 'user_id' || chr(9) || 'friends') AS bad_user_id_lines,
+       count(*) FILTER (reason = 'bad_friend_id') AS bad_friend_id_lines
+FROM checked GROUP BY shard"""
+
 MERGED_LISTS = """WITH ids AS (SELECT user_id, unnest(friends) AS f FROM friend_lists)
 SELECT l.user_id,
        coalesce((SELECT list(DISTINCT f ORDER BY f) FROM ids WHERE ids.user_id = l.user_id AND f IS NOT NULL), []::BIGINT[]) AS friends,

@@ -31,6 +31,9 @@ def oracle_queries() -> dict[str, str]:
         "windowed_word_count": W.HOURLY_WORD_FREQUENCIES,
         "word_count_upsert": W.DAILY_UPSERTED_WORD_FREQUENCIES,
         "adjacency_validate": G.MALFORMED_ADJACENCY_LINES,
+        "adjacency_parse": G.CLEAN_ADJACENCY_ROWS,
+        "friend_recommendations": G.RECOMMENDATIONS_FROM_TEXT,
+        "shard_ingest_report": G.LINES_PER_SHARD,
         "adjacency_ingest": G.VALID_ADJACENCY_ROWS,
         "adjacency_lines_sink": G.ADJACENCY_TEXT_LINES,
         "friend_recommendations_quarantined": G.QUARANTINED_RECOMMENDATIONS,

@@ -10,10 +10,20 @@ under ``spark.checkpoint.dir``; calling the ``start`` functions of
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from kinword.operators.graph import recommend, clean_lists
 from kinword.session import scratch_path
-from kinword.sources.tables import CORPUS_LINES, FRIEND_LISTS, FRIENDSHIP_EVENTS, LOOKUP_REQUESTS, read_table, read_table_stream
+from kinword.sources.tables import (
+    CORPUS_LINES,
+    FRIEND_LISTS,
+    FRIENDSHIP_EVENTS,
+    LOOKUP_REQUESTS,
+    SCHEMAS,
+    read_table,
+    read_table_stream,
+)
 from kinword.streaming import friendships, lookups, upsert, word_counts
 
 
@@ -48,12 +58,35 @@ def windowed_word_count(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def windowed_word_count_watermarked(spark: SparkSession, folder: str, delay: str = "2 hours") -> DataFrame:
+def split_by_arrival(table: DataFrame, parts: int) -> DataFrame:
+    """``table`` with ``part``, from 0: equal shares of its rows in table order."""
+    columns = table.columns
+    placed = table.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+    # One row per file.
+    files = placed.groupBy("_file").agg(F.count(F.lit(1)).alias("_rows"))
+    before = F.coalesce(F.sum("_rows").over(Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    offsets = files.select("_file", before.alias("_before"), F.sum("_rows").over(Window.partitionBy()).alias("_all"))
+    part = F.floor((F.col("_before") + F.col("_row")) * parts / F.col("_all")).cast("int")
+    return placed.join(offsets, "_file").select(*columns, part.alias("part"))
+
+
+def windowed_word_count_watermarked(
+    spark: SparkSession, folder: str, delay: str = "2 hours", arrivals: int = 8
+) -> DataFrame:
     """Hourly counts that drop rows arriving more than ``delay`` behind the
-    latest writing time seen (the watermark)."""
+    latest writing time seen (the watermark).
+
+    The table holds its rows in the order they arrived. They are handed to the
+    stream in ``arrivals`` deliveries, since the watermark only moves between
+    micro-batches.
+    """
     base = scratch_path(spark, "stream-hourly-word-count-watermarked")
-    lines = read_table_stream(spark, folder, CORPUS_LINES)
-    _run(word_counts.start(word_counts.hourly_counts(lines, watermark=delay), f"{base}/out", f"{base}/checkpoint"))
+    split_by_arrival(read_table(spark, folder, CORPUS_LINES), arrivals).write.partitionBy("part").parquet(f"{base}/split")
+    for part in range(arrivals):
+        arrived = spark.read.schema(f"{SCHEMAS[CORPUS_LINES]}, part int").parquet(f"{base}/split")
+        arrived.where(F.col("part") == part).drop("part").write.parquet(f"{base}/arrived/{part}")
+        lines = spark.readStream.schema(SCHEMAS[CORPUS_LINES]).parquet(f"{base}/arrived/*")
+        _run(word_counts.start(word_counts.hourly_counts(lines, watermark=delay), f"{base}/out", f"{base}/checkpoint"))
     return word_counts.current_counts(
         spark, f"{base}/out", ["window_start", "word"], "window_start timestamp, word string, count bigint"
     )

@@ -146,6 +146,11 @@ def approximate_top_words(spark: SparkSession, folder: str) -> DataFrame:
     return sketches.heavy_hitters(tokens, "word", support=0.001)
 
 
+def input_language_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """``input_name, script, tokens, share``: which scripts each input is written in."""
+    return text.script_profile(word_count_per_input(spark, folder), "input_name")
+
+
 # File-to-file entry points -------------------------------------------------------
 
 
@@ -164,8 +169,15 @@ def run_word_count_space(spark: SparkSession, input_path: str, output_path: str)
 
 
 def run_word_count_per_input(spark: SparkSession, input_path: str, output_path: str) -> None:
-    """One ``word<TAB>count`` folder per input file of ``input_path``."""
-    lines = read_text_lines(spark, input_path).withColumn(
-        "input_name", F.element_at(F.split("input_name", "/"), -1)
-    )
+    """One ``word<TAB>count`` folder per input file of ``input_path``.
+
+    A file is named by its path below ``input_path`` (a file alone or under a
+    glob: by its whole path), so files of one name in different folders stay apart.
+    """
+    root = sinks.qualified(spark, input_path)
+    # File paths come URL-encoded; a plus sign stands for itself.
+    plain = F.url_decode(F.replace("input_name", F.lit("+"), F.lit("%2B")))
+    path, root = (F.regexp_replace(p, "^file:/+", "file:/") for p in (plain, F.lit(root + "/")))
+    name = F.when(F.startswith(path, root), F.substr(path, F.length(root) + 1)).otherwise(path)
+    lines = read_text_lines(spark, input_path).withColumn("input_name", name)
     write_counts_per_key(text.word_count_by(lines, "input_name"), "input_name", output_path)

@@ -38,11 +38,14 @@ def qualified(spark: SparkSession, path: str) -> str:
 
 
 def refuse_output_containing_input(spark: SparkSession, input_path: str, output_path: str) -> None:
-    """Raise if replacing ``output_path`` would delete ``input_path``."""
+    """Raise if replacing ``output_path`` would delete ``input_path`` or, where that
+    is a glob, anything it matches."""
     out = qualified(spark, output_path)
-    inp = qualified(spark, input_path)
-    if inp == out or inp.startswith(out + "/"):
-        raise ValueError(f"output location {output_path} contains the input {input_path}")
+    fs, pattern = _path_helpers(spark, input_path)
+    matches = [str(status.getPath().toString()).rstrip("/") for status in fs.globStatus(pattern) or []]
+    for found in [qualified(spark, input_path), *matches]:
+        if found == out or found.startswith(out + "/"):
+            raise ValueError(f"output location {output_path} contains the input {found}")
 
 
 def _write_lines(lines: DataFrame, path: str, mode: str, single_file: bool) -> None:

@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 CORPUS_LINES = "corpus_lines"
 SOURCE_FILES = "source_files"
 ADJACENCY_LINES = "adjacency_lines"
+ADJACENCY_LINES_CLEAN = "adjacency_lines_clean"
 FRIEND_LISTS = "friend_lists"
+FRIEND_LISTS_PREVIOUS = "friend_lists_previous"
 FRIENDSHIP_EVENTS = "friendship_events"
 LOOKUP_REQUESTS = "lookup_requests"
 INVITE_OUTCOMES = "invite_outcomes"

@@ -6,20 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-# Largest micro-batch of requests that is broadcast to the recommendation table.
-BROADCAST_REQUESTS_MAX_ROWS = 1_000_000
 
-
-def answer(requests: DataFrame, recs: DataFrame, broadcast_requests: bool) -> DataFrame:
+def answer(requests: DataFrame, recs: DataFrame) -> DataFrame:
     """``request_id, user_id, found, recommendations`` for non-NULL users.
 
-    The request side is broadcast when the caller has checked its size, so
-    the recommendation table is scanned without a shuffle.
+    The table is first cut down to the users asked about. Spark broadcasts them
+    if they are few, so the standing table is not shuffled for every batch.
     """
     asked = requests.where(F.col("user_id").isNotNull()).select("request_id", "user_id")
-    side = F.broadcast(asked) if broadcast_requests else asked
-    table = recs.select("user_id", "recommendations", F.lit(True).alias("_found"))
-    joined = table.join(side, "user_id", "right")
+    wanted = recs.join(asked.select("user_id"), "user_id", "left_semi")
+    table = wanted.select("user_id", "recommendations", F.lit(True).alias("_found"))
+    joined = asked.join(table, "user_id", "left")
     return joined.select(
         "request_id", "user_id", F.coalesce("_found", F.lit(False)).alias("found"), "recommendations"
     )
@@ -33,8 +30,7 @@ def start(
 
     def respond(batch: DataFrame, batch_id: int) -> None:
         recs = spark.read.parquet(recs_path)
-        small = batch.count() <= BROADCAST_REQUESTS_MAX_ROWS
-        answer(batch, recs, small).write.mode("overwrite").parquet(f"{output_path}/batch_id={batch_id}")
+        answer(batch, recs).write.mode("overwrite").parquet(f"{output_path}/batch_id={batch_id}")
 
     writer = requests.writeStream.foreachBatch(respond).option("checkpointLocation", checkpoint_path)
     if available_now:

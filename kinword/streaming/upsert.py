@@ -13,10 +13,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kinword.operators.text import word_count, words
+from kinword.operators.text import words
 
 NULL_BATCH = "null"
 COUNTS_SCHEMA = "word string, count bigint, last_batch date"
@@ -56,38 +56,15 @@ def merge_batch(current: DataFrame, batch_counts: DataFrame, batch_date: dt.date
     )
 
 
-def apply_batch(spark: SparkSession, lines: DataFrame, table: str, batch_date: dt.date | None, time_col: str = "written_at") -> bool:
-    """Merge the lines of one UTC day (``None``: lines without a time) into the
-    table. Returns False when the batch was already applied."""
-    key = NULL_BATCH if batch_date is None else batch_date.isoformat()
-    applied = applied_batches(spark, table)
-    if applied.where(F.col("batch") == key).limit(1).count():
-        return False
-    version = (applied.agg(F.max("version")).first()[0] or 0) + 1
-    day = F.to_date(F.col(time_col))
-    selected = lines.where(F.col(time_col).isNull() if batch_date is None else day == F.lit(batch_date))
-    merged = merge_batch(current_table(spark, table), word_count(selected), batch_date)
-    merged.write.mode("overwrite").parquet(f"{table}/v={version}")
-    spark.createDataFrame([(version,)], "version int").write.mode("overwrite").parquet(
-        f"{table}/_applied/batch={key}"
-    )
-    return True
-
-
-def batch_dates(lines: DataFrame, time_col: str = "written_at") -> list[dt.date | None]:
-    """The batches of a line table in apply order: UTC days, then the NULL batch.
-
-    Only the distinct day keys reach the driver (one per day).
-    """
-    days = [r[0] for r in lines.select(F.to_date(F.col(time_col)).alias("d")).distinct().collect()]
-    dated = sorted(d for d in days if d is not None)
-    return dated + ([None] if any(d is None for d in days) else [])
+def utc_date(time_col: str) -> Column:
+    """The UTC date of a timestamp, whatever the time zone of the session."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(F.col(time_col)) / 86400).cast("int"))
 
 
 def stage_daily_counts(spark: SparkSession, lines: DataFrame, path: str, time_col: str = "written_at") -> DataFrame:
     """Count every day's words in one pass over the lines and write them
     partitioned by day, so that applying a day reads only its own partition."""
-    tokens = words(lines, keep=(time_col,)).select(F.to_date(F.col(time_col)).alias("day"), "word")
+    tokens = words(lines, keep=(time_col,)).select(utc_date(time_col).alias("day"), "word")
     tokens.groupBy("day", "word").agg(F.count(F.lit(1)).alias("count")).write.mode("overwrite").partitionBy(
         "day"
     ).parquet(path)
@@ -101,7 +78,8 @@ def apply_staged(
     batch_date: dt.date | None,
     applied: dict[str, int] | None = None,
 ) -> bool:
-    """Merge one day of staged counts into the table (see :func:`apply_batch`).
+    """Merge one day of staged counts (``None``: lines without a time) into the
+    table. Returns False when the day was already applied.
 
     ``applied`` (batch key -> version), when given, is the caller's copy of
     the log and is updated in place, saving a read of the log per day.

@@ -239,6 +239,16 @@ def test_components_of_a_long_shuffled_path(spark):
     assert {r["root"] for r in roots} == {0}
 
 
+def test_followers_of_a_hub_are_spread(spark):
+    edges = spark.createDataFrame([(i, 1) for i in range(2, 502)] + [(1, 2), (1, 3), (2, 3)], "user_id bigint, friend_id bigint")
+    lists = spark.createDataFrame([(1, "a"), (3, "b")], "friend_id bigint, list string")
+    followers, copies = graph.spread_followers(edges, lists, block=100)
+    of_hub = followers.where("friend_id = 1").groupBy("_block").count().collect()
+    assert len(of_hub) == 5 and max(r["count"] for r in of_hub) < 200
+    joined = followers.join(copies, ["friend_id", "_block"]).select("user_id", "list").collect()
+    assert sorted(map(tuple, joined)) == sorted([(i, "a") for i in range(2, 502)] + [(1, "b"), (2, "b")])
+
+
 def test_components_of_no_links(spark):
     loops = spark.createDataFrame([(3, 3)], "u bigint, v bigint")
     assert component_roots(loops).collect() == []

@@ -125,7 +125,7 @@ def test_lookup_stream_answers_every_request_once(spark, staged, data_dir, scrat
     _stage(base, "lookup_requests", src, parts)
     lookups.start(_stream(spark, live, SCHEMAS["lookup_requests"]), recs_path, out, ckpt).awaitTermination()
     got = lookups.answers(spark, out)
-    want = lookups.answer(df, spark.read.parquet(recs_path), broadcast_requests=False)
+    want = lookups.answer(df, spark.read.parquet(recs_path))
     assert got.count() == df.where(F.col("user_id").isNotNull()).count()
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
@@ -133,12 +133,13 @@ def test_lookup_stream_answers_every_request_once(spark, staged, data_dir, scrat
 def test_upsert_is_idempotent_per_day(spark, data_dir, scratch):
     lines = read_table(spark, f"{data_dir}/sf0.001", "corpus_lines")
     table = scratch("upsert")
-    days = upsert.batch_dates(lines)
+    staged = upsert.stage_daily_counts(spark, lines, scratch("staged"))
+    days = sorted((r[0] for r in staged.select("day").distinct().collect()), key=lambda d: (d is None, d))
     for d in days[:3]:
-        assert upsert.apply_batch(spark, lines, table, d)
-    assert not upsert.apply_batch(spark, lines, table, days[1])
+        assert upsert.apply_staged(spark, staged, table, d)
+    assert not upsert.apply_staged(spark, staged, table, days[1])
     final = upsert.upsert_all(spark, lines, table)
-    assert not upsert.apply_batch(spark, lines, table, days[-1])
+    assert not upsert.apply_staged(spark, staged, table, days[-1])
     counts = final.select("word", "count")
     want = text.word_count(lines)
     assert counts.exceptAll(want).count() == 0 and want.exceptAll(counts).count() == 0
