@@ -237,10 +237,6 @@ def with_repeats(docs: DataFrame, tokens: Tokens) -> DataFrame:
             F.collect_list("run").alias("_kept"), F.collect_list(F.when(F.col("open"), F.struct("anchor", "run"))).alias("open")
         )
     )
-    # Spark deletes the shuffle files behind these runs, which are as large as the
-    # texts, once the driver has collected what refers to them.
-    del cut, settled
-    spark.sparkContext._jvm.System.gc()
     # Both joins read this one exchange of the texts.
     texts = named.repartition(parts, "_document")
     kept = texts.join(runs.hint("shuffle_hash"), "_document", "left")
