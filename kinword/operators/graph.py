@@ -38,6 +38,8 @@ PAIR_BLOCK = 256
 
 #: Followers of one user that are joined with its list in one task.
 FOLLOWER_BLOCK = 1000
+
+
 def empty_ids() -> Column:
     """An empty array<bigint> literal."""
     return F.array().cast("array<bigint>")
@@ -302,38 +304,77 @@ def lookup(recs: DataFrame, user_ids: list[int]) -> DataFrame:
     return recs.where(F.col("user_id").isin([int(u) for u in user_ids]))
 
 
+def _lists_with_asked(members: DataFrame, asked: DataFrame) -> DataFrame:
+    """``owner, members, asked``: the lists that hold asked users, and which.
+
+    Only (list key, member) rows are compared with the asked users; each list
+    itself is moved once, however many members it has.
+    """
+    keyed = members.withColumn("_list", F.xxhash64("owner", "members"))
+    holders = (
+        keyed.select("_list", F.explode("members").alias("user_id"))
+        .join(asked, "user_id", "left_semi")
+        .groupBy("_list")
+        .agg(F.collect_set("user_id").alias("_found"))
+    )
+    # The intersection also undoes a collision of two lists' keys.
+    return keyed.join(holders, "_list").select("owner", "members", F.array_intersect("_found", "members").alias("asked"))
+
+
 def recommend_for(members: DataFrame, users: DataFrame | list[int], k: int = 10) -> DataFrame:
     """Recommendation rows of some users only, computing nothing for the others.
 
-    Ordered pairs are generated and the first side is restricted to the asked
-    users right after the first generator, before the second one expands it:
-    the work follows the asked users' lists, not the whole graph. ``users`` is
-    a list of IDs (a literal filter) or a DataFrame with ``user_id`` (a semi
-    join, planned by Spark from its size). With IDs, lists that neither hold nor
-    belong to an asked user are left out before anything is shuffled.
+    Pairs are generated for the asked members of each list alone, so the work
+    follows the asked users' lists, not the whole graph. ``users`` is a list of
+    IDs, which filters the scan, or a DataFrame with ``user_id``.
     """
-    if not isinstance(users, DataFrame):
-        asked = [int(u) for u in users]
-        members = members.where(
-            F.col("owner").isin(asked) | F.arrays_overlap("members", F.array(*map(F.lit, asked)).cast("array<bigint>"))
-        )
-    spread = spread_lists(members)
+    if isinstance(users, DataFrame):
+        asked = users.select("user_id").where(F.col("user_id").isNotNull()).distinct()
+        holding = _lists_with_asked(members, asked)
+        own = members.join(asked.withColumnRenamed("user_id", "owner"), "owner", "left_semi")
+    else:
+        ids = [int(u) for u in users]
+        holding = members.select(
+            "owner", "members", F.array_intersect("members", F.array(*map(F.lit, ids)).cast("array<bigint>")).alias("asked")
+        ).where(F.size("asked") > 0)
+        own = members.where(F.col("owner").isin(ids))
+    # Asked members of a long list are paired in several tasks.
+    blocks = F.explode(F.sequence(F.lit(0), F.floor((F.size("asked") - 1) / PAIR_BLOCK).cast("int")))
+    spread = (
+        holding.where((F.size("members") >= 2) & (F.size("asked") > 0))
+        .select("members", "asked", blocks.alias("block"))
+        .repartition(shuffle_partitions(members.sparkSession), "block", F.xxhash64("members"))
+    )
+    first = spread.select("members", F.explode(F.slice("asked", F.col("block") * PAIR_BLOCK + 1, PAIR_BLOCK)).alias("user_id"))
+    pairs = first.select("user_id", F.explode("members").alias("candidate_id")).where(F.col("user_id") != F.col("candidate_id"))
+    friends = own.select(F.col("owner").alias("user_id"), F.explode("members").alias("candidate_id"))
+    candidates = exclude_existing_friends(mutual_friend_counts(pairs), friends)
+    found = first.select("user_id").unionByName(friends.select("user_id")).distinct()
+    return recommendation_lists(found, top_k_candidates(candidates, k))
 
-    def only(df: DataFrame) -> DataFrame:
-        if isinstance(users, DataFrame):
-            return df.join(users.select("user_id").where(F.col("user_id").isNotNull()).distinct(), "user_id", "left_semi")
-        return df.where(F.col("user_id").isin([int(u) for u in users]))
 
-    first = spread.select(
-        F.col("owner").alias("via_id"),
-        "members",
-        F.explode_outer(F.slice("members", F.col("block") * PAIR_BLOCK + 1, PAIR_BLOCK)).alias("user_id"),
-    ).where(F.col("user_id").isNotNull())
-    pairs = only(first).select("user_id", F.explode_outer("members").alias("candidate_id")).where(
-        F.col("user_id") != F.col("candidate_id")
+def mutual_counts_of(pairs: DataFrame, members: DataFrame) -> DataFrame:
+    """``user_id, candidate_id, mutual_count`` of the given pairs that share a list.
+
+    For a few known pairs this joins them with the lists of their users instead of
+    counting every pair of every list. Equal lists are joined once and counted by
+    their number; a user who is in very many lists is spread over several tasks.
+    """
+    lists = members.where(F.size("members") >= 2).groupBy(F.array_sort("members").alias("members")).agg(
+        F.count(F.lit(1)).alias("copies")
+    )
+    rows = lists.select(F.struct(F.xxhash64("members").alias("id"), "copies").alias("list"), F.explode("members").alias("member"))
+    asked = pairs.where(F.col("user_id") != F.col("candidate_id")).select("user_id", "candidate_id").distinct()
+    held, wanted = spread_followers(
+        rows.select(F.col("list").alias("user_id"), F.col("member").alias("friend_id")),
+        asked.select(F.col("user_id").alias("friend_id"), "candidate_id"),
+    )
+    shared = (
+        held.join(wanted, ["friend_id", "_block"])
+        .select(F.col("user_id").alias("list"), F.col("friend_id").alias("user_id"), "candidate_id")
+        .join(rows.withColumnRenamed("member", "candidate_id"), ["list", "candidate_id"], "left_semi")
     )
-    candidates = exclude_existing_friends(mutual_friend_counts(pairs), only(_edges_of_spread(spread)))
-    return recommendation_lists(only(_users_of_spread(spread)), top_k_candidates(candidates, k))
+    return shared.groupBy("user_id", "candidate_id").agg(F.sum("list.copies").alias("mutual_count"))
 
 
 def answer_requests(requests: DataFrame, recs: DataFrame) -> DataFrame:

@@ -59,11 +59,11 @@ def precision_at_k(outcomes: DataFrame, recs: DataFrame) -> DataFrame:
     )
 
 
-def pair_features(pairs: DataFrame, scores: DataFrame, edges: DataFrame) -> DataFrame:
-    """Add graph features of ``(user_id, candidate_id)`` pairs.
+def pair_features(pairs: DataFrame, edges: DataFrame) -> DataFrame:
+    """Add graph features of ``user_id, candidate_id, mutual_count`` rows.
 
-    ``scores`` holds ``user_id, candidate_id, mutual_count`` (the shared-list
-    counts); ``edges`` the distinct directed edges. Degrees are aggregates
+    ``mutual_count`` is the number of lists that hold both (NULL: none); ``edges``
+    holds the distinct directed edges. Degrees are aggregates
     joined on one key each; the reverse edge is a keyed left join.
     """
     out_deg = edges.groupBy("user_id").agg(F.count(F.lit(1)).alias("_out"))
@@ -76,8 +76,7 @@ def pair_features(pairs: DataFrame, scores: DataFrame, edges: DataFrame) -> Data
     co = F.coalesce(F.col("_co"), F.lit(0)).cast("double")
     ci = F.coalesce(F.col("_ci"), F.lit(0)).cast("double")
     joined = (
-        pairs.join(scores, ["user_id", "candidate_id"], "left")
-        .join(reverse, ["user_id", "candidate_id"], "left")
+        pairs.join(reverse, ["user_id", "candidate_id"], "left")
         .join(out_deg.select("user_id", F.col("_out").alias("_uo")), "user_id", "left")
         .join(out_deg.select(F.col("user_id").alias("candidate_id"), F.col("_out").alias("_co")), "candidate_id", "left")
         .join(in_deg.select(F.col("user_id").alias("candidate_id"), F.col("_in").alias("_ci")), "candidate_id", "left")

@@ -4,27 +4,24 @@
   ``2**lg_entries`` members, about ``1/sqrt(2**lg_entries)`` relative error
   beyond). Sketches merge, so a corpus-wide estimate is the union of the
   per-input sketches: no second pass over the tokens.
-* Heavy hitters use Misra-Gries summaries with ``k`` counters per task
-  (Agarwal et al., "Mergeable Summaries", 2012): memory per task is bounded
-  by ``k`` whatever the data, and the merged estimate undercounts a word by at
-  most ``T / (k + 1)`` for ``T`` tokens.
+* Heavy hitters use Spark's frequent-item sketches, whose memory is bounded by
+  the number of values they track, whatever the data.
 * Similar sets use MinHash signatures with banded locality-sensitive hashing;
   candidate pairs are then verified exactly, so no reported pair is false.
 """
 
 from __future__ import annotations
 
-import sys
+import math
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark import cloudpickle
 
 from kinword.operators.graph import spread_followers
 
+#: Sketches of this many groups of input partitions meet in the last merge.
+MERGE_GROUPS = 256
+
 
 def distinct_words_estimate(tokens: DataFrame, key: str, lg_entries: int = 14) -> DataFrame:
     """``key, tokens, distinct_words_estimate`` per key, plus a NULL-key row
@@ -41,47 +38,31 @@ def distinct_words_estimate(tokens: DataFrame, key: str, lg_entries: int = 14) -
     return both.select(key, F.col("tokens").cast("bigint").alias("tokens"), est.cast("bigint").alias("distinct_words_estimate"))
 
 
-def _misra_gries(column: str, k: int):
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters = pd.Series(dtype="int64")
-        total = 0
-        for batch in batches:
-            values = batch[column].value_counts()
-            total += int(values.sum())
-            counters = counters.add(values, fill_value=0).astype("int64")
-            if len(counters) > k:
-                kth = counters.nlargest(k + 1).iloc[-1]
-                counters = counters[counters > kth] - kth
-        summary = pd.DataFrame({column: counters.index.astype(object), "count": counters.values.astype("int64")})
-        yield pd.concat(
-            [summary, pd.DataFrame({column: [None], "count": [total]})], ignore_index=True
-        )
-
-    return summarize
-
-
 def heavy_hitters(tokens: DataFrame, column: str = "word", support: float = 0.001, k: int = 10000) -> DataFrame:
     """Values holding at least ``support`` of all rows: ``column, count_estimate``.
 
-    Each task folds its rows into ``k`` Misra-Gries counters (Arrow batches,
-    vectorized counting) and emits them with its row total under a NULL key.
-    Summaries are summed per value. With ``T`` rows the estimate is at most
-    ``T / (k + 1)`` below the truth and never above, so values are reported
-    when their estimate reaches ``support * T - T / (k + 1)``: every value at
-    the support is found, and none below ``support - 2 T / (k + 1)``.
+    Spark's frequent-item sketches track at least ``k`` values each. Their estimate
+    is never below the truth and at most ``3.5 / k`` of all rows above it, so every
+    value at the support is reported, and none that is more than that below it.
+    ``3.5 / k`` must be less than half of ``support``.
+
+    Sketches are merged in two levels, since one task could not take in those of
+    all input partitions of a large table.
     """
-    schema = f"{column} string, count bigint"
-    summaries = tokens.select(column).mapInPandas(_misra_gries(column, k), schema)
-    merged = summaries.groupBy(column).agg(F.sum("count").alias("count_estimate"))
-    # The row total is one row, attached to every summary row by a broadcast
-    # (a one-row cross join that reuses the summaries instead of recomputing them).
-    total = merged.where(F.col(column).isNull()).select(F.col("count_estimate").alias("_total"))
-    threshold = F.col("_total") * F.lit(support) - F.col("_total") / F.lit(k + 1)
+    rows = tokens.where(F.col(column).isNotNull())
+    partial = rows.groupBy((F.spark_partition_id() % MERGE_GROUPS).alias("_group")).agg(
+        F.count(F.lit(1)).alias("_rows"), F.call_function("approx_top_k_accumulate", F.col(column), F.lit(k)).alias("_top")
+    )
+    # Grouped by a constant, an empty table gives no row instead of an empty sketch.
+    merged = partial.groupBy(F.lit("all")).agg(
+        F.sum("_rows").alias("_rows"), F.call_function("approx_top_k_combine", F.col("_top"), F.lit(k)).alias("_top")
+    )
+    # Values at the support number 1 / support at most, overestimated ones twice that.
+    items = F.call_function("approx_top_k_estimate", F.col("_top"), F.lit(min(k, math.ceil(2 / support))))
     return (
-        merged.where(F.col(column).isNotNull())
-        .crossJoin(F.broadcast(total))
-        .where(F.col("count_estimate") >= threshold)
-        .select(column, F.col("count_estimate").cast("bigint").alias("count_estimate"))
+        merged.select("_rows", F.inline(items).alias(column, "count_estimate"))
+        .where(F.col("count_estimate") >= F.col("_rows") * support)
+        .select(column, "count_estimate")
     )
 
 
@@ -177,8 +158,3 @@ def minhash_similar_pairs(
         .select("user_a", "user_b", jac.alias("jaccard_estimate"))
         .where(F.col("jaccard_estimate") >= threshold)
     )
-
-
-# Ship this module's Python code to the workers with each task, so executors
-# need no installed copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

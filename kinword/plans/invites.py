@@ -28,19 +28,19 @@ def invite_precision_at_k(spark: SparkSession, folder: str) -> DataFrame:
     return invites.precision_at_k(_outcomes(spark, folder), friend_recommendations_typed(spark, folder))
 
 
-def _graph_parts(spark: SparkSession, folder: str):
-    lists = read_table(spark, folder, FRIEND_LISTS)
-    members = graph.clean_lists(lists)
-    scores = graph.symmetric_mutual_counts(members)
-    return members, scores, graph.friend_edges(lists)
+def _shown_pairs(spark: SparkSession, folder: str, members: DataFrame, edges: DataFrame) -> DataFrame:
+    """The outcome rows with the graph features of their pair."""
+    outcomes = _outcomes(spark, folder)
+    counts = graph.mutual_counts_of(outcomes, members)
+    return invites.pair_features(outcomes.join(counts, ["user_id", "candidate_id"], "left"), edges)
 
 
 def acceptance_model_scores(spark: SparkSession, folder: str) -> tuple[DataFrame, float, float]:
     """(``invite_id, score`` for every outcome row, held-out AUC of the model,
     held-out AUC of the mutual count alone)."""
-    _, scores, edges = _graph_parts(spark, folder)
-    outcomes = _outcomes(spark, folder)
-    rows = invites.pair_features(outcomes, scores, edges).withColumn("shown_rank_f", F.col("shown_rank").cast("double"))
+    lists = read_table(spark, folder, FRIEND_LISTS)
+    shown = _shown_pairs(spark, folder, graph.clean_lists(lists), graph.friend_edges(lists))
+    rows = shown.withColumn("shown_rank_f", F.col("shown_rank").cast("double"))
     features = invites.PAIR_FEATURES + ["shown_rank_f"]
     cached = rows.persist()
     try:
@@ -69,10 +69,9 @@ def learned_recommendation_ranker(spark: SparkSession, folder: str, k: int = 10)
     held out. ``user_id, recommendations, scores`` for the same users as the
     mutual-count recommendations.
     """
-    members, scores, edges = _graph_parts(spark, folder)
-    outcomes = invites.pair_features(_outcomes(spark, folder), scores, edges)
-    model = invites.fit_acceptance_model(outcomes, invites.PAIR_FEATURES)
-    candidates = graph.exclude_existing_friends(scores, edges.select("user_id", F.col("friend_id").alias("candidate_id")))
-    featured = invites.pair_features(candidates.select("user_id", "candidate_id"), scores, edges)
+    lists = read_table(spark, folder, FRIEND_LISTS)
+    members, edges = graph.clean_lists(lists), graph.friend_edges(lists)
+    model = invites.fit_acceptance_model(_shown_pairs(spark, folder, members, edges), invites.PAIR_FEATURES)
+    featured = invites.pair_features(graph.scored_candidates(members), edges)
     ranked = invites.rank_candidates(invites.score(model, featured).select("user_id", "candidate_id", "mutual_count", "score"), k)
     return invites.fold_scored(graph.recommendation_users(members), ranked)

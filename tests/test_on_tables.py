@@ -125,6 +125,7 @@ def test_heavy_hitters_with_few_counters_stay_within_error(spark):
     total = len(rows)
     assert set(got) == {"hot", "warm"}
     assert abs(got["hot"] - 3000) <= total / 51 and abs(got["warm"] - 400) <= total / 51
+    assert heavy_hitters(df.limit(0), support=0.04, k=50).count() == 0
 
 
 def test_approximate_two_hop_within_bounds(spark, data_dir):

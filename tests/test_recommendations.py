@@ -144,3 +144,14 @@ def test_a_hub_list_is_spread_over_many_tasks(spark):
     parts = spread.where(F.col("owner") == 1).select(F.spark_partition_id().alias("p")).distinct().count()
     assert spread.where(F.col("owner") == 1).count() == -(-5000 // graph.PAIR_BLOCK)
     assert parts > 1
+
+
+def test_counts_of_given_pairs_equal_those_of_all_pairs(spark):
+    rnd = random.Random(4)
+    lists = [(rnd.randint(0, 9), [rnd.randint(0, 15) for _ in range(rnd.randint(0, 7))]) for _ in range(60)]
+    members = graph.clean_lists(spark.createDataFrame(lists + lists[:20], "user_id long, friends array<long>"))
+    asked = {(rnd.randint(0, 17), rnd.randint(0, 17)) for _ in range(80)}
+    pairs = spark.createDataFrame([*asked, *asked, (None, 3)], "user_id long, candidate_id long")
+    every = {tuple(r)[:2]: r["mutual_count"] for r in graph.symmetric_mutual_counts(members).collect()}
+    got = {(r["user_id"], r["candidate_id"]): r["mutual_count"] for r in graph.mutual_counts_of(pairs, members).collect()}
+    assert got == {p: every[p] for p in asked if p in every}
