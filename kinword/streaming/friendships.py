@@ -16,18 +16,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from kinword.operators.events import apply_decisions, latest_decisions, quarantined_events
-from kinword.streaming.changelog import read_changelog
+from kinword.streaming.changelog import batch_writer, read_changelog
 
 DECISION_SCHEMA = (
     "user_id bigint, friend_id bigint, decision struct<event_time: timestamp, event_id: bigint, is_remove: boolean>"
 )
 
 
+def _winners(changes: DataFrame) -> DataFrame:
+    return changes.groupBy("user_id", "friend_id").agg(F.max("decision").alias("decision"))
+
+
 def start(events: DataFrame, output_path: str, checkpoint_path: str, available_now: bool = True) -> StreamingQuery:
     """Start folding the event stream into ``<output>/decisions`` and ``<output>/quarantine``."""
 
+    write_decisions = batch_writer(f"{output_path}/decisions", _winners)
+
     def fold(batch: DataFrame, batch_id: int) -> None:
-        latest_decisions(batch).write.mode("overwrite").parquet(f"{output_path}/decisions/batch_id={batch_id}")
+        write_decisions(latest_decisions(batch), batch_id)
         quarantined_events(batch).write.mode("overwrite").parquet(f"{output_path}/quarantine/batch_id={batch_id}")
 
     writer = events.writeStream.foreachBatch(fold).option("checkpointLocation", checkpoint_path)
@@ -37,8 +43,7 @@ def start(events: DataFrame, output_path: str, checkpoint_path: str, available_n
 
 
 def decisions(spark: SparkSession, output_path: str) -> DataFrame:
-    changes = read_changelog(spark, f"{output_path}/decisions", DECISION_SCHEMA)
-    return changes.groupBy("user_id", "friend_id").agg(F.max("decision").alias("decision"))
+    return _winners(read_changelog(spark, f"{output_path}/decisions", DECISION_SCHEMA))
 
 
 def current_lists(spark: SparkSession, base_lists: DataFrame, output_path: str) -> DataFrame:

@@ -45,9 +45,10 @@ def start(
     processing_time: str | None = None,
 ) -> StreamingQuery:
     """Start writing an update-mode aggregation to a changelog."""
+    keys = [c for c in counts.columns if c != "count"]
     writer = (
         counts.writeStream.outputMode("update")
-        .foreachBatch(batch_writer(output_path))
+        .foreachBatch(batch_writer(output_path, lambda changes: latest_per_key(changes, keys)))
         .option("checkpointLocation", checkpoint_path)
     )
     if processing_time:

@@ -7,7 +7,7 @@ from kinword.operators import text
 from kinword.operators import events as ev
 from kinword.operators import graph
 from kinword.sources.tables import SCHEMAS, read_table
-from kinword.streaming import friendships, lookups, upsert, word_counts
+from kinword.streaming import changelog, friendships, lookups, upsert, word_counts
 
 
 def _split_into_files(df, folder, parts):
@@ -146,3 +146,18 @@ def test_upsert_is_idempotent_per_day(spark, data_dir, scratch):
     tokens = text.words(lines, keep=("written_at",)).groupBy("word").agg(F.max(F.to_date("written_at")).alias("d"))
     mismatched = final.join(tokens, "word").where(~F.col("last_batch").eqNullSafe(F.col("d")))
     assert mismatched.count() == 0
+
+
+def test_readers_start_from_the_last_snapshot(spark, scratch):
+    path, schema = scratch("changes"), "word string, count bigint"
+    write = changelog.batch_writer(path, lambda changes: changelog.latest_per_key(changes, ["word"]), every=3)
+    want = {}
+    for batch in range(8):
+        rows = [("all", batch), (f"w{batch % 4}", 10 + batch)]
+        want |= dict(rows)
+        for _ in range(2 if batch in (5, 7) else 1):  # as if the job died before the commit
+            write(spark.createDataFrame(rows, schema), batch)
+        changes = changelog.read_changelog(spark, path, schema)
+        got = changelog.latest_per_key(changes, ["word"])
+        assert {r["word"]: r["count"] for r in got.collect()} == want
+        assert {r["batch_id"] for r in changes.collect()} == set(range(max(0, (batch + 1) // 3 * 3 - 1), batch + 1))
