@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kinword.session import cut_lineage
+from kinword.session import write_out
 
 
 def _smallest_neighbour(links: DataFrame) -> DataFrame:
@@ -40,14 +40,15 @@ def component_roots(edges: DataFrame) -> DataFrame:
     direction, repeats and self-links allowed) that is not itself the smallest
     ID of its component.
 
-    Nodes without a row are their own root. Edges are checkpointed once per
+    Nodes without a row are their own root. Edges are written once per
     round; the driver reads one row (count and hash of the edges) to see
     whether a round has changed anything.
     """
-    current = cut_lineage(
+    current = write_out(
         edges.where(F.col("u") != F.col("v"))
         .select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v"))
-        .distinct()
+        .distinct(),
+        "component-links",
     )
     state = None
     while True:
@@ -55,4 +56,4 @@ def component_roots(edges: DataFrame) -> DataFrame:
         if seen[0] == 0 or seen == state:
             return current.select("u", F.col("v").alias("root"))
         state = seen
-        current = cut_lineage(_small_step(_large_step(current)))
+        current = write_out(_small_step(_large_step(current)), "component-links")

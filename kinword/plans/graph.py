@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from kinword.operators import graph, graph_metrics, sketches
+from kinword.operators import communities, graph, graph_metrics, sketches
 from kinword.session import scratch_path
 from kinword.sinks import text as sinks
 from kinword.sources.adjacency import check_adjacency, parse_adjacency_strict, split_valid_and_quarantine
@@ -362,6 +362,13 @@ def friend_graph_components(spark: SparkSession, folder: str) -> DataFrame:
     return graph_metrics.connected_components(vertices, und)
 
 
+def friend_communities(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of users who are mostly friends with each other, with their sizes."""
+    edges = _edges(spark, folder)
+    vertices = graph_metrics.graph_users(_friend_lists(spark, folder), edges)
+    return communities.communities(vertices, graph_metrics.undirected_edges(edges))
+
+
 def user_pagerank(spark: SparkSession, folder: str) -> DataFrame:
     """PageRank over directed friend edges (self-loops dropped)."""
     lists = _friend_lists(spark, folder)

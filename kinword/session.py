@@ -47,5 +47,17 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def write_out(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a fresh table in the working folder and read from there.
+
+    For loops that join their own result with itself. A checkpoint keeps the
+    planner's size estimate, which each such join squares, until planning takes longer
+    than the work; a written table has its true size.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
