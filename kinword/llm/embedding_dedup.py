@@ -31,6 +31,8 @@ VISITS = 2
 SCALE = 3.0
 #: Rows of a cell that are compared with the whole cell at a time.
 BLOCK = 512
+#: Rows of a cell from which on it is split over several tasks.
+CELL_ROWS = 4096
 
 
 def nearest_e8(x: np.ndarray) -> np.ndarray:
@@ -108,12 +110,16 @@ def _pairs_meet(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.concatenate(ways, 2).reshape(len(a), -1).min(1)
 
 
-def _compare_cell(cell: int, ids: np.ndarray, copies: np.ndarray, unit: np.ndarray, cells: np.ndarray, own: np.ndarray, least: float):
+def _compare_cell(
+    cell: int, ids: np.ndarray, copies: np.ndarray, unit: np.ndarray, cells: np.ndarray, own: np.ndarray, part: np.ndarray, least: float
+):
     """Links found in one cell: ``(id, links, root)`` for the rows that have any.
 
     A pair counts only in the first of all cells where it meets. ``root`` joins
-    the linked rows of the cell with one another.
+    the linked rows of the cell with one another. Rows of two parts of a crowded
+    cell are compared across the parts only.
     """
+    across = part.min() != part.max()
     links = np.zeros(len(ids), np.int64)
     root = np.arange(len(ids))
 
@@ -129,6 +135,8 @@ def _compare_cell(cell: int, ids: np.ndarray, copies: np.ndarray, unit: np.ndarr
         i, j = np.nonzero(np.triu(near, 1))
         i, j = i + start, j + start
         met = own[i] | own[j]
+        if across:
+            met &= part[i] != part[j]
         i, j = i[met], j[met]
         for a in range(0, len(i), 1 << 15):
             left, right = i[a : a + (1 << 15)], j[a : a + (1 << 15)]
@@ -146,7 +154,30 @@ def _compare_cell(cell: int, ids: np.ndarray, copies: np.ndarray, unit: np.ndarr
     return ids[some], links[some], ids[tops[some]]
 
 
-def embedding_links(vectors: DataFrame, least_cosine: float = LEAST_COSINE, tables: int = TABLES, visits: int = VISITS) -> DataFrame:
+def _spread_cells(placed: DataFrame, cell_rows: int) -> DataFrame:
+    """One row per vector and cell (``cell, own, low, high, part``), from ``cells``.
+
+    A cell of more than about ``cell_rows`` vectors is cut into parts, and every two
+    parts, ``low`` and ``high``, meet in a task of their own. Sizes are looked up with
+    bare cell numbers, so no vector travels for that.
+    """
+    bare = placed.select("h", F.posexplode("cells").alias("place", "cell"))
+    crowded = bare.groupBy("cell").agg(F.ceil(F.count(F.lit(1)) / cell_rows).cast("int").alias("parts")).where("parts > 1")
+    split = bare.join(crowded, "cell").groupBy("h").agg(F.map_from_entries(F.collect_list(F.struct("place", "parts"))).alias("split"))
+    parts = F.coalesce(F.try_element_at("split", F.col("place")), F.lit(1))
+    return (
+        placed.join(split, "h", "left")
+        .select("h", "copies", "v", "cells", "split", F.posexplode("cells").alias("place", "cell"))
+        .withColumn("parts", parts)
+        .withColumn("part", F.pmod(F.xxhash64("h"), F.col("parts")).cast("int"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+        .select("h", "copies", "v", "cells", "place", "cell", "part", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"))
+    )
+
+
+def embedding_links(
+    vectors: DataFrame, least_cosine: float = LEAST_COSINE, tables: int = TABLES, visits: int = VISITS, cell_rows: int = CELL_ROWS
+) -> DataFrame:
     """``vec_id, n_links, component_id, kept`` for every row of ``vectors``.
 
     ``vectors`` needs ``vec_id`` and ``embedding`` (an array of numbers). Two
@@ -171,7 +202,7 @@ def embedding_links(vectors: DataFrame, least_cosine: float = LEAST_COSINE, tabl
         )
     )
     parts = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    groups = cut_lineage(
+    groups = (
         given.where(F.col("v").isNotNull())
         .groupBy(F.xxhash64("v").alias("h"), "v")
         .agg(F.min("vec_id").alias("first"), F.count(F.lit(1)).alias("copies"))
@@ -187,35 +218,41 @@ def embedding_links(vectors: DataFrame, least_cosine: float = LEAST_COSINE, tabl
                     rows = some.slice(a, 1000)
                     unit = _unit(rows.column("v"), int(length))
                     cells = lattice_cells(unit, tables, visits) ^ int(length)
-                    flat = cells.reshape(len(rows), -1)
-                    at = np.repeat(np.arange(len(rows)), flat.shape[1])
-                    own = np.tile(np.arange(flat.shape[1]) % (1 + visits) == 0, len(rows))
-                    packed = pa.array([c.tobytes() for c in flat], pa.binary())
-                    out = [pa.array(flat.reshape(-1)), pa.array(own)]
-                    out += [c.take(pa.array(at)) for c in (rows.column("h"), rows.column("copies"), rows.column("v"), packed)]
-                    yield pa.RecordBatch.from_arrays(out, ["cell", "own", "h", "copies", "v", "cells"])
+                    flat = pa.array(cells.reshape(-1))
+                    ends = pa.array(np.arange(len(rows) + 1, dtype=np.int32) * (tables * (1 + visits)))
+                    yield pa.RecordBatch.from_arrays([*rows.columns, pa.ListArray.from_arrays(ends, flat)], [*rows.schema.names, "cells"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table, cuts in whole_runs(batches, ["cell"]):
+        for table, cuts in whole_runs(batches, ["cell", "low", "high"]):
             for a, b in zip(cuts, cuts[1:]):
                 if b - a < 2:
                     continue
                 rows = table.slice(a, b - a).combine_chunks()
-                own = rows["own"].to_numpy(zero_copy_only=False)
+                own = rows["place"].to_numpy() % (1 + visits) == 0
                 v = rows["v"].combine_chunks()
                 lengths = pc.list_value_length(v).to_numpy(zero_copy_only=False)
                 if not own.any() or (lengths != lengths[0]).any():
                     continue
-                cells = np.frombuffer(b"".join(rows["cells"].to_pylist()), np.int64).reshape(len(rows), tables, 1 + visits)
+                cells = rows["cells"].combine_chunks().flatten().to_numpy().reshape(len(rows), tables, 1 + visits)
                 ids, links, roots = _compare_cell(
-                    rows["cell"][0].as_py(), rows["h"].to_numpy(), rows["copies"].to_numpy(), _unit(v, int(lengths[0])), cells, own, least_cosine
+                    rows["cell"][0].as_py(),
+                    rows["h"].to_numpy(),
+                    rows["copies"].to_numpy(),
+                    _unit(v, int(lengths[0])),
+                    cells,
+                    own,
+                    rows["part"].to_numpy(),
+                    least_cosine,
                 )
                 if len(ids):
                     yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(links), pa.array(roots)], ["h", "links", "root"])
 
-    placed = groups.mapInArrow(place, "cell bigint, own boolean, h bigint, copies bigint, v array<double>, cells binary")
+    groups = cut_lineage(groups.mapInArrow(place, "h bigint, v array<double>, first bigint, copies bigint, cells array<bigint>"))
     found = cut_lineage(
-        placed.repartition(parts, "cell").sortWithinPartitions("cell").mapInArrow(compare, "h bigint, links bigint, root bigint")
+        _spread_cells(groups, cell_rows)
+        .repartition(parts, "cell", "low", "high")
+        .sortWithinPartitions("cell", "low", "high")
+        .mapInArrow(compare, "h bigint, links bigint, root bigint")
     )
     links = found.groupBy("h").agg(F.sum("links").alias("links"))
     roots = component_roots(found.select(F.col("h").alias("u"), F.col("root").alias("v"))).withColumnRenamed("u", "h")

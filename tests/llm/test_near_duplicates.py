@@ -131,5 +131,14 @@ def test_embedding_links(spark):
     assert all(r.kept == (r.vec_id == r.component_id) and r.component_id <= r.vec_id for r in got.values())
 
 
+def test_crowded_cells_are_split_without_losing_links(spark):
+    rnd = np.random.default_rng(2)
+    vectors = [(np.ones(16) + rnd.normal(size=16) * s).tolist() for s in rnd.uniform(0, 0.4, 300)]
+    table = spark.createDataFrame(list(enumerate(vectors)), "vec_id bigint, embedding array<double>")
+    whole, split = (sorted(map(tuple, embedding_dedup.embedding_links(table, cell_rows=n).collect())) for n in (1000, 20))
+    assert split == whole
+    assert sum(n for _, n, _, _ in whole) > 10_000
+
+
 def test_no_embeddings(spark):
     assert embedding_dedup.embedding_links(spark.createDataFrame([], "vec_id bigint, embedding array<float>")).collect() == []
