@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from kinword.operators import communities, graph, graph_metrics, sketches
+from kinword.operators import communities, distances, graph, graph_metrics, sketches
 from kinword.session import scratch_path
 from kinword.sinks import text as sinks
 from kinword.sources.adjacency import check_adjacency, parse_adjacency_strict, split_valid_and_quarantine
@@ -369,6 +369,11 @@ def friend_communities(spark: SparkSession, folder: str) -> DataFrame:
     return communities.communities(vertices, graph_metrics.undirected_edges(edges))
 
 
+def degrees_of_separation(spark: SparkSession, folder: str) -> DataFrame:
+    """How many pairs of users are joined by a chain of at most so many friendships."""
+    return distances.pairs_within_distance(graph_metrics.undirected_edges(_edges(spark, folder)))
+
+
 def user_pagerank(spark: SparkSession, folder: str) -> DataFrame:
     """PageRank over directed friend edges (self-loops dropped)."""
     lists = _friend_lists(spark, folder)
