@@ -6,7 +6,10 @@
 2. An anchor left with a single segment is settled. The segments of the other
    anchors may still share some windows. Their tokens are fetched, shuffled by
    anchor and handed to ``compare``, which tells the repeated windows exactly.
-3. Each text gets back the windows that are *not* repeats, as runs.
+3. An anchor with more segments than one task should hold, as at the edges of a
+   passage that many texts share, is *crowded*. The windows of its segments are
+   grouped by their 128-bit hashes instead, and the earliest of each group stays.
+4. Each text gets back the windows that are *not* repeats, as runs.
 
 The texts cross the network once; all else is a few bytes per segment. A text
 that repeats thousands of times sends one row per task and segment.
@@ -20,18 +23,19 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kinword.llm.runs import whole_runs
 from kinword.llm.segments import find_segments
-from kinword.llm.text import text_bytes
+from kinword.llm.text import map_batches, text_bytes
 from kinword.session import cut_lineage
 
 #: Tokens that are cut into segments at a time.
 GROUP_TOKENS = 1_000_000
-#: Tokens of the segments that ``compare`` gets at a time, unless a single anchor
-#: has more.
+#: Tokens of the segments that ``compare`` gets at a time. An anchor with more is
+#: crowded.
 SHARD_TOKENS = 1_500_000
 #: Stands for a null ID, so that such rows are the earliest.
 NO_ID = -(1 << 63)
@@ -127,22 +131,41 @@ def _settle(batches: Iterator[pa.RecordBatch], within: bool) -> Iterator[pa.Reco
         )
 
 
-def _fetch(batches: Iterator[pa.RecordBatch], tokens: Tokens) -> Iterator[pa.RecordBatch]:
-    """The tokens of all open segments."""
+def _among(values: np.ndarray, ordered: np.ndarray) -> np.ndarray:
+    """Flags of the values that ``ordered`` holds."""
+    if not len(ordered):
+        return np.zeros(len(values), bool)
+    return ordered[np.minimum(np.searchsorted(ordered, values), len(ordered) - 1)] == values
+
+
+def _open_segments(
+    batch: pa.RecordBatch, tokens: Tokens, crowded: np.ndarray, wanted: bool
+) -> Iterator[tuple[int, int, int, np.ndarray]]:
+    """``anchor, document, run, tokens`` of the open segments whose anchor is
+    crowded, or of those whose anchor is not."""
+    has = pc.fill_null(pc.greater(pc.list_value_length(batch.column("open")), 0), False)
+    batch = batch.filter(has)
+    anchors = batch.column("open").flatten().field("anchor").to_numpy()
+    chosen = iter((_among(anchors, crowded) == wanted).tolist())
+    for text, document, segments in zip(text_bytes(batch.column("text")), batch.column("_document").to_pylist(), batch.column("open").to_pylist()):
+        segments = [s for s in segments if next(chosen)]
+        raw = tokens.raw(text) if segments else None
+        for segment in segments:
+            start, windows = segment["run"] >> 16, segment["run"] & 0xFFFF
+            part = raw[start : start + windows + tokens.window - 1]
+            # Another text under the same ID may be shorter.
+            if len(part) == windows + tokens.window - 1:
+                yield segment["anchor"], document, segment["run"], part
+
+
+def _fetch(batches: Iterator[pa.RecordBatch], tokens: Tokens, crowded: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The tokens of all open segments, but for those of crowded anchors."""
     for batch in batches:
-        has = pc.fill_null(pc.greater(pc.list_value_length(batch.column("open")), 0), False)
-        batch = batch.filter(has)
         out: list[tuple] = []
         size = 0
-        for text, document, segments in zip(text_bytes(batch.column("text")), batch.column("_document").to_pylist(), batch.column("open").to_pylist()):
-            raw = tokens.raw(text)
-            for segment in segments:
-                start, windows = segment["run"] >> 16, segment["run"] & 0xFFFF
-                part = raw[start : start + windows + tokens.window - 1]
-                # Another text under the same ID may be shorter.
-                if len(part) == windows + tokens.window - 1:
-                    out.append((segment["anchor"], document, segment["run"], part.tobytes()))
-                    size += part.nbytes
+        for anchor, document, run, part in _open_segments(batch, tokens, crowded, False):
+            out.append((anchor, document, run, part.tobytes()))
+            size += part.nbytes
             if size > 4_000_000:
                 yield _rows(out)
                 out, size = [], 0
@@ -150,12 +173,39 @@ def _fetch(batches: Iterator[pa.RecordBatch], tokens: Tokens) -> Iterator[pa.Rec
             yield _rows(out)
 
 
+def _hash_windows(batches: Iterator[pa.RecordBatch], tokens: Tokens, crowded: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Every window of the open segments of crowded anchors, as a run of one."""
+
+    def hashed() -> pa.RecordBatch:
+        halves = np.frombuffer(b"".join(digests), np.int64).reshape(-1, 2)
+        count = np.array(counts)
+        place = np.arange(len(halves)) - np.repeat(np.cumsum(count) - count, count)
+        run = pack(np.repeat(np.array(starts, np.int64), count) + place, np.int64(1))
+        columns = [halves[:, 0].copy(), halves[:, 1].copy(), np.repeat(np.array(documents, np.int64), count), run]
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["low", "high", "_document", "run"])
+
+    for batch in batches:
+        digests, counts, documents, starts = [], [], [], []
+        for _, document, run, part in _open_segments(batch, tokens, crowded, True):
+            text, width = part.tobytes(), part.itemsize
+            size = tokens.window * width
+            digests += [xxhash.xxh3_128_digest(text[a : a + size]) for a in range(0, len(text) - size + 1, width)]
+            counts.append(run & 0xFFFF)
+            documents.append(document)
+            starts.append(run >> 16)
+            if len(digests) > 100_000:
+                yield hashed()
+                digests, counts, documents, starts = [], [], [], []
+        if digests:
+            yield hashed()
+
+
 def _rows(rows: list[tuple]) -> pa.RecordBatch:
     types = [pa.int32(), pa.int64(), pa.int64(), pa.binary()]
     return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], ["anchor", "_document", "run", "tokens"])
 
 
-def _compare(batches: Iterator[pa.RecordBatch], tokens: Tokens) -> Iterator[pa.RecordBatch]:
+def _compare(batches: Iterator[pa.RecordBatch], tokens: Tokens, shard_tokens: int) -> Iterator[pa.RecordBatch]:
     """Runs of repeated windows in the open segments."""
     width = tokens.raw(b"").itemsize
 
@@ -176,10 +226,10 @@ def _compare(batches: Iterator[pa.RecordBatch], tokens: Tokens) -> Iterator[pa.R
 
     held, size = [], 0
     for table, cuts in whole_runs(batches, ["anchor"]):
-        for a, b in _bundles(table["tokens"].combine_chunks(), cuts, width * SHARD_TOKENS):
+        for a, b in _bundles(table["tokens"].combine_chunks(), cuts, width * shard_tokens):
             part = table.slice(a, b - a)
             bytes_here = pc.sum(pc.binary_length(part["tokens"])).as_py()
-            if held and size + bytes_here > width * SHARD_TOKENS:
+            if held and size + bytes_here > width * shard_tokens:
                 yield compared(held)
                 held, size = [], 0
             held.append(part)
@@ -218,7 +268,16 @@ def repeated_tokens(windows_kept: np.ndarray, windows_repeated: np.ndarray, n: i
     return np.cumsum(cover[:-1]) > 0
 
 
-def with_repeats(docs: DataFrame, tokens: Tokens) -> DataFrame:
+def _earliest_windows(windows: DataFrame, within: bool) -> DataFrame:
+    """Of equal windows the earliest or, unless ``within``, all of the earliest document."""
+    if within:
+        return windows.groupBy("low", "high").agg(F.min(F.struct("_document", "run")).alias("first")).select("first.*")
+    of_document = windows.groupBy("low", "high", "_document").agg(F.collect_set("run").alias("runs"))
+    first = of_document.groupBy("low", "high").agg(F.min(F.struct("_document", "runs")).alias("first"))
+    return first.select("first._document", F.explode("first.runs").alias("run"))
+
+
+def with_repeats(docs: DataFrame, tokens: Tokens, shard_tokens: int = SHARD_TOKENS) -> DataFrame:
     """``docs`` with ``_kept`` and ``_repeated``: packed runs of windows.
 
     A window of a text is a repeat if ``_repeated`` holds it or ``_kept`` does not.
@@ -237,16 +296,34 @@ def with_repeats(docs: DataFrame, tokens: Tokens) -> DataFrame:
             F.collect_list("run").alias("_kept"), F.collect_list(F.when(F.col("open"), F.struct("anchor", "run"))).alias("open")
         )
     )
-    # Both joins read this one exchange of the texts.
+    segments = runs.select("_document", F.explode("open").alias("segment")).select("_document", "segment.*")
+    length = F.sum(F.col("run").bitwiseAND(0xFFFF) + F.lit(tokens.window - 1))
+    sizes = segments.groupBy("anchor").agg(length.alias("tokens"))
+    crowded = np.sort(sizes.where(F.col("tokens") > shard_tokens).select("anchor").toArrow()["anchor"].to_numpy())
+    shipped = spark.sparkContext.broadcast(crowded)
+    # All joins read this one exchange of the texts.
     texts = named.repartition(parts, "_document")
     kept = texts.join(runs.hint("shuffle_hash"), "_document", "left")
     fields = "anchor int, _document bigint, run bigint, tokens binary"
     compared = (
-        kept.mapInArrow(lambda b: _fetch(b, tokens), fields)
+        kept.mapInArrow(lambda b: _fetch(b, tokens, shipped.value), fields)
         .repartition(parts, "anchor")
         .sortWithinPartitions("anchor")
-        .mapInArrow(lambda b: _compare(b, tokens), "_document bigint, run bigint")
-        .groupBy("_document")
-        .agg(F.collect_list("run").alias("_repeated"))
+        .mapInArrow(lambda b: _compare(b, tokens, shard_tokens), "_document bigint, run bigint")
+    )
+    if not len(crowded):
+        repeated = compared.groupBy("_document").agg(F.collect_list("run").alias("_repeated"))
+        return kept.drop("open").join(repeated.hint("shuffle_hash"), "_document", "left").drop("_document")
+
+    def in_crowd(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        yield batch.filter(pa.array(_among(batch.column("anchor").to_numpy(), shipped.value))).select(["_document", "run"])
+
+    # Segments of crowded anchors are taken back whole, then their earliest windows are kept.
+    windows = kept.mapInArrow(lambda b: _hash_windows(b, tokens, shipped.value), "low bigint, high bigint, _document bigint, run bigint")
+    gone = compared.union(map_batches(segments, in_crowd, "_document bigint, run bigint"))
+    marks = gone.withColumn("first", F.lit(False)).union(_earliest_windows(windows, tokens.within).withColumn("first", F.lit(True)))
+    repeated = marks.groupBy("_document").agg(
+        F.collect_list(F.when(~F.col("first"), F.col("run"))).alias("_repeated"), F.collect_list(F.when(F.col("first"), F.col("run"))).alias("_first")
     )
-    return kept.drop("open").join(compared.hint("shuffle_hash"), "_document", "left").drop("_document")
+    joined = kept.drop("open").join(repeated.hint("shuffle_hash"), "_document", "left")
+    return joined.withColumn("_kept", F.coalesce(F.concat("_kept", "_first"), "_kept")).drop("_document", "_first")

@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -89,6 +90,29 @@ def test_repeated_passages(spark, rows):
         assert r.n_words == len(words)
 
 
+@pytest.mark.parametrize("operator,split,cut", [(suffix_dedup, bytes, cut_bytes), (substring_dedup, bytes.split, cut_words)])
+def test_crowded_anchors_are_shared_out(spark, rows, operator, split, cut):
+    """Many texts share passages, each with other text around them."""
+    tokens, rows = operator._TOKENS, rows[:-1]
+    limit, compare = 10 * tokens.window, operator._TOKENS.compare
+
+    def bounded(text, *rest):
+        assert len(text) <= limit
+        return compare(text, *rest)
+
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    got = repeats.with_repeats(docs, replace(tokens, compare=bounded), shard_tokens=limit).collect()
+    assert len(got) == len(rows)
+    want = cut(rows)
+    for r in got:
+        text = (r.text or "").encode()
+        runs = [np.array(v or [], np.int64) for v in (r._kept, r._repeated)]
+        gone = repeats.repeated_tokens(*runs, len(split(text)), tokens.window)
+        left = [t for t, g in zip(split(text), gone) if not g]
+        key = text if split is bytes else b" ".join(split(text))
+        assert (bytes(left) if split is bytes else b" ".join(left)) == want[NO_ID if r.doc_id is None else r.doc_id, key]
+
+
 def test_small_groups_and_shards_change_nothing(rows, monkeypatch):
     """Every limit on memory at its smallest, without Spark."""
     monkeypatch.setattr(repeats, "GROUP_TOKENS", 60)
