@@ -1,8 +1,10 @@
 """Finding benchmark questions and answers inside training documents.
 
 A *window* is a run of 13 words of a benchmark item (the whole item if it is
-shorter). All windows of all items go into one Aho-Corasick automaton, every
-document is read once, and each word inside an occurrence of a window is hit.
+shorter). The windows of all items go into an Aho-Corasick automaton, every
+document is read, and each word inside an occurrence of a window is hit. A large
+benchmark takes several automata, one after the other, so that no task holds more
+than its memory allows; each reads the documents once and writes out only its hits.
 Words are compared after lower-casing A-Z and dropping punctuation; the places
 found are mapped back to character offsets of the original text.
 """
@@ -10,7 +12,8 @@ found are mapped back to character offsets of the original text.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
+from hashlib import sha256
 
 import ahocorasick
 import numpy as np
@@ -19,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinword.llm.text import Shipped, documents_of, map_batches, plain_words, text_bytes, word_mask
+from kinword.session import cut_lineage
 from kinword.sources.tables import read_table, with_parallelism
 
 WINDOW_WORDS = 13
@@ -27,9 +31,10 @@ CONTAMINATED_SHARE = 20
 #: Benchmark text that one automaton may hold. A node takes about 50 bytes and
 #: every byte lies in up to 13 windows, so this bounds a worker's memory.
 AUTOMATON_TEXT_BYTES = 500_000
+#: Windows of an item that always share an automaton. Longer items are divided.
+PIECE_WINDOWS = 1000
 
 _MARKS = {
-    "hit": pa.binary(),
     "items": pa.list_(pa.string()),
     "n_words": pa.int64(),
     "n_hit": pa.int64(),
@@ -89,14 +94,24 @@ def hit_spans(text: bytes, hit: np.ndarray) -> list[dict[str, int]]:
     ]
 
 
-def _item_parts(benchmark: DataFrame, limit: int) -> Iterator[list[tuple[str | None, bytes]]]:
-    """The benchmark in parts of bounded size, each small enough to ship."""
+def _item_parts(benchmark: DataFrame, window: int, limit: int) -> list[DataFrame]:
+    """The benchmark in parts of about ``limit`` bytes at most, each small enough to ship.
+
+    Pieces of a long item overlap, so that no window is cut.
+    """
+
+    def divide(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        for item_id, text in zip(batch.column("item_id").to_pylist(), text_bytes(batch.column("text"))):
+            words = plain_words(text)
+            starts = range(0, max(1, len(words) - window + 1), PIECE_WINDOWS) if words else []
+            pieces = [b" ".join(words[a : a + PIECE_WINDOWS + window - 1]).decode() for a in starts]
+            yield pa.RecordBatch.from_arrays([pa.array([item_id] * len(pieces), pa.string()), pa.array(pieces, pa.string())], ["item_id", "text"])
+
     items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), F.col("text").cast("string").alias("text"))
-    total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    pieces = map_batches(items, divide, "item_id string, text string").distinct()
+    total = pieces.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = 1 + total // limit
-    for part in range(parts):
-        mine = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part)
-        yield [(r["item_id"], (r["text"] or "").encode()) for r in mine.collect()]
+    return [pieces.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part) for part in range(parts)]
 
 
 def mark_benchmark_text(
@@ -110,39 +125,72 @@ def mark_benchmark_text(
     no hits; an item without words has no windows; windows of an item without ID
     are hit but name no item; repeated items count once per ID.
 
-    A benchmark of more than ``automaton_bytes`` is split over several automata:
-    all documents then pass each of them in turn.
+    A benchmark of more than ``automaton_bytes`` is split over several automata.
+    The documents are then read once for each of them.
     """
-    given = docs.drop("hit", "n_words", "n_hit", "items", "spans")
+    given = docs.drop("n_words", "n_hit", "items", "spans")
     types = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in given.schema.fields)
-    marked = given.withColumns({"hit": F.lit(None).cast("binary"), "items": F.array().cast("array<string>")})
-    for items in _item_parts(benchmark, automaton_bytes):
-        shipped = Shipped(docs.sparkSession, items, partial(build_automaton, window=window))
-        marked = _mark_part(marked.select(*given.columns, "hit", "items"), given.columns, types, shipped)
-    return marked.drop("hit")
+    schema = f"{types}, items array<string>, n_words bigint, n_hit bigint, spans array<struct<start:bigint,end:bigint>>"
+    columns = given.columns
+
+    def ship(part: DataFrame) -> Shipped:
+        items = [(r["item_id"], r["text"].encode()) for r in part.collect()]
+        return Shipped(docs.sparkSession, items, partial(build_automaton, window=window))
+
+    parts = _item_parts(benchmark, window, automaton_bytes)
+    if len(parts) == 1:
+        shipped = ship(parts[0])
+
+        def mark(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+            automaton = shipped.get()
+            found = (find_windows(automaton, plain_words(text)) for text in text_bytes(batch.column("text")))
+            yield _with_marks(batch, columns, found)
 
+        return map_batches(given, mark, schema)
 
-def _mark_part(marked: DataFrame, given: list[str], types: str, shipped: Shipped) -> DataFrame:
-    def mark(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    # Written out one by one: chained in one stage, all automata would be in memory together.
+    hits = reduce(DataFrame.union, [cut_lineage(_hits(given.select("text"), ship(part))) for part in parts])
+    by_text = hits.groupBy("_digest").agg(F.collect_list("hit").alias("_hits"), F.flatten(F.collect_list("items")).alias("_names"))
+    joined = given.withColumn("_digest", F.sha2(F.col("text").cast("binary"), 256)).join(by_text, "_digest", "left")
+
+    def merge(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        def merged() -> Iterator[tuple[np.ndarray, set[str]]]:
+            for text, packed, names in zip(text_bytes(batch.column("text")), batch.column("_hits"), batch.column("_names")):
+                hit = np.zeros(len(plain_words(text)), bool)
+                for bits in packed.as_py() or []:
+                    hit |= np.unpackbits(np.frombuffer(bits, np.uint8), count=len(hit)) > 0
+                yield hit, set(names.as_py() or [])
+
+        yield _with_marks(batch, columns, merged())
+
+    return map_batches(joined, merge, schema)
+
+
+def _hits(texts: DataFrame, shipped: Shipped) -> DataFrame:
+    """``_digest, hit, items`` of every different text that holds a window."""
+
+    def find(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         automaton = shipped.get()
-        rows = []
-        before = zip(batch.column("hit").to_pylist(), batch.column("items").to_pylist())
-        for text, (old, names) in zip(text_bytes(batch.column("text")), before):
-            words = plain_words(text)
-            hit, found = find_windows(automaton, words)
-            if old:
-                hit = hit | (np.frombuffer(old, np.uint8) > 0)
-            n_hit = int(hit.sum())
-            spans = hit_spans(text, hit) if n_hit else []
-            rows.append((hit.tobytes() if n_hit else None, sorted(found.union(names)), len(words), n_hit, spans))
-        columns = [pa.array(c, t) for c, t in zip(zip(*rows), _MARKS.values())] if rows else [pa.array([], t) for t in _MARKS.values()]
-        yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in given), *columns], [*given, *_MARKS])
-
-    return map_batches(
-        marked,
-        mark,
-        f"{types}, hit binary, items array<string>, n_words bigint, n_hit bigint, spans array<struct<start:bigint,end:bigint>>",
-    )
+        rows = {}
+        for text in text_bytes(batch.column("text")):
+            hit, items = find_windows(automaton, plain_words(text))
+            if hit.any():
+                rows[sha256(text).hexdigest()] = np.packbits(hit).tobytes(), sorted(items)
+        columns = [pa.array(rows, pa.string()), pa.array([h for h, _ in rows.values()], pa.binary())]
+        names = pa.array([i for _, i in rows.values()], pa.list_(pa.string()))
+        yield pa.RecordBatch.from_arrays([*columns, names], ["_digest", "hit", "items"])
+
+    found = map_batches(texts, find, "_digest string, hit binary, items array<string>")
+    return found.groupBy("_digest").agg(F.first("hit").alias("hit"), F.first("items").alias("items"))
+
+
+def _with_marks(batch: pa.RecordBatch, given: list[str], found: Iterator[tuple[np.ndarray, set[str]]]) -> pa.RecordBatch:
+    rows = []
+    for text, (hit, items) in zip(text_bytes(batch.column("text")), found):
+        n_hit = int(hit.sum())
+        rows.append((sorted(items), len(hit), n_hit, hit_spans(text, hit) if n_hit else []))
+    columns = [pa.array(c, t) for c, t in zip(zip(*rows), _MARKS.values())] if rows else [pa.array([], t) for t in _MARKS.values()]
+    return pa.RecordBatch.from_arrays([*(batch.column(c) for c in given), *columns], [*given, *_MARKS])
 
 
 def is_contaminated() -> Column:

@@ -153,6 +153,20 @@ def test_benchmark_text_is_found(spark, limit):
     assert decontamination.mark_benchmark_text(docs.limit(0), benchmark).collect() == []
 
 
+def test_a_task_holds_one_automaton(spark, monkeypatch):
+    """A single long item, which takes many automata, and a text with all of it."""
+    monkeypatch.setattr(decontamination, "PIECE_WINDOWS", 20)
+    item = " ".join(f"w{i}" for i in range(200))
+    docs = spark.createDataFrame([(1, f"Before {item} after"), (2, "w1 w2"), (1, None)], "doc_id bigint, text string")
+    benchmark = spark.createDataFrame([(7, item)], "item_id bigint, text string")
+    parts = decontamination._item_parts(benchmark, 13, 300)
+    assert len(parts) > 3
+    assert max(sum(len(r.text) for r in part.collect()) for part in parts) < len(item)
+    marked = decontamination.mark_benchmark_text(docs, benchmark, automaton_bytes=300)
+    assert marked._jdf.queryExecution().optimizedPlan().toString().count("MapInArrow") == 1
+    assert sorted((r.n_words, r.n_hit, r["items"]) for r in marked.collect()) == [(0, 0, []), (2, 0, []), (202, 200, ["7"])]
+
+
 def test_interactions_take_linear_time_but_are_exact():
     machine = quality.FactorisationMachine.untrained()
     machine.vectors *= 50
