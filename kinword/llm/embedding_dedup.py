@@ -111,15 +111,22 @@ def _pairs_meet(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 
 def _compare_cell(
-    cell: int, ids: np.ndarray, copies: np.ndarray, unit: np.ndarray, cells: np.ndarray, own: np.ndarray, part: np.ndarray, least: float
+    cell: int,
+    ids: np.ndarray,
+    copies: np.ndarray,
+    unit: np.ndarray,
+    cells: np.ndarray,
+    own: np.ndarray,
+    part: np.ndarray,
+    across: bool,
+    least: float,
 ):
     """Links found in one cell: ``(id, links, root)`` for the rows that have any.
 
     A pair counts only in the first of all cells where it meets. ``root`` joins
-    the linked rows of the cell with one another. Rows of two parts of a crowded
-    cell are compared across the parts only.
+    the linked rows of the cell with one another. With ``across``, for two parts of
+    a crowded cell, rows are compared across the parts only.
     """
-    across = part.min() != part.max()
     links = np.zeros(len(ids), np.int64)
     root = np.arange(len(ids))
 
@@ -227,25 +234,27 @@ def embedding_links(
             for a, b in zip(cuts, cuts[1:]):
                 if b - a < 2:
                     continue
-                rows = table.slice(a, b - a).combine_chunks()
-                own = rows["place"].to_numpy() % (1 + visits) == 0
-                v = rows["v"].combine_chunks()
-                lengths = pc.list_value_length(v).to_numpy(zero_copy_only=False)
-                if not own.any() or (lengths != lengths[0]).any():
-                    continue
-                cells = rows["cells"].combine_chunks().flatten().to_numpy().reshape(len(rows), tables, 1 + visits)
-                ids, links, roots = _compare_cell(
-                    rows["cell"][0].as_py(),
-                    rows["h"].to_numpy(),
-                    rows["copies"].to_numpy(),
-                    _unit(v, int(lengths[0])),
-                    cells,
-                    own,
-                    rows["part"].to_numpy(),
-                    least_cosine,
-                )
-                if len(ids):
-                    yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(links), pa.array(roots)], ["h", "links", "root"])
+                cell = table.slice(a, b - a).combine_chunks()
+                all_lengths = pc.list_value_length(cell["v"]).to_numpy()
+                # Vectors of several lengths may meet in a cell by its number.
+                for length in np.unique(all_lengths):
+                    rows = cell.filter(pa.array(all_lengths == length)).combine_chunks()
+                    own = rows["place"].to_numpy() % (1 + visits) == 0
+                    if len(rows) < 2 or not own.any():
+                        continue
+                    ids, links, roots = _compare_cell(
+                        rows["cell"][0].as_py(),
+                        rows["h"].to_numpy(),
+                        rows["copies"].to_numpy(),
+                        _unit(rows["v"].combine_chunks(), int(length)),
+                        rows["cells"].combine_chunks().flatten().to_numpy().reshape(len(rows), tables, 1 + visits),
+                        own,
+                        rows["part"].to_numpy(),
+                        rows["low"][0].as_py() != rows["high"][0].as_py(),
+                        least_cosine,
+                    )
+                    if len(ids):
+                        yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(links), pa.array(roots)], ["h", "links", "root"])
 
     groups = cut_lineage(groups.mapInArrow(place, "h bigint, v array<double>, first bigint, copies bigint, cells array<bigint>"))
     found = cut_lineage(

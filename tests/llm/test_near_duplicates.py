@@ -140,5 +140,18 @@ def test_crowded_cells_are_split_without_losing_links(spark):
     assert sum(n for _, n, _, _ in whole) > 10_000
 
 
+def test_other_lengths_take_no_links(spark):
+    """Vectors of 64 and of 65 numbers share many cell numbers."""
+    rnd = np.random.default_rng(3)
+    tables = []
+    for size in (64, 65):
+        centres = rnd.normal(size=(60, size))
+        vectors = [(c + rnd.normal(size=size) * s).tolist() for c in centres for s in rnd.uniform(0, 0.25, 8)]
+        tables.append(spark.createDataFrame([(1000 * size + i, v) for i, v in enumerate(vectors)], "vec_id bigint, embedding array<double>"))
+    alone = [r for table in tables for r in map(tuple, embedding_dedup.embedding_links(table).collect())]
+    together = embedding_dedup.embedding_links(tables[0].union(tables[1])).collect()
+    assert sorted(map(tuple, together)) == sorted(alone)
+
+
 def test_no_embeddings(spark):
     assert embedding_dedup.embedding_links(spark.createDataFrame([], "vec_id bigint, embedding array<float>")).collect() == []
