@@ -1,4 +1,4 @@
-"""Suffix order and common prefixes of a byte text by external induced sorting.
+"""Suffix order and common prefixes of a byte text by induced sorting.
 
 Only the suffixes that start a rising stretch behind a falling one are sorted by
 comparing bytes. All others are induced: whoever stands before a suffix that has
@@ -8,7 +8,8 @@ scan upwards places the falling suffixes, one scan downwards the rising ones.
 The places waiting to be scanned form a priority queue with one first-in
 first-out lane per byte value. An entry carries the suffix and the length of
 the prefix that it has in common with the entry before it. Lanes that outgrow
-the memory they are given go on in a temporary file.
+the memory they are given go on in a temporary file. The text itself and what is
+known of each place stay in memory, so the text must fit there several times.
 """
 
 from __future__ import annotations

@@ -3,8 +3,9 @@
 Every stretch of 100 bytes that also starts earlier, in a document with a
 smaller ID or further up in the same one, is cut out. The stretches that
 repeat are found with suffix arrays: shards of text that may share some are put
-in suffix order by external induced sorting, where equal stretches stand next to
-each other with a common prefix of 100 bytes or more.
+in suffix order by induced sorting, where equal stretches stand next to each other
+with a common prefix of 100 bytes or more. A shard is sorted in memory and has a
+bounded size; Spark's shuffle deals the text out to the shards.
 """
 
 from __future__ import annotations
