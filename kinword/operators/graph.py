@@ -217,6 +217,11 @@ def _unordered_scores(spread: DataFrame, block: int = PAIR_BLOCK) -> DataFrame:
     return pairs.groupBy("lo", "hi").agg(F.count(F.lit(1)).alias("mutual_count"))
 
 
+def pair_counts(members: DataFrame) -> DataFrame:
+    """``lo, hi, mutual_count``: in how many lists two users stand together."""
+    return _unordered_scores(spread_lists(members))
+
+
 def _edge_flags(spread: DataFrame) -> DataFrame:
     """``lo, hi`` with which of the two directions is listed (self-loops dropped)."""
     edges = _edges_of_spread(spread).where(F.col("user_id") != F.col("candidate_id"))

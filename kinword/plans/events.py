@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from kinword.operators import events as ev
 from kinword.operators import graph
+from kinword.session import scratch_path
 from kinword.sources.tables import FRIEND_LISTS, FRIENDSHIP_EVENTS, read_table
+from kinword.streaming import recommendations
 
 
 def _events(spark: SparkSession, folder: str) -> DataFrame:
@@ -57,6 +59,18 @@ def recommendations_after_changes(spark: SparkSession, folder: str) -> DataFrame
     return graph.recommend(graph.clean_lists(current))
 
 
+def recommendation_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Save the recommendations as they stood before the last day of changes, then bring
+    them up to date with what arrived since: the new list of every user whose
+    recommendations changed."""
+    events = _events(spark, folder)
+    latest = events.agg(F.max(F.unix_micros("event_time"))).first()[0] or 0
+    arrived = F.unix_micros("received_at") >= latest - latest % 86_400_000_000
+    state = scratch_path(spark, "saved-recommendations")
+    recommendations.save(read_table(spark, folder, FRIEND_LISTS), events.where(~arrived), state)
+    return recommendations.refresh(spark, state, events.where(arrived))
+
+
 def quarantined_friendship_events(spark: SparkSession, folder: str) -> DataFrame:
     """Change events set aside as invalid (unknown or missing action, or no
     friend), one row per event from its first delivery, with the reason."""
