@@ -15,6 +15,7 @@ from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from kinword.operators.graph import empty_ids
 
@@ -40,6 +41,18 @@ def acceptance_by_rank(outcomes: DataFrame) -> DataFrame:
     )
 
 
+def acceptance_by_shown_before(outcomes: DataFrame) -> DataFrame:
+    """Shown, answered and accepted suggestions by ``already_shown``: how many the same
+    user had been shown before. Those shown at one moment do not count for each other."""
+    moments = outcomes.groupBy("user_id", "shown_at").agg(
+        F.count(F.lit(1)).alias("shown"), F.count("accepted").alias("answered"), F.count_if("accepted").alias("accepted")
+    )
+    before = Window.partitionBy("user_id").orderBy("shown_at").rowsBetween(Window.unboundedPreceding, -1)
+    placed = moments.withColumn("already_shown", F.coalesce(F.sum("shown").over(before), F.lit(0)))
+    totals = placed.groupBy("already_shown").agg(*(F.sum(c).alias(c) for c in ("shown", "answered", "accepted")))
+    return totals.withColumn("acceptance_rate", F.when(F.col("answered") > 0, F.col("accepted") / F.col("answered")))
+
+
 def precision_at_k(outcomes: DataFrame, recs: DataFrame) -> DataFrame:
     """Per user with accepted suggestions: accepted, recommended, hits, precision, recall."""
     accepted = outcomes.where(F.col("accepted")).select("user_id", "candidate_id").distinct()

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinword.operators import events as ev
-from kinword.operators import graph
+from kinword.operators import graph, history
 from kinword.session import scratch_path
-from kinword.sources.tables import FRIEND_LISTS, FRIENDSHIP_EVENTS, read_table
+from kinword.sources.tables import FRIEND_LISTS, FRIEND_LISTS_PREVIOUS, FRIENDSHIP_EVENTS, read_table
 from kinword.streaming import recommendations
 
 
@@ -71,6 +71,13 @@ def recommendation_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return recommendations.refresh(spark, state, events.where(arrived))
 
 
+def friend_list_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Friendships in today's lists that the earlier lists and the changes since do not
+    account for: lost changes, or changes that were never applied."""
+    tables = (read_table(spark, folder, name) for name in (FRIEND_LISTS_PREVIOUS, FRIENDSHIP_EVENTS, FRIEND_LISTS))
+    return history.audit_lists(*tables)
+
+
 def quarantined_friendship_events(spark: SparkSession, folder: str) -> DataFrame:
     """Change events set aside as invalid (unknown or missing action, or no
     friend), one row per event from its first delivery, with the reason."""

@@ -63,3 +63,59 @@ per AS (SELECT a.user_id, count(*) AS accepted,
 SELECT user_id, accepted::BIGINT AS accepted, recommended::BIGINT AS recommended, hits::BIGINT AS hits,
        CASE WHEN recommended > 0 THEN hits / recommended END AS precision, hits / accepted AS recall
 FROM per"""
+
+ACCEPTANCE_BY_SHOWN_BEFORE = """WITH placed AS (
+  SELECT accepted, (SELECT count(*) FROM invite_outcomes e WHERE e.user_id = i.user_id AND e.shown_at < i.shown_at) AS already_shown
+  FROM invite_outcomes i)
+SELECT already_shown::BIGINT AS already_shown, count(*)::BIGINT AS shown, count(accepted)::BIGINT AS answered,
+       count(*) FILTER (WHERE accepted)::BIGINT AS accepted,
+       CASE WHEN count(accepted) > 0 THEN (count(*) FILTER (WHERE accepted)) / count(accepted) END AS acceptance_rate
+FROM placed GROUP BY ALL"""
+
+_CHANGES = """changes AS (
+  SELECT DISTINCT user_id, friend_id, event_id, event_time, lower(trim(action)) = 'remove' AS removed
+  FROM friendship_events WHERE friend_id IS NOT NULL AND lower(trim(action)) IN ('add', 'remove')),
+earlier AS (SELECT DISTINCT user_id, friend_id FROM (SELECT user_id, unnest(friends) AS friend_id FROM friend_lists_previous) WHERE friend_id IS NOT NULL)"""
+
+INVITE_FEATURES_WHEN_SHOWN = f"""WITH {_CHANGES},
+moments AS (SELECT DISTINCT shown_at AS moment FROM invite_outcomes),
+pairs AS (SELECT user_id, friend_id FROM earlier UNION SELECT user_id, friend_id FROM changes),
+asked AS (
+  SELECT invite_id, shown_at AS moment, user_id, candidate_id FROM invite_outcomes),
+last_change AS (
+  SELECT a.moment, c.user_id, c.friend_id, arg_max(removed, (event_time, event_id, removed)) AS removed
+  FROM moments a JOIN changes c ON c.event_time <= a.moment GROUP BY ALL),
+listed AS (
+  SELECT m.moment, p.user_id, p.friend_id FROM moments m CROSS JOIN pairs p
+  LEFT JOIN last_change l ON l.moment = m.moment AND l.user_id = p.user_id AND l.friend_id = p.friend_id
+  LEFT JOIN earlier e ON e.user_id = p.user_id AND e.friend_id = p.friend_id
+  WHERE coalesce(NOT l.removed, e.user_id IS NOT NULL)),
+sizes AS (SELECT moment, user_id, count(*) AS n FROM listed GROUP BY ALL),
+mutual AS (
+  SELECT a.invite_id, count(*) AS n FROM asked a
+  JOIN listed x ON x.moment = a.moment AND x.friend_id = a.user_id
+  JOIN listed y ON y.moment = a.moment AND y.friend_id = a.candidate_id AND y.user_id = x.user_id GROUP BY ALL)
+SELECT i.invite_id, coalesce(u.n, 0)::BIGINT AS user_friends, coalesce(c.n, 0)::BIGINT AS candidate_friends,
+       coalesce(m.n, 0)::BIGINT AS mutual_count, f.moment IS NOT NULL AS already_listed, b.moment IS NOT NULL AS listed_back, i.accepted
+FROM invite_outcomes i
+LEFT JOIN sizes u ON u.moment = i.shown_at AND u.user_id = i.user_id
+LEFT JOIN sizes c ON c.moment = i.shown_at AND c.user_id = i.candidate_id
+LEFT JOIN mutual m ON m.invite_id = i.invite_id
+LEFT JOIN listed f ON f.moment = i.shown_at AND f.user_id = i.user_id AND f.friend_id = i.candidate_id
+LEFT JOIN listed b ON b.moment = i.shown_at AND b.user_id = i.candidate_id AND b.friend_id = i.user_id"""
+
+UNEXPLAINED_FRIENDSHIPS = f"""WITH {_CHANGES},
+now_listed AS (SELECT DISTINCT user_id, friend_id FROM (SELECT user_id, unnest(friends) AS friend_id FROM friend_lists) WHERE friend_id IS NOT NULL),
+was AS (SELECT user_id, max(updated_at) AS t FROM friend_lists_previous GROUP BY ALL),
+now AS (SELECT user_id, max(updated_at) AS t FROM friend_lists GROUP BY ALL),
+decided AS (
+  SELECT c.user_id, c.friend_id, max({{'t': event_time, 'event_id': event_id, 'removed': removed}}) AS last
+  FROM changes c JOIN now n USING (user_id) LEFT JOIN was w USING (user_id)
+  WHERE (w.t IS NULL OR event_time > w.t) AND event_time <= n.t GROUP BY ALL),
+pairs AS (SELECT user_id, friend_id FROM earlier UNION SELECT user_id, friend_id FROM now_listed UNION SELECT user_id, friend_id FROM decided),
+judged AS (
+  SELECT p.user_id, p.friend_id, e.user_id IS NOT NULL AS listed_before, l.user_id IS NOT NULL AS listed_now, d.last
+  FROM pairs p SEMI JOIN now USING (user_id)
+  LEFT JOIN earlier e USING (user_id, friend_id) LEFT JOIN now_listed l USING (user_id, friend_id) LEFT JOIN decided d USING (user_id, friend_id))
+SELECT user_id, friend_id, listed_before, listed_now, last.event_id AS event_id
+FROM judged WHERE coalesce(NOT last.removed, listed_before) <> listed_now"""

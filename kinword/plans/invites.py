@@ -7,9 +7,10 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kinword.operators import graph, invites
+from kinword.operators import graph, history, invites
 from kinword.plans.graph import friend_recommendations_typed
-from kinword.sources.tables import FRIEND_LISTS, INVITE_OUTCOMES, read_table
+from kinword.session import write_out
+from kinword.sources.tables import FRIEND_LISTS, FRIEND_LISTS_PREVIOUS, FRIENDSHIP_EVENTS, INVITE_OUTCOMES, read_table
 
 log = logging.getLogger(__name__)
 
@@ -75,3 +76,15 @@ def learned_recommendation_ranker(spark: SparkSession, folder: str, k: int = 10)
     featured = invites.pair_features(graph.scored_candidates(members), edges)
     ranked = invites.rank_candidates(invites.score(model, featured).select("user_id", "candidate_id", "mutual_count", "score"), k)
     return invites.fold_scored(graph.recommendation_users(members), ranked)
+
+
+def invite_fatigue(spark: SparkSession, folder: str) -> DataFrame:
+    """Acceptance of suggestions by how many the user had been shown before."""
+    return invites.acceptance_by_shown_before(_outcomes(spark, folder))
+
+
+def invite_features_as_of(spark: SparkSession, folder: str) -> DataFrame:
+    """Training data: graph features of every suggestion at the moment it was shown,
+    from the earlier friend lists and the changes up to then."""
+    spans = history.listed_spans(read_table(spark, folder, FRIEND_LISTS_PREVIOUS), read_table(spark, folder, FRIENDSHIP_EVENTS))
+    return history.invite_features(_outcomes(spark, folder), write_out(spans, "listed-spans"))

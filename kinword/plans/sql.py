@@ -68,4 +68,7 @@ def oracle_queries() -> dict[str, str]:
         "recommendations_after_changes": E.RECOMMENDATIONS_AFTER_CHANGES,
         "recommendation_acceptance_by_rank": E.ACCEPTANCE_BY_RANK,
         "invite_precision_at_k": E.PRECISION_AT_10,
+        "invite_fatigue": E.ACCEPTANCE_BY_SHOWN_BEFORE,
+        "invite_features_as_of": E.INVITE_FEATURES_WHEN_SHOWN,
+        "friend_list_audit": E.UNEXPLAINED_FRIENDSHIPS,
     }

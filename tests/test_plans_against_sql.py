@@ -12,7 +12,7 @@ from kinword.plans import events, files, graph, invites, streams, words
 from kinword.plans.sql import oracle_queries
 
 MODULES = [words, files, graph, events, invites, streams]
-TABLES = ["corpus_lines", "source_files", "adjacency_lines", "adjacency_lines_clean", "friend_lists", "friendship_events", "lookup_requests", "invite_outcomes"]
+TABLES = ["corpus_lines", "source_files", "adjacency_lines", "adjacency_lines_clean", "friend_lists", "friend_lists_previous", "friendship_events", "lookup_requests", "invite_outcomes"]
 
 
 def _job(name):
