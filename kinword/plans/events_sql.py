@@ -119,3 +119,12 @@ judged AS (
   LEFT JOIN earlier e USING (user_id, friend_id) LEFT JOIN now_listed l USING (user_id, friend_id) LEFT JOIN decided d USING (user_id, friend_id))
 SELECT user_id, friend_id, listed_before, listed_now, last.event_id AS event_id
 FROM judged WHERE coalesce(NOT last.removed, listed_before) <> listed_now"""
+
+FRIENDSHIPS_AFTER_INVITES = """WITH matched AS (
+  SELECT invite_id, min({'t': event_time, 'event_id': event_id}) AS f
+  FROM invite_outcomes i JOIN friendship_events e
+    ON e.user_id = i.user_id AND e.friend_id = i.candidate_id AND lower(trim(action)) = 'add'
+   AND event_time BETWEEN shown_at AND shown_at + INTERVAL 7 DAYS
+  GROUP BY ALL)
+SELECT invite_id, user_id, candidate_id, shown_at, f.event_id AS event_id, f.t AS befriended_at
+FROM invite_outcomes LEFT JOIN matched USING (invite_id) WHERE accepted"""

@@ -70,5 +70,6 @@ def oracle_queries() -> dict[str, str]:
         "invite_precision_at_k": E.PRECISION_AT_10,
         "invite_fatigue": E.ACCEPTANCE_BY_SHOWN_BEFORE,
         "invite_features_as_of": E.INVITE_FEATURES_WHEN_SHOWN,
+        "invites_followed_by_friendship": E.FRIENDSHIPS_AFTER_INVITES,
         "friend_list_audit": E.UNEXPLAINED_FRIENDSHIPS,
     }

@@ -19,12 +19,13 @@ from kinword.sources.tables import (
     CORPUS_LINES,
     FRIEND_LISTS,
     FRIENDSHIP_EVENTS,
+    INVITE_OUTCOMES,
     LOOKUP_REQUESTS,
     SCHEMAS,
     read_table,
     read_table_stream,
 )
-from kinword.streaming import friendships, lookups, upsert, word_counts
+from kinword.streaming import friendships, invites, lookups, upsert, word_counts
 
 
 def _run(query) -> None:
@@ -112,3 +113,11 @@ def streaming_recommendation_lookup(spark: SparkSession, folder: str) -> DataFra
     requests = read_table_stream(spark, folder, LOOKUP_REQUESTS)
     _run(lookups.start(requests, recs_path, f"{base}/out", f"{base}/checkpoint"))
     return lookups.answers(spark, f"{base}/out")
+
+
+def invites_followed_by_friendship(spark: SparkSession, folder: str) -> DataFrame:
+    """Accepted suggestions with the friendship that followed within a week."""
+    base = scratch_path(spark, "stream-followed-invites")
+    tables = (read_table_stream(spark, folder, name) for name in (INVITE_OUTCOMES, FRIENDSHIP_EVENTS))
+    _run(invites.start(*tables, f"{base}/out", f"{base}/checkpoint"))
+    return invites.followed_invites(spark, f"{base}/out")
