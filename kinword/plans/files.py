@@ -39,21 +39,19 @@ def write_word_count_per_file(spark: SparkSession, folder: str, path: str) -> No
     write_counts_per_key(word_count_per_file(spark, folder), "file_id", path)
 
 
-def distinct_uploads(files: DataFrame) -> DataFrame:
-    """One row per distinct (file_name, content): re-uploads of the same bytes
+def distinct_uploads(files: DataFrame, keys: tuple[str, ...] = ("file_name",)) -> DataFrame:
+    """One row per distinct (``keys``, content): re-uploads of the same bytes
     under the same name are dropped, keeping the first upload id.
 
     Uploads are compared by name and a SHA-256 of the bytes, so the shuffle
     carries digests, not file bodies; the kept rows are picked with a semi join.
     """
-    keyed = files.select("file_id", "file_name", F.sha2(F.col("raw"), 256).alias("_digest"), F.length("raw").alias("_len"))
-    first = keyed.groupBy("file_name", "_digest", "_len").agg(F.min("file_id").alias("file_id"))
+    keyed = files.select("file_id", *keys, F.sha2(F.col("raw"), 256).alias("_digest"), F.length("raw").alias("_len"))
+    first = keyed.groupBy(*keys, "_digest", "_len").agg(F.min("file_id").alias("file_id"))
     return files.join(first.select("file_id"), "file_id", "left_semi")
 
 
-def word_count_by_corpus(spark: SparkSession, folder: str) -> DataFrame:
-    """``corpus, word, count, files`` with re-uploaded files counted once."""
-    files = distinct_uploads(_files(spark, folder))
+def _counts_by_corpus(files: DataFrame) -> DataFrame:
     lines = scan_lines(files, keep=("file_id", "corpus"))
     per_file = text.count_by(text.words(lines, keep=("corpus", "file_id")), ["corpus", "file_id", "word"])
     return per_file.groupBy("corpus", "word").agg(
@@ -61,9 +59,17 @@ def word_count_by_corpus(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def word_count_by_corpus(spark: SparkSession, folder: str) -> DataFrame:
+    """``corpus, word, count, files`` with re-uploaded files counted once."""
+    return _counts_by_corpus(distinct_uploads(_files(spark, folder)))
+
+
 def corpus_keywords(spark: SparkSession, folder: str) -> DataFrame:
-    """The hundred words that most set each collection apart from the others."""
-    return text.keywords(word_count_by_corpus(spark, folder), "corpus")
+    """The hundred words that most set each collection apart from the others.
+
+    A file that stands in two collections counts in both.
+    """
+    return text.keywords(_counts_by_corpus(distinct_uploads(_files(spark, folder), ("corpus", "file_name"))), "corpus")
 
 
 def undecodable_lines(spark: SparkSession, folder: str) -> DataFrame:

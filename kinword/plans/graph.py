@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from kinword.operators import communities, distances, graph, graph_metrics, sketches
+from kinword.operators import communities, cores, distances, graph, graph_metrics, sketches
 from kinword.session import scratch_path
 from kinword.sinks import text as sinks
 from kinword.sources.adjacency import check_adjacency, parse_adjacency_strict, split_valid_and_quarantine
@@ -382,6 +382,12 @@ def user_pagerank(spark: SparkSession, folder: str) -> DataFrame:
     return graph_metrics.pagerank(vertices, edges.where(F.col("user_id") != F.col("friend_id")))
 
 
+def user_core_numbers(spark: SparkSession, folder: str) -> DataFrame:
+    """How deep each user sits in the dense part of the undirected friend graph."""
+    edges = _edges(spark, folder)
+    return cores.core_numbers(graph_metrics.graph_users(_friend_lists(spark, folder), edges), graph_metrics.undirected_edges(edges))
+
+
 def similar_user_pairs_approx(spark: SparkSession, folder: str) -> DataFrame:
     """Pairs with Jaccard >= 0.5 of their friend sets, found with MinHash LSH."""
     return sketches.minhash_similar_pairs(_edges(spark, folder))

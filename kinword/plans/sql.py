@@ -30,6 +30,7 @@ def oracle_queries() -> dict[str, str]:
         "streaming_word_count_per_input": W.WORD_FREQUENCIES_PER_INPUT,
         "windowed_word_count": W.HOURLY_WORD_FREQUENCIES,
         "word_count_upsert": W.DAILY_UPSERTED_WORD_FREQUENCIES,
+        "word_trends": W.WEEKLY_TRENDS,
         "adjacency_validate": G.MALFORMED_ADJACENCY_LINES,
         "adjacency_parse": G.CLEAN_ADJACENCY_ROWS,
         "friend_recommendations": G.RECOMMENDATIONS_FROM_TEXT,

@@ -10,11 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kinword.operators import sketches, text
+from kinword.operators import sketches, text, trends
 from kinword.session import scratch_path
 from kinword.sinks import text as sinks
 from kinword.sources.raw_text import read_text_lines
 from kinword.sources.tables import CORPUS_LINES, read_table, with_parallelism
+from kinword.streaming.upsert import utc_date
 
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -181,3 +182,18 @@ def run_word_count_per_input(spark: SparkSession, input_path: str, output_path:
     name = F.when(F.startswith(path, root), F.substr(path, F.length(root) + 1)).otherwise(path)
     lines = read_text_lines(spark, input_path).withColumn("input_name", name)
     write_counts_per_key(text.word_count_by(lines, "input_name"), "input_name", output_path)
+
+
+def word_trends(spark: SparkSession, folder: str) -> DataFrame:
+    """The words whose share rose or fell most from one week of writing to the next."""
+    return trends.week_trends(_dated_words(spark, folder), _lines(spark, folder).agg(F.max("written_at")))
+
+
+def word_bursts(spark: SparkSession, folder: str) -> DataFrame:
+    """Periods of days in which a word is used unusually often."""
+    return trends.word_bursts(_dated_words(spark, folder).select("word", utc_date("written_at").alias("day")))
+
+
+def _dated_words(spark: SparkSession, folder: str) -> DataFrame:
+    lines = with_parallelism(_lines(spark, folder).where(F.col("written_at").isNotNull()))
+    return text.words(lines, keep=("written_at",))

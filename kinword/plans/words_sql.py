@@ -106,3 +106,20 @@ GROUP BY ALL"""
 DAILY_UPSERTED_WORD_FREQUENCIES = r"""SELECT word, count(*)::BIGINT AS count, max(CAST(timezone('UTC', written_at) AS DATE)) AS last_batch
 FROM (SELECT written_at, unnest(regexp_extract_all(line, '[^ \t\n\r\f]+')) AS word FROM corpus_lines WHERE line IS NOT NULL)
 GROUP BY word"""
+
+WEEKLY_TRENDS = f"""WITH {_TOKENS},
+latest AS (SELECT max(written_at) AS t FROM corpus_lines),
+dated AS (
+  SELECT unnest(t) AS word, written_at > (SELECT t FROM latest) - INTERVAL 7 DAYS AS later
+  FROM tokens WHERE written_at > (SELECT t FROM latest) - INTERVAL 14 DAYS),
+totals AS (SELECT count(*) FILTER (WHERE NOT later) AS e, count(*) FILTER (WHERE later) AS l FROM dated),
+shares AS (
+  SELECT word, count(*) FILTER (WHERE NOT later) AS a, count(*) FILTER (WHERE later) AS b FROM dated GROUP BY word),
+changes AS (
+  SELECT *, b::HUGEINT * e - a::HUGEINT * l AS change FROM shares, totals WHERE e > 0 AND l > 0),
+ranked AS (
+  SELECT *, CASE WHEN change > 0 THEN 'rise' ELSE 'fall' END AS direction,
+         row_number() OVER (PARTITION BY change > 0 ORDER BY abs(change) DESC, word) AS rank
+  FROM changes WHERE change <> 0)
+SELECT direction, rank::BIGINT AS rank, word, a::BIGINT AS earlier_count, b::BIGINT AS later_count, a / e AS earlier_share, b / l AS later_share
+FROM ranked WHERE rank <= 100"""

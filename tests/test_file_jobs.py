@@ -118,6 +118,31 @@ def test_keywords(spark, data_dir):
         assert (-round(r.keyness, 9), r.word.encode(), r["count"], r.other_count) == sorted(want[r.corpus])[r.rank - 1]
 
 
+def test_a_file_in_two_collections_counts_in_both(spark, tmp_path):
+    uploads = [
+        (1, "letters/a.txt", "letters", b"dear dear friend"),
+        (2, "letters/a.txt", "letters", b"dear dear friend"),
+        (3, "letters/a.txt", "web", b"dear dear friend"),
+        (4, "b.txt", "web", b"click here click"),
+    ]
+    rows = [(*r[:3], bytearray(r[3]), None) for r in uploads]
+    spark.createDataFrame(rows, "file_id bigint, file_name string, corpus string, raw binary, uploaded_at timestamp").write.parquet(f"{tmp_path}/source_files.parquet")
+    counts = {}
+    for _, name, corpus, raw in {u[1:]: u for u in uploads}.values():
+        for word in raw.decode().split():
+            counts[corpus, word] = counts.get((corpus, word), 0) + 1
+    size = {c: sum(n for (k, _), n in counts.items() if k == c) for c in ("letters", "web")}
+    other = {"letters": "web", "web": "letters"}
+    want = {
+        (corpus, word, a, b)
+        for (corpus, word), a in counts.items()
+        for b in [counts.get((other[corpus], word), 0)]
+        if a * size[other[corpus]] > b * size[corpus]
+    }
+    assert {(r.corpus, r.word, r["count"], r.other_count) for r in files.corpus_keywords(spark, str(tmp_path)).collect()} == want
+    assert ("letters", "dear", 2, 2) in want
+
+
 def test_changes_and_backtest_of_recommendations(spark, data_dir):
     folder = f"{data_dir}/sf0.001"
     previous = read_table(spark, folder, "friend_lists_previous")
