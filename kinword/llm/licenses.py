@@ -144,6 +144,16 @@ def build_automaton() -> ahocorasick.Automaton:
 _automaton = build_automaton()
 
 
+def _longest(places: list[tuple[int, int, str]]) -> set[str]:
+    """Labels of the phrases (first word, number of words) that lie in no other."""
+    labels, done = set(), 0
+    for first, words, label in sorted(places, key=lambda p: (p[0], -p[1])):
+        if first + words > done:
+            labels.add(label)
+            done = first + words
+    return labels - {""}
+
+
 def scan_text(text: bytes) -> dict:
     """All that :func:`scan_licenses` reports of one text."""
     words = plain_words(text)
@@ -152,13 +162,15 @@ def scan_text(text: bytes) -> dict:
     out = {"n_words": len(words), "n_base": 0, "first_word": None, "last_word": None, "base_labels": "", "labels": "", "expressions": [], "score": 0.0}
     if not found:
         return out
-    base = [(end, n, label) for end, (n, label, counted) in found if counted]
+    spaces = np.flatnonzero(np.frombuffer(line, np.uint8) == 32)
+    starts = np.searchsorted(spaces, [end for end, _ in found]) - [n for _, (n, _, _) in found]
+    base = [(int(start), label) for start, (_, (_, label, counted)) in zip(starts, found) if counted]
     if base:
-        spaces = np.flatnonzero(np.frombuffer(line, np.uint8) == 32)
-        starts = np.searchsorted(spaces, [end for end, _, _ in base]) - [n for _, n, _ in base]
-        out |= {"n_base": len(base), "first_word": int(starts.min()), "last_word": int(starts.max())}
-    labels = {label for _, (_, label, _) in found if label}
-    scores = [freedom(label) for label in labels]
+        out |= {"n_base": len(base), "first_word": min(base)[0], "last_word": max(base)[0]}
+    # "cc by" within "cc by nc" says nothing of its own; base labels always stay.
+    whole = _longest([(int(start), n, label) for start, (_, (n, label, _)) in zip(starts, found)])
+    labels = whole | {label for _, label in base}
+    scores = [freedom(label) for label in whole]
     if any(not label for _, (_, label, _) in found):
         for match in _TAG_LINE.finditer(text.lower()):
             expression = match[1].decode("utf-8", "replace").strip()
@@ -167,7 +179,7 @@ def scan_text(text: bytes) -> dict:
             if parsed:
                 labels |= parsed[0]
                 scores.append(parsed[1])
-    out["base_labels"] = ",".join(sorted({label for _, _, label in base}))
+    out["base_labels"] = ",".join(sorted({label for _, label in base}))
     out["labels"] = ",".join(sorted(labels))
     # Several notices bind together, so the strictest counts.
     out["score"] = min(scores, default=0.0)

@@ -27,7 +27,7 @@ from kinword.session import write_out
 from kinword.sources.tables import read_table, with_parallelism
 
 KINDS = ("email", "ip", "card", "phone", "secret")
-#: Candidates that the classifier is trained on at most (those with the smallest hashes).
+#: Spans that the classifier is trained on at most, drawn by their hashes.
 TRAINING_SPANS = 20_000
 #: Candidates are reported from this probability on. It is high, as most numbers that
 #: look like a card number but fail its checksum are something else.
@@ -239,7 +239,10 @@ def train(spans: DataFrame, most: int = TRAINING_SPANS) -> SpanClassifier:
         if mine:
             likely, _ = estimate(np.array([r["votes"] for r in mine]), np.array([r["count"] for r in mine], float))
             truth |= {(kind, tuple(r["votes"])): p for r, p in zip(mine, likely)}
-    sample = spans.orderBy(F.xxhash64("doc_id", "start", "kind"), "doc_id", "start", "kind").limit(most).collect()
+    # A part of all hashes holds nearly as many spans as are wanted, without sorting them.
+    share = min(1.0, 0.95 * most / max(1, sum(r["count"] for r in patterns)))
+    drawn = F.pmod(F.xxhash64("doc_id", "start", "kind"), F.lit(1 << 30)) < int(share * (1 << 30))
+    sample = sorted(spans.where(drawn).select("kind", "votes", "features").limit(most).collect())
     features = np.array([r["features"] for r in sample], np.int64)
     return SpanClassifier.fit(features, np.array([truth[r["kind"], tuple(r["votes"])] for r in sample]))
 

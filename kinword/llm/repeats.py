@@ -37,6 +37,7 @@ GROUP_TOKENS = 1_000_000
 #: Tokens of the segments that ``compare`` gets at a time. An anchor with more is
 #: crowded.
 SHARD_TOKENS = 1_500_000
+_HIGH_16 = np.uint64(0xFFFF << 48)
 #: Stands for a null ID, so that such rows are the earliest.
 NO_ID = -(1 << 63)
 
@@ -58,6 +59,12 @@ class Tokens:
     compare: Callable[[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray], np.ndarray]
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with numbers for names, but for ``doc_id`` and ``text``, so that no
+    column has the name of one that is added on the way."""
+    return docs.toDF(*(c if c in ("doc_id", "text") else f"given_{i}" for i, c in enumerate(docs.columns)))
+
+
 def pack(start: np.ndarray, windows: np.ndarray) -> np.ndarray:
     return start.astype(np.int64) << 16 | windows
 
@@ -74,7 +81,9 @@ def _segments(batches: Iterator[pa.RecordBatch], tokens: Tokens) -> Iterator[pa.
         s = find_segments(np.concatenate(codes), ends, tokens.window, tokens.gram)
         document = np.array(ids, np.int64)[s.row]
         start = s.start - (ends - [len(c) for c in codes])[s.row] + np.array(offsets, np.int64)[s.row]
-        anchor, content = (s.anchor >> np.uint64(32)).astype(np.uint32).view(np.int32), s.content.view(np.int64)
+        anchor = (s.anchor >> np.uint64(32)).astype(np.uint32).view(np.int32)
+        # 48 bits of each: the rest of the anchor leads the content, so both take no more room.
+        content = (s.anchor << np.uint64(32) & _HIGH_16 | s.content >> np.uint64(16)).view(np.int64)
         order = np.lexsort((start, document, content, anchor))
         keep = order[_earliest(anchor[order], content[order], document[order], tokens.within)]
         columns = [anchor[keep], content[keep], document[keep], pack(start[keep], s.windows[keep])]
@@ -112,23 +121,34 @@ def _earliest(anchor: np.ndarray, content: np.ndarray, document: np.ndarray, wit
 def _settle(batches: Iterator[pa.RecordBatch], within: bool) -> Iterator[pa.RecordBatch]:
     """The earliest segments overall; ``open`` if their anchor has others.
 
-    A table may end inside the rows of an anchor. Such an anchor is taken to be
-    open, which costs a comparison but changes nothing.
+    Rows come in order and are judged batch by batch, so that a segment may have any number
+    of copies. A batch may end inside the rows of an anchor. Such an anchor is taken to
+    be open, which costs a comparison but changes nothing.
     """
-    before = None
-    for table, _ in whole_runs(batches, ["anchor", "content"]):
-        anchor, content, document = (table[c].to_numpy() for c in ("anchor", "content", "document"))
-        keep = _earliest(anchor, content, document, within)
+    segment = earliest = None
+    for batch in batches:
+        if not len(batch):
+            continue
+        high, content, document, run = (batch.column(c).to_numpy() for c in ("anchor", "content", "document", "run"))
+        keep = _earliest(high, content, document, within)
+        if segment == (high[0], content[0]):
+            # The rest of a segment that an earlier batch began.
+            rest = len(high) if high[-1] == high[0] and content[-1] == content[0] else np.argmax((high != high[0]) | (content != content[0]))
+            keep[:rest] = False if within else document[:rest] == earliest
+        else:
+            rest = 0
+        if rest < len(high):
+            last = np.flatnonzero((high[rest:] != high[-1]) | (content[rest:] != content[-1]))
+            earliest = document[rest + (last[-1] + 1 if len(last) else 0)]
+        anchor = high.astype(np.int64) << 16 | content >> 48 & 0xFFFF
         cuts = np.flatnonzero(np.concatenate([[True], anchor[1:] != anchor[:-1], [True]]))
         many = content[cuts[1:] - 1] != content[cuts[:-1]]
         many[-1] = True
-        many[0] |= before == anchor[0]
-        before = anchor[-1]
+        many[0] |= segment is not None and segment[0] == high[0] and segment[1] >> 48 == content[0] >> 48
+        segment = high[-1], content[-1]
         is_open = np.repeat(many, np.diff(cuts))
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(document[keep]), pa.array(table["run"].to_numpy()[keep]), pa.array(anchor[keep]), pa.array(is_open[keep])],
-            ["_document", "run", "anchor", "open"],
-        )
+        columns = [pa.array(document[keep]), pa.array(run[keep]), pa.array(anchor[keep]), pa.array(is_open[keep])]
+        yield pa.RecordBatch.from_arrays(columns, ["_document", "run", "anchor", "open"])
 
 
 def _among(values: np.ndarray, ordered: np.ndarray) -> np.ndarray:
@@ -201,7 +221,7 @@ def _hash_windows(batches: Iterator[pa.RecordBatch], tokens: Tokens, crowded: np
 
 
 def _rows(rows: list[tuple]) -> pa.RecordBatch:
-    types = [pa.int32(), pa.int64(), pa.int64(), pa.binary()]
+    types = [pa.int64(), pa.int64(), pa.int64(), pa.binary()]
     return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], ["anchor", "_document", "run", "tokens"])
 
 
@@ -289,7 +309,7 @@ def with_repeats(docs: DataFrame, tokens: Tokens, shard_tokens: int = SHARD_TOKE
     settled = (
         cut.repartition(parts, "anchor")
         .sortWithinPartitions("anchor", "content", "document", "run")
-        .mapInArrow(lambda b: _settle(b, tokens.within), "_document bigint, run bigint, anchor int, open boolean")
+        .mapInArrow(lambda b: _settle(b, tokens.within), "_document bigint, run bigint, anchor bigint, open boolean")
     )
     runs = cut_lineage(
         settled.groupBy("_document").agg(
@@ -304,7 +324,7 @@ def with_repeats(docs: DataFrame, tokens: Tokens, shard_tokens: int = SHARD_TOKE
     # All joins read this one exchange of the texts.
     texts = named.repartition(parts, "_document")
     kept = texts.join(runs.hint("shuffle_hash"), "_document", "left")
-    fields = "anchor int, _document bigint, run bigint, tokens binary"
+    fields = "anchor bigint, _document bigint, run bigint, tokens binary"
     compared = (
         kept.mapInArrow(lambda b: _fetch(b, tokens, shipped.value), fields)
         .repartition(parts, "anchor")

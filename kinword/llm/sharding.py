@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinword.llm.text import documents_of
-from kinword.session import scratch_path
+from kinword.session import scratch_path, shuffle_partitions
 from kinword.sources.tables import read_table, with_parallelism
 
 SHARDS = 16
@@ -64,7 +64,9 @@ def write_shuffled_shards(
                 out = [some["doc_id"], some["text"], pa.array(slot), pa.array(shard[a : a + 1000].astype(np.int32))]
                 yield from pa.table(out, names=["doc_id", "text", "slot", "shard"]).to_batches()
 
-    scattered = rows.withColumn("bucket", bucket).repartition(buckets, "bucket").sortWithinPartitions("bucket", "doc_id", "text")
+    # A task takes several buckets, one after the other; their number follows the cluster.
+    parts = min(buckets, shuffle_partitions(docs.sparkSession))
+    scattered = rows.withColumn("bucket", bucket).repartitionById(parts, F.col("bucket") % parts).sortWithinPartitions("bucket", "doc_id", "text")
     scattered.mapInArrow(permute, "doc_id bigint, text string, slot bigint, shard int").write.partitionBy("shard").parquet(path)
 
 

@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kinword.llm.repeats import Tokens, repeated_tokens, with_repeats
+from kinword.llm.repeats import Tokens, numbered, repeated_tokens, with_repeats
 from kinword.llm.text import documents_of, map_batches, spaced_words, text_bytes
 from kinword.sources.tables import read_table, with_parallelism
 
@@ -105,9 +105,11 @@ def cut_repeated_passages(docs: DataFrame) -> DataFrame:
     counts as the smallest. Rows that share an ID count as one document and take
     nothing from each other.
     """
-    marked = with_repeats(docs.drop("kept", "n_words", "removed"), _TOKENS)
-    given = [c for c in marked.columns if c not in ("_kept", "_repeated")]
-    types = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in marked.schema.fields if f.name in given)
+    docs = docs.drop("kept", "n_words", "removed")
+    marked = with_repeats(numbered(docs), _TOKENS)
+    given = numbered(docs).columns
+    types = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema.fields)
+    names = docs.columns
     span = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 
     def cut(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
@@ -122,7 +124,7 @@ def cut_repeated_passages(docs: DataFrame) -> DataFrame:
             kept.append(b" ".join(stays).decode())
             counts.append(len(words))
         columns = [*(batch.column(c) for c in given), pa.array(kept, pa.string()), pa.array(counts, pa.int64()), pa.array(removed, span)]
-        yield pa.RecordBatch.from_arrays(columns, [*given, "kept", "n_words", "removed"])
+        yield pa.RecordBatch.from_arrays(columns, [*names, "kept", "n_words", "removed"])
 
     return map_batches(marked, cut, f"{types}, kept string, n_words bigint, removed array<struct<start:bigint,end:bigint>>")
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinword.llm.induced_sort import sorted_suffixes
-from kinword.llm.repeats import Tokens, repeated_tokens, with_repeats
+from kinword.llm.repeats import Tokens, numbered, repeated_tokens, with_repeats
 from kinword.llm.text import documents_of, map_batches, text_bytes
 from kinword.sources.tables import read_table, with_parallelism
 
@@ -99,9 +99,11 @@ def cut_repeated_bytes(docs: DataFrame, characters: bool = False) -> DataFrame:
     IDs should be unique: equal rows are judged as one and all keep what the
     first would, and of different texts under one ID, each may keep repeats.
     """
-    marked = with_repeats(docs.drop("kept", "removed"), _TOKENS)
-    given = [c for c in marked.columns if c not in ("_kept", "_repeated")]
-    types = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in marked.schema.fields if f.name in given)
+    docs = docs.drop("kept", "removed")
+    marked = with_repeats(numbered(docs), _TOKENS)
+    given = numbered(docs).columns
+    types = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema.fields)
+    names = docs.columns
     span = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 
     def cut(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
@@ -114,7 +116,7 @@ def cut_repeated_bytes(docs: DataFrame, characters: bool = False) -> DataFrame:
             removed.append([{"start": a, "end": b} for a, b in zip(edges[::2], edges[1::2])])
             kept.append(np.frombuffer(text, np.uint8)[~gone].tobytes() if edges else text)
         columns = [*(batch.column(c) for c in given), pa.array(kept, pa.binary()), pa.array(removed, span)]
-        yield pa.RecordBatch.from_arrays(columns, [*given, "kept", "removed"])
+        yield pa.RecordBatch.from_arrays(columns, [*names, "kept", "removed"])
 
     return map_batches(marked, cut, f"{types}, kept binary, removed array<struct<start:bigint,end:bigint>>")
 

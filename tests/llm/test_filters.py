@@ -193,3 +193,17 @@ def test_quality_of_odd_texts(spark):
     got = quality.score_quality(docs, machine).collect()
     assert [r.quality_score for r in got] == [0.5] * 3
     assert quality.score_quality(docs.limit(0), machine).collect() == []
+
+
+@pytest.mark.parametrize(
+    "text,labels,score",
+    [
+        ("Licensed under CC BY-NC 4.0", "cc-by-nc", 0.1),
+        ("CC BY here, and CC BY-SA there", "cc-by,cc-by-sa", 0.5),
+        ("GNU Lesser General Public License", "gpl,lgpl", 0.5),
+        ("the MIT license", "mit", 0.9),
+    ],
+)
+def test_longest_notice_decides(text, labels, score):
+    found = licenses.scan_text(text.encode())
+    assert (found["labels"], found["score"]) == (labels, score)

@@ -5,6 +5,7 @@ import random
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from kinword.llm import induced_sort, repeats, substring_dedup, suffix_dedup
@@ -123,6 +124,43 @@ def test_small_groups_and_shards_change_nothing(rows, monkeypatch):
     assert found.windows.sum() == sum(max(0, len(t) - 99) for t in texts)
 
 
+@pytest.mark.parametrize("within", [True, False])
+@pytest.mark.parametrize("size", [1, 2, 7, 500])
+def test_copies_of_a_segment_need_no_memory(within, size):
+    """However the sorted segments are cut into batches, the same ones stay."""
+    rnd = np.random.default_rng(size)
+    low = np.int64(1) << 48
+    rows = np.unique(rnd.integers(0, [3, 4, 4, 6], (400, 4)), axis=0)
+    anchor, content, document, run = rows[:, 0].astype(np.int32), (rows[:, 1] // 2 * low + rows[:, 1]), rows[:, 2], rows[:, 3]
+    table = pa.table({"anchor": anchor, "content": content, "document": document, "run": run})
+    kept, is_open = set(), {}
+    for batch in repeats._settle(iter(table.to_batches(size)), within):
+        for d, r, a, o in zip(*(c.to_pylist() for c in batch.columns)):
+            kept.add((a, d, r))
+            is_open[a] = is_open.get(a, False) or o
+    want, contents = {}, {}
+    for a, c, d, r in zip(anchor.tolist(), content.tolist(), document.tolist(), run.tolist()):
+        want.setdefault((a, c), []).append((d, r))
+        # Anchors that only differ in their lower bits are different anchors.
+        contents.setdefault(a << 16 | c >> 48, set()).add(c)
+    first = {k: [min(v)] if within else [x for x in v if x[0] == min(v)[0]] for k, v in want.items()}
+    assert kept == {(a << 16 | c >> 48, *x) for (a, c), rows in first.items() for x in rows}
+    assert all(is_open[a] for a, found in contents.items() if len(found) > 1)
+
+
+def test_a_passage_in_every_text(spark):
+    rnd = random.Random(3)
+    word = lambda: "".join(rnd.choices("abcdefgh", k=6))
+    notice = " ".join(word() for _ in range(40))
+    rows = [(i, f"{' '.join(word() for _ in range(5))} {notice} {word()}") for i in range(300)]
+    docs = spark.createDataFrame([(*r, "x", "y", "z") for r in rows], "doc_id bigint, text string, open string, _kept string, _document string")
+    for operator, cut in ((suffix_dedup.cut_repeated_bytes, cut_bytes), (substring_dedup.cut_repeated_passages, cut_words)):
+        got = operator(docs.repartition(5)).collect()
+        want = cut(rows)
+        assert {(r.doc_id, r.text.encode()): r.kept.encode() if isinstance(r.kept, str) else bytes(r.kept) for r in got} == want
+        assert {(r.open, r._kept, r._document) for r in got} == {("x", "y", "z")}
+
+
 def test_whole_characters_stay(spark):
     shared = "é" * 50
     docs = spark.createDataFrame([(1, "a" + shared), (2, "b" + shared + "é")], "doc_id bigint, text string")
