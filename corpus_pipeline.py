@@ -15,6 +15,9 @@ Every stage takes ``(spark, docs, sf_dir)``, where ``docs`` has the columns of t
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +25,25 @@ from kinword.llm import bpe, decontamination, quality, simhash, suffix_dedup
 from kinword.session import scratch_path
 from kinword.sources.tables import read_table, with_parallelism
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+
+def keeps_columns(stage: Stage) -> Stage:
+    """Let a stage see only the columns that it uses under their names, and return all.
+
+    Whatever else ``docs`` holds goes through unread, also if its name is one that the
+    stage gives to a result of its own.
+    """
+
+    @wraps(stage)
+    def run_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        plain = docs.toDF(*(c if c in ("doc_id", "text", "n_chars") else f"given_{i}" for i, c in enumerate(docs.columns)))
+        return stage(spark, plain, sf_dir).toDF(*docs.columns)
+
+    return run_stage
+
 
+@keeps_columns
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the classifier, trained on ``labels``, finds good."""
     machine = quality.train_quality_model(docs, read_table(spark, sf_dir, "labels"))
@@ -30,11 +51,13 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     return scored.where(F.col("quality_score") >= quality.GOOD_SCORE).select(docs.columns)
 
 
+@keeps_columns
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest ID of every near-duplicate group."""
     return simhash.drop_near_duplicates(docs)
 
 
+@keeps_columns
 def cut_repeated_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents without the strings that stand earlier in the collection.
 
@@ -43,9 +66,11 @@ def cut_repeated_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """
     cut = suffix_dedup.cut_repeated_bytes(docs, characters=True)
     text = F.when(F.col("text").isNotNull(), F.col("kept").cast("string"))
-    return cut.withColumn("text", text).withColumn("n_chars", F.length("text").cast("bigint")).select(docs.columns)
+    changed = {"text": text, "n_chars": F.length(text).cast("bigint")}
+    return cut.select(*(changed[c].alias(c) if c in changed else c for c in docs.columns))
 
 
+@keeps_columns
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that are not contaminated with benchmark items."""
     marked = decontamination.mark_benchmark_text(docs, read_table(spark, sf_dir, "benchmark"))
