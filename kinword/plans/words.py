@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kinword.operators import sketches, text, trends
+from kinword.operators import sketches, spelling, text, trends
 from kinword.session import scratch_path
 from kinword.sinks import text as sinks
 from kinword.sources.raw_text import read_text_lines
@@ -108,6 +108,12 @@ def word_count_normalized(spark: SparkSession, folder: str) -> DataFrame:
     return text.normalized_word_count(word_count(spark, folder))
 
 
+def spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Likely misspellings: rare words with the far more frequent word that they
+    differ from by one or two characters."""
+    return spelling.corrections(word_count_normalized(spark, folder))
+
+
 def word_count_deduplicated(spark: SparkSession, folder: str) -> DataFrame:
     """Word counts with re-delivered copies of a line (same input_name and
     line_no) counted once."""
