@@ -1,11 +1,12 @@
 """Finding benchmark questions and answers inside training documents.
 
 A *window* is a run of 13 words of a benchmark item (the whole item if it is
-shorter). The windows of all items go into an Aho-Corasick automaton, every
-document is read, and each word inside an occurrence of a window is hit. A large
-benchmark takes several automata, one after the other, so that no task holds more
-than its memory allows; each reads the documents once and writes out only its hits.
-Words are compared after lower-casing A-Z and dropping punctuation; the places
+shorter). Each word inside an occurrence of a window is hit. One Aho-Corasick
+automaton reads every document once. It does not hold all windows, but the items cut into
+blocks of seven words: every window has a whole block inside, so a document can only hold a
+window where it holds a block, and the words around the block tell which. A word is
+written with three symbols, so the automaton has at most three nodes for each word of the
+benchmark. Words are compared after lower-casing A-Z and dropping punctuation; the places
 found are mapped back to character offsets of the original text.
 """
 
@@ -28,9 +29,12 @@ from kinword.sources.tables import read_table, with_parallelism
 WINDOW_WORDS = 13
 #: A document is contaminated when at least one word in twenty is hit.
 CONTAMINATED_SHARE = 20
-#: Benchmark text that one automaton may hold. A node takes about 50 bytes and
-#: every byte lies in up to 13 windows, so this bounds a worker's memory.
-AUTOMATON_TEXT_BYTES = 500_000
+#: Benchmark text that one automaton may hold: about 900 MB in every worker. Larger
+#: benchmarks take several automata, one after the other; each reads the documents
+#: once and writes out only its hits.
+AUTOMATON_TEXT_BYTES = 20_000_000
+#: Windows that are looked up at a time.
+STEP = 1 << 16
 #: Windows of an item that always share an automaton. Longer items are divided.
 PIECE_WINDOWS = 1000
 
@@ -42,43 +46,99 @@ _MARKS = {
 }
 
 
-def item_windows(text: bytes, window: int = WINDOW_WORDS) -> list[list[bytes]]:
-    words = plain_words(text)
-    if not words:
-        return []
-    return [words[i : i + window] for i in range(max(1, len(words) - window + 1))]
-
-
-def build_automaton(items: list[tuple[str | None, bytes]], window: int = WINDOW_WORDS) -> ahocorasick.Automaton:
-    """Automaton over the windows, each with its word count and its items."""
-    owners: dict[bytes, tuple[int, set[str]]] = {}
-    for item_id, text in items:
-        for words in item_windows(text, window):
-            entry = owners.setdefault(b" " + b" ".join(words) + b" ", (len(words), set()))
-            if item_id is not None:
-                entry[1].add(item_id)
-    automaton = ahocorasick.Automaton()
-    for pattern, entry in owners.items():
-        automaton.add_word(pattern.decode("latin-1"), entry)
-    automaton.make_automaton()
-    return automaton
-
-
-def find_windows(automaton: ahocorasick.Automaton, words: list[bytes]) -> tuple[np.ndarray, set[str]]:
-    """A flag for every word inside an occurrence, and the items that occur."""
-    hit = np.zeros(len(words) + 1, np.int64)
-    items: set[str] = set()
-    if not words or not len(automaton):
-        return hit[:-1] > 0, items
-    line = b" " + b" ".join(words) + b" "
-    found = list(automaton.iter(line.decode("latin-1")))
-    if found:
-        spaces = np.flatnonzero(np.frombuffer(line, np.uint8) == 32)
-        after = np.searchsorted(spaces, [end for end, _ in found])
-        np.add.at(hit, after, -1)
-        np.add.at(hit, after - [n for _, (n, _) in found], 1)
-        items = set().union(*(owners for _, (_, owners) in found))
-    return np.cumsum(hit)[:-1] > 0, items
+#: Symbols of a word. Each place has 256 of its own, so that no match begins inside a word.
+SYMBOLS = 3
+_UNKNOWN = "\0" * SYMBOLS
+
+
+def _symbols(number: int) -> str:
+    return chr(256 + (number >> 16)) + chr(512 + (number >> 8 & 255)) + chr(768 + (number & 255))
+
+
+class BenchmarkWindows:
+    """The windows of benchmark items, given as ``(item_id, text)``."""
+
+    def __init__(self, items: list[tuple[str | None, bytes]], window: int = WINDOW_WORDS) -> None:
+        self.window = window
+        #: Of any window, one block that starts at a multiple of its length lies inside.
+        self.block = (window + 1) // 2
+        self._names = [item_id for item_id, _ in items]
+        self._symbols: dict[bytes, str] = {}
+        self._automaton = ahocorasick.Automaton()
+        short: dict[str, set[int]] = {}
+        long: list[np.ndarray] = []
+        owners: list[int] = []
+        is_block = (True, 0, frozenset())
+        for owner, (_, text) in enumerate(items):
+            words = plain_words(text)
+            for word in words:
+                if word not in self._symbols:
+                    # Zero is left for words that no item holds.
+                    self._symbols[word] = _symbols(len(self._symbols) + 1)
+            line = "".join([self._symbols[w] for w in words])
+            if len(words) >= window:
+                long.append(self._word_numbers(line))
+                owners.append(owner)
+                size = SYMBOLS * self.block
+                for at in range(0, len(line) - size + 1, size):
+                    self._automaton.add_word(line[at : at + size], is_block)
+            elif words:
+                short.setdefault(line, set()).add(owner)
+        for line, of in short.items():
+            self._automaton.add_word(line, (line in self._automaton, len(line) // SYMBOLS, frozenset(of)))
+        self._automaton.make_automaton()
+        keys = np.concatenate([self._keys(words, np.arange(len(words) - window + 1)) for words in long] or [self._keys(np.zeros(window, np.uint32), np.arange(0))])
+        owner = np.repeat(np.array(owners, np.int32), [len(words) - window + 1 for words in long])
+        order = np.argsort(keys, kind="stable")
+        keys, self._owner = keys[order], owner[order]
+        self._begins = np.flatnonzero(np.concatenate([np.ones(min(1, len(keys)), bool), keys[1:] != keys[:-1], [True]]))
+        self._windows = keys[self._begins[:-1]]
+
+    @staticmethod
+    def _word_numbers(line: str) -> np.ndarray:
+        symbols = np.frombuffer(line.encode("utf-32-le"), np.uint32).reshape(-1, SYMBOLS) & 255
+        return symbols[:, 0] << 16 | symbols[:, 1] << 8 | symbols[:, 2]
+
+    def _keys(self, words: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """The windows at ``starts`` as byte strings of equal length."""
+        rows = np.lib.stride_tricks.sliding_window_view(words, self.window)[starts]
+        return np.ascontiguousarray(rows).view(f"S{4 * self.window}").reshape(-1)
+
+    def find(self, words: list[bytes]) -> tuple[np.ndarray, set[str]]:
+        """A flag for every word inside an occurrence, and the items that occur."""
+        n = len(words)
+        hit, near = np.zeros(n + 1, np.int64), np.zeros(n + 1, np.int64)
+        if not n or not len(self._automaton):
+            return np.zeros(n, bool), set()
+        symbols = self._symbols.get
+        line = "".join([symbols(w, _UNKNOWN) for w in words])
+        found: set[int] = set()
+        blocks = []
+        for last, (is_block, length, owners) in self._automaton.iter(line):
+            after = (last + 1) // SYMBOLS
+            if is_block:
+                blocks.append(after - self.block)
+            if length:
+                hit[after - length] += 1
+                hit[after] -= 1
+                found |= owners
+        if blocks and n >= self.window:
+            # Windows around a block start with it or up to a few words before.
+            at = np.array(blocks)
+            np.add.at(near, np.maximum(at - (self.window - self.block), 0), 1)
+            np.add.at(near, at + 1, -1)
+            starts = np.flatnonzero(np.cumsum(near[: n - self.window + 1]) > 0)
+            text = self._word_numbers(line)
+            for step in range(0, len(starts), STEP):
+                start = starts[step : step + STEP]
+                keys = self._keys(text, start)
+                place = np.minimum(np.searchsorted(self._windows, keys), len(self._windows) - 1)
+                same = self._windows[place] == keys
+                np.add.at(hit, start[same], 1)
+                np.add.at(hit, start[same] + self.window, -1)
+                for window in np.unique(place[same]).tolist():
+                    found.update(self._owner[self._begins[window] : self._begins[window + 1]].tolist())
+        return np.cumsum(hit)[:-1] > 0, {self._names[i] for i in found} - {None}
 
 
 def hit_spans(text: bytes, hit: np.ndarray) -> list[dict[str, int]]:
@@ -135,23 +195,25 @@ def mark_benchmark_text(
 
     def ship(part: DataFrame) -> Shipped:
         items = [(r["item_id"], r["text"].encode()) for r in part.collect()]
-        return Shipped(docs.sparkSession, items, partial(build_automaton, window=window))
+        return Shipped(docs.sparkSession, items, partial(BenchmarkWindows, window=window))
 
     parts = _item_parts(benchmark, window, automaton_bytes)
     if len(parts) == 1:
         shipped = ship(parts[0])
 
         def mark(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-            automaton = shipped.get()
-            found = (find_windows(automaton, plain_words(text)) for text in text_bytes(batch.column("text")))
-            yield _with_marks(batch, columns, found)
+            windows = shipped.get()
+            yield _with_marks(batch, columns, (windows.find(plain_words(text)) for text in text_bytes(batch.column("text"))))
 
         return map_batches(given, mark, schema)
 
     # Written out one by one: chained in one stage, all automata would be in memory together.
     hits = reduce(DataFrame.union, [cut_lineage(_hits(given.select("text"), ship(part))) for part in parts])
+    # Numbers for names, so that no column has the name of one that is added.
+    given = given.toDF(*(c if c == "text" else f"given_{i}" for i, c in enumerate(columns)))
     by_text = hits.groupBy("_digest").agg(F.collect_list("hit").alias("_hits"), F.flatten(F.collect_list("items")).alias("_names"))
     joined = given.withColumn("_digest", F.sha2(F.col("text").cast("binary"), 256)).join(by_text, "_digest", "left")
+    joined = joined.select(*given.columns, "_hits", "_names")
 
     def merge(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         def merged() -> Iterator[tuple[np.ndarray, set[str]]]:
@@ -170,10 +232,10 @@ def _hits(texts: DataFrame, shipped: Shipped) -> DataFrame:
     """``_digest, hit, items`` of every different text that holds a window."""
 
     def find(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        automaton = shipped.get()
+        windows = shipped.get()
         rows = {}
         for text in text_bytes(batch.column("text")):
-            hit, items = find_windows(automaton, plain_words(text))
+            hit, items = windows.find(plain_words(text))
             if hit.any():
                 rows[sha256(text).hexdigest()] = np.packbits(hit).tobytes(), sorted(items)
         columns = [pa.array(rows, pa.string()), pa.array([h for h, _ in rows.values()], pa.binary())]
@@ -190,7 +252,7 @@ def _with_marks(batch: pa.RecordBatch, given: list[str], found: Iterator[tuple[n
         n_hit = int(hit.sum())
         rows.append((sorted(items), len(hit), n_hit, hit_spans(text, hit) if n_hit else []))
     columns = [pa.array(c, t) for c, t in zip(zip(*rows), _MARKS.values())] if rows else [pa.array([], t) for t in _MARKS.values()]
-    return pa.RecordBatch.from_arrays([*(batch.column(c) for c in given), *columns], [*given, *_MARKS])
+    return pa.RecordBatch.from_arrays([*batch.columns[: len(given)], *columns], [*given, *_MARKS])
 
 
 def is_contaminated() -> Column:

@@ -157,14 +157,28 @@ def test_a_task_holds_one_automaton(spark, monkeypatch):
     """A single long item, which takes many automata, and a text with all of it."""
     monkeypatch.setattr(decontamination, "PIECE_WINDOWS", 20)
     item = " ".join(f"w{i}" for i in range(200))
-    docs = spark.createDataFrame([(1, f"Before {item} after"), (2, "w1 w2"), (1, None)], "doc_id bigint, text string")
+    docs = spark.createDataFrame([(1, f"Before {item} after", "x"), (2, "w1 w2", "x"), (1, None, "x")], "doc_id bigint, text string, _digest string")
     benchmark = spark.createDataFrame([(7, item)], "item_id bigint, text string")
     parts = decontamination._item_parts(benchmark, 13, 300)
     assert len(parts) > 3
     assert max(sum(len(r.text) for r in part.collect()) for part in parts) < len(item)
     marked = decontamination.mark_benchmark_text(docs, benchmark, automaton_bytes=300)
     assert marked._jdf.queryExecution().optimizedPlan().toString().count("MapInArrow") == 1
-    assert sorted((r.n_words, r.n_hit, r["items"]) for r in marked.collect()) == [(0, 0, []), (2, 0, []), (202, 200, ["7"])]
+    assert sorted((r.n_words, r.n_hit, r["items"], r._digest) for r in marked.collect()) == [(0, 0, [], "x"), (2, 0, [], "x"), (202, 200, ["7"], "x")]
+
+
+@pytest.mark.parametrize("size", [1, 2, 5, 6, 13])
+def test_blocks_lead_to_every_window(monkeypatch, size):
+    """Few different words, so that blocks and windows overlap in every way."""
+    monkeypatch.setattr(decontamination, "STEP", 7)
+    rnd = random.Random(size)
+    text = lambda n: " ".join(rnd.choice("ab") for _ in range(n))
+    for _ in range(60):
+        items = [(str(i), text(rnd.randrange(3 * size))) for i in range(rnd.randrange(6))]
+        windows = decontamination.BenchmarkWindows([(i, t.encode()) for i, t in items], size)
+        doc = f"{text(rnd.randrange(20))} {rnd.choice([*items, ('', 'x')])[1]} {text(rnd.randrange(20))}"
+        hit, found = windows.find(doc.encode().split())
+        assert (len(hit), hit.sum(), sorted(found)) == plain_hits(doc, items, size)
 
 
 def test_interactions_take_linear_time_but_are_exact():
