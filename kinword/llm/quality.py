@@ -18,12 +18,16 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from kinword.llm.text import documents_of, map_batches, text_bytes
 from kinword.sources.tables import read_table, with_parallelism
 
 #: Labelled texts that training takes at most (those with the smallest hashes).
 TRAINING_ROWS = 8_000
+#: Features of those texts that training takes at most. Average texts need a tenth of it;
+#: of book-length ones, fewer rows are used.
+TRAINING_BYTES = 200_000_000
 #: A text is good from this score on.
 GOOD_SCORE = 0.3
 #: One label in this many is held out of training.
@@ -156,12 +160,13 @@ def held_out() -> Column:
     return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % HOLD_OUT == 0
 
 
-def train_quality_model(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> FactorisationMachine:
+def train_quality_model(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS, most_bytes: int = TRAINING_BYTES) -> FactorisationMachine:
     """Fit the machine on labelled documents that are not held out.
 
     ``labels`` needs ``doc_id`` and ``quality`` (1 good, 0 not); rows with a
     null in either are left out. At most ``rows`` labels are used, chosen by
-    the hash of their ID, so the sample that reaches the driver is bounded. With
+    the hash of their ID, and of these the first whose features take up to
+    ``most_bytes``, so the sample that reaches the driver is bounded. With
     no labelled document the machine stays untrained and scores 0.5 throughout.
     """
     sample = (
@@ -185,6 +190,8 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, rows: int = TRAINING
         )
 
     described = map_batches(picked, describe, "doc_id bigint, quality int, at binary, x binary")
+    so_far = F.sum(F.octet_length("at") + F.octet_length("x")).over(Window.orderBy(F.xxhash64("doc_id"), "doc_id", "at", "x"))
+    described = described.withColumn("_bytes", so_far).where(F.col("_bytes") <= most_bytes)
     known = sorted((r["doc_id"], r["quality"], bytes(r["at"]), bytes(r["x"])) for r in described.collect())
     machine = FactorisationMachine.untrained()
     if known:

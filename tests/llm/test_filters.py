@@ -221,3 +221,15 @@ def test_quality_of_odd_texts(spark):
 def test_longest_notice_decides(text, labels, score):
     found = licenses.scan_text(text.encode())
     assert (found["labels"], found["score"]) == (labels, score)
+
+
+def test_training_takes_bounded_memory(spark, monkeypatch):
+    """Long texts are left out of the sample once it is full."""
+    taken = []
+    monkeypatch.setattr(quality.FactorisationMachine, "fit", lambda self, rows, labels: taken.append(rows))
+    docs = spark.createDataFrame([(i, " ".join(f"w{i}x{j}" for j in range(100))) for i in range(50)], "doc_id bigint, text string")
+    labels = docs.selectExpr("doc_id", "cast(doc_id % 2 as int) quality")
+    quality.train_quality_model(docs, labels)
+    quality.train_quality_model(docs, labels, most_bytes=10_000)
+    size = lambda rows: sum(8 * len(at) for at, _ in rows)
+    assert 5 < len(taken[1]) < len(taken[0]) and size(taken[1]) <= 10_000 < size(taken[0])
