@@ -21,6 +21,8 @@ from kinword.operators.graph import spread_followers
 
 #: Sketches of this many groups of input partitions meet in the last merge.
 MERGE_GROUPS = 256
+#: Users with one and the same friend set that a task pairs up with others at a time.
+CLASS_BLOCK = 5000
 
 
 def distinct_words_estimate(tokens: DataFrame, key: str, lg_entries: int = 14) -> DataFrame:
@@ -117,13 +119,23 @@ def minhash_similar_pairs(
     bucket; a pair of similarity ``s`` becomes a candidate with probability
     ``1 - (1 - s**r)**b`` (0.96 at s = 0.5 with the defaults). Candidates are
     verified exactly with a join of their edges, so the reported value is the
-    true similarity and every reported pair passes the threshold.
+    true similarity and every reported pair passes the threshold. Users with equal
+    sets are compared as one and only paired up at the end.
     """
     n = bands * rows_per_band
+    hashed = F.xxhash64("friend_id", F.lit("set"))
     sized = edges.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("_size"),
+        F.bit_xor(hashed).alias("_xor"),
+        F.sum(hashed.cast("decimal(20,0)")).alias("_sum"),
         *[F.min(F.xxhash64(F.col("friend_id"), F.lit(i))).alias(f"_h{i}") for i in range(n)],
     ).where(F.col("_size") >= min_size)
+    # Users with equal sets form a class; only its smallest user is compared.
+    same_set = ["_size", "_xor", "_sum"]
+    classes = sized.groupBy(*same_set).agg(
+        F.min("user_id").alias("first"), F.count(F.lit(1)).alias("_users"), *[F.first(f"_h{i}").alias(f"_h{i}") for i in range(n)]
+    )
+    members = sized.select("user_id", *same_set).join(classes.select("first", "_users", *same_set), same_set).select("user_id", "first", "_users")
     band_keys = F.array(
         *[
             F.struct(
@@ -133,28 +145,37 @@ def minhash_similar_pairs(
             for b in range(bands)
         ]
     )
-    buckets = sized.select("user_id", "_size", F.inline(band_keys))
-    left = buckets.select(F.col("user_id").alias("user_a"), "band", "bucket")
-    right = buckets.select(F.col("user_id").alias("user_b"), "band", "bucket")
+    buckets = classes.select("first", "_size", "_users", F.inline(band_keys))
+    side = lambda s: buckets.select(F.col("first").alias(f"first_{s}"), F.col("_size").alias(f"_s{s}"), F.col("_users").alias(f"_u{s}"), "band", "bucket")
+    # Sets of too different sizes cannot be similar enough.
+    may_pass = F.least("_sa", "_sb") >= F.greatest("_sa", "_sb") * threshold
     candidates = (
-        left.join(right, ["band", "bucket"]).where(F.col("user_a") < F.col("user_b")).select("user_a", "user_b").distinct()
+        side("a").join(side("b"), ["band", "bucket"]).where((F.col("first_a") < F.col("first_b")) & may_pass).drop("band", "bucket").distinct()
     )
-    sizes = sized.select("user_id", "_size")
     # Common neighbours of each candidate pair: a's edges joined to b's edges on the neighbour.
-    ea = edges.select(F.col("user_id").alias("user_a"), "friend_id")
-    eb = edges.select(F.col("user_id").alias("user_b"), "friend_id")
+    ea = edges.select(F.col("user_id").alias("first_a"), "friend_id")
+    eb = edges.select(F.col("user_id").alias("first_b"), "friend_id")
     common = (
-        candidates.join(ea, "user_a")
-        .join(eb, ["user_b", "friend_id"])
-        .groupBy("user_a", "user_b")
+        candidates.join(ea, "first_a")
+        .join(eb, ["first_b", "friend_id"])
+        .groupBy("first_a", "first_b", "_sa", "_sb", "_ub")
         .agg(F.count(F.lit(1)).alias("_common"))
     )
-    sa = sizes.select(F.col("user_id").alias("user_a"), F.col("_size").alias("_sa"))
-    sb = sizes.select(F.col("user_id").alias("user_b"), F.col("_size").alias("_sb"))
-    jac = F.col("_common") / (F.col("_sa") + F.col("_sb") - F.col("_common"))
+    jaccard = F.col("_common") / (F.col("_sa") + F.col("_sb") - F.col("_common"))
+    similar = common.select("first_a", "first_b", "_ub", jaccard.alias("jaccard_estimate")).where(F.col("jaccard_estimate") >= threshold)
+    equal = classes.where(F.col("_users") > 1).select(
+        F.col("first").alias("first_a"), F.col("first").alias("first_b"), F.col("_users").alias("_ub"), F.lit(1.0).alias("jaccard_estimate")
+    )
+    # Every user of one class with every user of the other, a large class in blocks.
+    blocks = lambda users: F.ceil(F.col(users) / CLASS_BLOCK).cast("int")
+    left = similar.unionByName(equal).join(members.select(F.col("first").alias("first_a"), F.col("user_id").alias("_x")), "first_a")
+    left = left.withColumn("_block", F.pmod(F.xxhash64("_x"), blocks("_ub")).cast("int"))
+    right = members.select(
+        F.col("first").alias("first_b"), F.col("user_id").alias("_y"), F.explode(F.sequence(F.lit(0), blocks("_users") - 1)).alias("_block")
+    )
+    once = (F.col("first_a") != F.col("first_b")) | (F.col("_x") < F.col("_y"))
     return (
-        common.join(sa, "user_a")
-        .join(sb, "user_b")
-        .select("user_a", "user_b", jac.alias("jaccard_estimate"))
-        .where(F.col("jaccard_estimate") >= threshold)
+        left.join(right, ["first_b", "_block"])
+        .where(once)
+        .select(F.least("_x", "_y").alias("user_a"), F.greatest("_x", "_y").alias("user_b"), "jaccard_estimate")
     )

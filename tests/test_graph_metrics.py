@@ -191,7 +191,7 @@ def test_explanations_and_jaccard(spark, graph_data):
         assert (r["jaccard"] is None) if union == 0 else abs(r["jaccard"] - len(nu & nc) / union) < 1e-12
 
 
-def test_similar_pairs_recall_and_precision(spark):
+def test_similar_pairs_recall_and_precision(spark, monkeypatch):
     rnd = random.Random(11)
     base = [set(rnd.sample(range(500), 12)) for _ in range(30)]
     lists = []
@@ -205,6 +205,9 @@ def test_similar_pairs_recall_and_precision(spark):
             lists.append((uid, sorted(t)))
             uid += 1
     lists += [(uid + i, rnd.sample(range(900), rnd.randint(0, 15))) for i in range(60)]
+    # Many users with one friend set, more than a task pairs up at a time.
+    monkeypatch.setattr(sketches, "CLASS_BLOCK", 7)
+    lists += [(1000 - i, lists[i % 2][1]) for i in range(40)]
     df = spark.createDataFrame(lists, "user_id long, friends array<long>")
     sets = {u: set(f) for u, f in lists}
     truth = {}
@@ -213,7 +216,10 @@ def test_similar_pairs_recall_and_precision(spark):
             j = len(sets[a] & sets[b]) / len(sets[a] | sets[b])
             if j >= 0.5:
                 truth[(a, b)] = j
-    got = {(r["user_a"], r["user_b"]): r["jaccard_estimate"] for r in sketches.minhash_similar_pairs(graph.friend_edges(df)).collect()}
+    found = sketches.minhash_similar_pairs(graph.friend_edges(df)).collect()
+    got = {(r["user_a"], r["user_b"]): r["jaccard_estimate"] for r in found}
+    assert len(got) == len(found) and all(a < b for a, b in got)
+    assert all(pair in got for pair, j in truth.items() if j == 1)
     assert len(truth) > 20
     assert len(set(got) & set(truth)) >= 0.9 * len(truth)
     for pair, est in got.items():
