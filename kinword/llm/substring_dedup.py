@@ -1,9 +1,10 @@
 """Removing passages of 13 words or more that repeat across documents.
 
 Repeats are the deep internal nodes of a suffix tree over the words: a node at
-depth 13 or below stands for a passage that occurs more than once. No tree of the
-whole collection is ever built. Suffixes are split by prefixes, which grow word
-by word until each group fits in memory, and every group has a subtree of its own.
+depth 13 or below stands for a passage that occurs more than once. It is a maximal
+repeat if its places also differ in the word before. No tree of the whole
+collection is ever built. Suffixes are split by prefixes, which grow word by word
+until each group fits in memory, and every group has a subtree of its own.
 """
 
 from __future__ import annotations
@@ -24,6 +25,8 @@ REPEAT_WORDS = 13
 ANCHOR_WORDS = 4
 #: Suffixes of one subtree. Each takes about 200 bytes while it is built.
 SUBTREE_SUFFIXES = 250_000
+#: Words that all leaves of a growing subtree read at a time.
+SUBTREE_WORDS = 2_000_000
 
 
 def word_codes(text: bytes) -> np.ndarray:
@@ -53,19 +56,59 @@ def prefix_groups(words: np.ndarray, suffixes: np.ndarray, depth: int, size: int
         yield suffixes[start:]
 
 
-def deep_nodes(words: np.ndarray, suffixes: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """The leaves of a subtree from left to right, and where those below another
-    node of ``depth`` words begin.
+def suffix_subtree(words: np.ndarray, suffixes: np.ndarray, lengths: np.ndarray, room: int = SUBTREE_WORDS) -> tuple[np.ndarray, np.ndarray]:
+    """The subtree of some suffixes: its leaves from left to right, and the words that
+    each leaf has in common with the one to its left.
 
-    Neighbouring leaves hang below one internal node of that depth exactly if
-    the suffixes have so many words in common.
+    The second is the depth of the node at which the two paths part, so both
+    together hold every internal node. The tree grows from its root: all leaves that
+    still share their path read their next words at once, the more words the fewer
+    leaves are left.
     """
-    paths = words[suffixes[:, None] + np.arange(depth)]
-    order = np.lexsort(paths.T[::-1])
-    paths = paths[order]
-    new = np.ones(len(suffixes), bool)
-    new[1:] = (paths[1:] != paths[:-1]).any(1)
-    return order, new
+    order, common = np.arange(len(suffixes)), np.zeros(len(suffixes), np.int64)
+    active, node, depth = order.copy(), np.zeros(len(suffixes), np.int64), 0
+    while len(active) > 1:
+        width = max(1, min(room // len(active), 4 + depth, int(lengths[order[active]].max()) - depth))
+        leaves = order[active]
+        at = depth + np.arange(width)
+        inside = at < lengths[leaves][:, None]
+        following = np.where(inside, words[np.where(inside, suffixes[leaves][:, None] + at, 0)], 0)
+        sort = np.lexsort((*following.T[::-1], node))
+        following, leaves = following[sort], leaves[sort]
+        order[active] = leaves
+        differs = following[1:] != following[:-1]
+        parts = differs.any(1)
+        shorter = np.minimum(lengths[leaves][1:], lengths[leaves][:-1])
+        together = node[1:] == node[:-1]
+        shared = np.minimum(depth + np.where(parts, differs.argmax(1), width), shorter)
+        common[active[1:][together]] = shared[together]
+        depth += width
+        # Nodes with one leaf are done, and so are those whose leaves have all ended.
+        begins = np.flatnonzero(np.append(True, ~together | parts))
+        sizes = np.diff(np.append(begins, len(active)))
+        on = (sizes > 1) & (np.maximum.reduceat(lengths[leaves], begins) > depth)
+        node = np.repeat(np.arange(len(begins)), sizes)
+        active, node = active[on[node]], node[on[node]]
+    return order, common
+
+
+def maximal_repeats(common: np.ndarray, turns: np.ndarray, depth: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Internal nodes of at least ``depth`` words that no word before them extends:
+    for every depth the leaves below such nodes and where those of each node begin.
+
+    ``turns`` flags the leaves whose text goes on to the left in another way than
+    that of the leaf to their left.
+    """
+    deep = common >= depth
+    chosen = np.flatnonzero(deep | np.append(deep[1:], False))
+    common, turns = common[chosen], turns[chosen]
+    for words in np.unique(common[common >= depth]).tolist():
+        begins = np.flatnonzero(common < words)
+        inner = common >= words
+        maximal = np.logical_or.reduceat(common == words, begins) & np.logical_or.reduceat(turns & inner, begins)
+        counts = np.diff(np.append(begins, len(common)))
+        if maximal.any():
+            yield words, chosen[np.repeat(maximal, counts)], np.cumsum(np.append(0, counts[maximal]))[:-1]
 
 
 def repeated_passages(
@@ -81,14 +124,21 @@ def repeated_passages(
     window_at = np.full(len(words) + 1, -1, np.int64)
     window_at[suffixes] = np.arange(len(row))
     rank = np.unique(documents, return_inverse=True)[1][row]
-    repeated = np.zeros(len(row), bool)
+    # One more where a repeated stretch of windows begins, one less behind its end.
+    edges = np.zeros(len(row) + 1, np.int64)
     for group in prefix_groups(words, suffixes, size):
-        order, new = deep_nodes(words, group, size)
-        below = window_at[group][order]
-        begins = np.flatnonzero(new)
-        first = np.minimum.reduceat(rank[below], begins) if len(below) else rank[:0]
-        repeated[below] = rank[below] > np.repeat(first, np.diff(np.append(begins, len(below))))
-    return repeated
+        order, common = suffix_subtree(words, group, ends[row[window_at[group]]] - group)
+        leaves = group[order]
+        window = window_at[leaves]
+        opens, before = offset[window] == 0, words[leaves - 1]
+        turns = np.append(True, (before[1:] != before[:-1]) | opens[1:] | opens[:-1])
+        for depth, below, begins in maximal_repeats(common, turns, size):
+            holder = rank[window[below]]
+            first = np.repeat(np.minimum.reduceat(holder, begins), np.diff(np.append(begins, len(below))))
+            later = window[below][holder > first]
+            edges[later] += 1
+            edges[later + depth - size + 1] -= 1
+    return np.cumsum(edges[:-1]) > 0
 
 
 _TOKENS = Tokens(codes=word_codes, raw=word_codes, window=REPEAT_WORDS, gram=ANCHOR_WORDS, within=False, compare=repeated_passages)

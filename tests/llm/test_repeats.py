@@ -214,3 +214,44 @@ def test_table_query_gives_digests(spark, data_dir):
         kept = want[i, text.encode()]
         assert got[i].kept_sha256 == hashlib.sha256(kept).hexdigest()
         assert got[i].n_bytes == len(text.encode()) == got[i].n_removed + len(kept)
+
+
+def test_subtrees_give_all_maximal_repeats():
+    """Every stretch of a text that occurs twice and that no word before or after extends."""
+    rng = np.random.default_rng(3)
+    for _ in range(60):
+        words = rng.integers(1, 4, rng.integers(2, 60)).astype(np.uint64)
+        text, n = words.tolist(), len(words)
+        order, common = substring_dedup.suffix_subtree(words, np.arange(n), n - np.arange(n), room=16)
+        assert order.tolist() == sorted(range(n), key=lambda i: text[i:])
+        turns = np.append(True, (words[order - 1][1:] != words[order - 1][:-1]) | (order[1:] == 0) | (order[:-1] == 0))
+        found = set()
+        for depth, below, begins in substring_dedup.maximal_repeats(common, turns, 2):
+            found |= {(depth, frozenset(leaves.tolist())) for leaves in np.split(order[below], begins[1:])}
+        places = {}
+        for a in range(n):
+            for b in range(a + 2, n + 1):
+                places.setdefault(tuple(text[a:b]), []).append(a)
+        sides = lambda p, at: {text[i] if 0 <= i < n else ("end", i) for i in (a + at for a in p)}
+        want = {(len(w), frozenset(p)) for w, p in places.items() if len(sides(p, -1)) > 1 and len(sides(p, len(w))) > 1}
+        assert found == want
+
+
+def test_passages_are_repeats_of_an_earlier_document():
+    """Pieces of random documents, some ending inside a repeat."""
+    rng = np.random.default_rng(5)
+    for _ in range(100):
+        windows, size = rng.integers(1, 12, rng.integers(1, 12)), int(rng.integers(2, 6))
+        ends = np.cumsum(windows + size - 1)
+        words = rng.integers(1, 4, ends[-1]).astype(np.uint64)
+        documents = rng.integers(0, 5, len(windows))
+        every = [
+            (tuple(words[end - count - size + 1 + i :][:size].tolist()), document)
+            for end, count, document in zip(ends, windows, documents)
+            for i in range(count)
+        ]
+        first = {}
+        for passage, document in every:
+            first[passage] = min(document, first.get(passage, document))
+        got = substring_dedup.repeated_passages(words, ends, windows, documents, np.zeros(len(windows), np.int64), size)
+        assert got.tolist() == [document > first[passage] for passage, document in every]
