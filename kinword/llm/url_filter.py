@@ -14,11 +14,15 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
+from itertools import repeat
 from math import ceil, log
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,8 +41,10 @@ RULES = {
 #: between dots and hyphens.
 BLOCKED_NAMES = ("ads", "bets", "casino", "pills", "spam", "torrent", "xxx")
 
-#: Listed keys that one cascade may hold: at about 20 bits a key, 300 MB.
+#: Listed keys of one cascade: at about 20 bits a key, 300 MB. Longer lists take
+#: several cascades, which the pages pass one after the other.
 MOST_LISTED = 100_000_000
+_UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
 def split_url(url: str | None) -> tuple[str, str]:
@@ -65,6 +71,13 @@ class Depth:
         parts = [entry.partition("/") for entry in entries]
         return cls(max((h.count(".") for h, _, _ in parts), default=0), max(((m + p).count("/") for _, m, p in parts), default=0))
 
+    def reaching(self, entries: DataFrame) -> Depth:
+        """The same, with the entries of a table ``key string`` too."""
+        count = lambda text, mark: F.max(F.length(text) - F.length(F.replace(text, F.lit(mark), F.lit(""))))
+        host = F.substring_index("key", "/", 1)
+        dots, slashes = entries.agg(count(host, "."), count(F.col("key"), "/")).first()
+        return Depth(max(self.dots, dots or 0), max(self.slashes, slashes or 0))
+
 
 def keys_of(host: str, path: str, depth: Depth) -> list[str]:
     """Every entry that would hold for the address, the longest first.
@@ -130,18 +143,16 @@ def _encode(keys: DataFrame, count: int, error: float, level: int) -> BloomFilte
     return BloomFilter(bits.view(np.uint64), hashes, level)
 
 
-def build_cascade(keys: DataFrame, most_listed: int = MOST_LISTED) -> Cascade:
+def build_cascade(keys: DataFrame) -> Cascade:
     """Cascade for ``keys``: every key once, as ``key string, listed boolean``.
 
     The first filter lets so few other keys through that they are about as many
     as the listed ones; each later filter halves what is left. All filters
-    together take a number of bits in proportion to the listed keys, which must
-    be at most ``most_listed``. Without listed keys nothing is listed.
+    together take a number of bits in proportion to the listed keys. Without
+    listed keys nothing is listed.
     """
     count = {r["listed"]: r["count"] for r in keys.groupBy("listed").count().collect()}
     listed, others = count.get(True, 0), count.get(False, 0)
-    if listed > most_listed:
-        raise ValueError(f"{listed} listed keys are more than one cascade may hold ({most_listed})")
     if not listed:
         return Cascade([])
     filters: list[BloomFilter] = []
@@ -161,18 +172,38 @@ def build_cascade(keys: DataFrame, most_listed: int = MOST_LISTED) -> Cascade:
     return Cascade(filters)
 
 
-def judge_pages(pages: DataFrame, rules: dict[str, str] = RULES, blocked_names: tuple[str, ...] = BLOCKED_NAMES) -> DataFrame:
+def list_entries(blocked: DataFrame) -> DataFrame:
+    """The ``entry`` column of a list as ``key string``, with A-Z of the host lower-cased."""
+    entry = F.col("entry").cast("string")
+    host = F.substring_index(entry, "/", 1)
+    return blocked.select(F.concat(F.translate(host, _UPPER, _LOWER), F.substr(entry, F.length(host) + 1)).alias("key")).where("key != ''")
+
+
+def judge_pages(
+    pages: DataFrame,
+    rules: dict[str, str] = RULES,
+    blocked_names: tuple[str, ...] = BLOCKED_NAMES,
+    blocked: DataFrame | None = None,
+    most_listed: int = MOST_LISTED,
+) -> DataFrame:
     """``page_id, url, host, path, rule, listed_key, verdict`` of every page.
 
     The longest rule that holds for an address decides. Where none does, a page
-    is blocked when its host is on the block list, which is drawn up from the
-    hosts of all pages, and allowed otherwise. Null addresses and those without
-    ``://`` have an empty host and path, meet no entry and are allowed. Repeated
-    pages get equal rows.
+    is blocked when an entry of the block list holds for it, and allowed otherwise.
+    On the list are the hosts of pages with one of ``blocked_names`` in their name,
+    and the column ``entry`` of ``blocked``, a table of any size. An entry is a host
+    or ends with a slash of the path; null, empty and other entries hold for no page.
+    ``listed_key`` is the longest rule or entry that holds.
+
+    Null addresses and those without ``://`` have an empty host and path, meet no
+    entry and are allowed. Repeated pages get equal rows.
     """
     depth = Depth.of(rules)
     names = frozenset(blocked_names)
     addresses = pages.select(F.col("page_id").alias("page_id"), F.col("url").cast("string").alias("url"))
+    if blocked is not None:
+        blocked = list_entries(blocked)
+        depth = depth.reaching(blocked)
 
     def ask(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         found: dict[str, bool] = {}
@@ -180,30 +211,51 @@ def judge_pages(pages: DataFrame, rules: dict[str, str] = RULES, blocked_names:
             host, path = split_url(url)
             for key in keys_of(host, path, depth):
                 if key not in found:
-                    blocked = key == host and not names.isdisjoint(host.replace("-", ".").split("."))
-                    found[key] = key in rules or blocked
-                elif key == host:
+                    found[key] = key in rules
+                if key == host:
                     found[key] |= not names.isdisjoint(host.replace("-", ".").split("."))
         yield pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.string()), pa.array(found.values(), pa.bool_())], ["key", "listed"])
 
-    keys = map_batches(addresses.select("url"), ask, "key string, listed boolean")
-    cascade = pages.sparkSession.sparkContext.broadcast(
-        build_cascade(cut_lineage(keys.groupBy("key").agg(F.max("listed").alias("listed"))))
-    )
+    keys = map_batches(addresses.select("url"), ask, "key string, listed boolean").withColumn("asked", F.lit(True))
+    if blocked is not None:
+        keys = keys.union(blocked.select("key", F.lit(True), F.lit(False)))
+    # Entries that no page asks for need no place in a filter.
+    keys = keys.groupBy("key").agg(F.max("listed").alias("listed"), F.max("asked").alias("asked")).where("asked").drop("asked")
+    keys = cut_lineage(keys)
+    parts = max(1, ceil(keys.where("listed").count() / most_listed))
+
+    def listed_keys(batch: pa.RecordBatch, part: int, cascade: Cascade) -> Iterator[tuple[str, str, list[str]]]:
+        """Host, path and the entries that hold, as far as the cascades up to ``part`` know them."""
+        earlier = batch.column("held").to_pylist() if part else repeat([])
+        for url, held in zip(batch.column("url").to_pylist(), earlier):
+            host, path = split_url(url)
+            asked = (k for k in keys_of(host, path, depth) if parts == 1 or crc32(k.encode("utf-8", "surrogatepass")) % parts == part)
+            yield host, path, held + [k for k in asked if k in cascade]
 
-    def judge(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    def collect(batch: pa.RecordBatch, part: int, cascade: Broadcast) -> Iterator[pa.RecordBatch]:
+        held = pa.array([h for _, _, h in listed_keys(batch, part, cascade.value)], pa.list_(pa.string()))
+        yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("url"), held], ["page_id", "url", "held"])
+
+    def judge(batch: pa.RecordBatch, part: int, cascade: Broadcast) -> Iterator[pa.RecordBatch]:
         rows = []
-        for url in batch.column("url").to_pylist():
-            host, path = split_url(url)
-            listed = [key for key in keys_of(host, path, depth) if key in cascade.value]
+        for host, path, listed in listed_keys(batch, part, cascade.value):
+            listed.sort(key=lambda k: (-len(k), k))
             rule = next((key for key in listed if key in rules), None)
             rows.append((host, path, rule, listed[0] if listed else None, rules[rule] if rule else "block" if listed else "allow"))
         columns = [pa.array(c, pa.string()) for c in zip(*rows)] if rows else [pa.array([], pa.string())] * 5
         names = ["page_id", "url", "host", "path", "rule", "listed_key", "verdict"]
         yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("url"), *columns], names)
 
-    schema = f"page_id {addresses.schema['page_id'].dataType.simpleString()}, url string, host string, path string, rule string, listed_key string, verdict string"
-    return map_batches(addresses, judge, schema)
+    given = f"page_id {addresses.schema['page_id'].dataType.simpleString()}, url string"
+    for part in range(parts):
+        share = keys if parts == 1 else keys.where(F.crc32("key") % parts == part)
+        cascade = pages.sparkSession.sparkContext.broadcast(build_cascade(share))
+        if part < parts - 1:
+            # Written out before the next cascade, so that no task holds two.
+            addresses = cut_lineage(map_batches(addresses, partial(collect, part=part, cascade=cascade), f"{given}, held array<string>"))
+            cascade.unpersist()
+    judged = partial(judge, part=parts - 1, cascade=cascade)
+    return map_batches(addresses, judged, f"{given}, host string, path string, rule string, listed_key string, verdict string")
 
 
 def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:

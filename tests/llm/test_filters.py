@@ -69,8 +69,34 @@ def test_cascade_is_exact(spark):
     cascade = url_filter.build_cascade(spark.createDataFrame(list(listed.items()), "key string, listed boolean"))
     assert len(cascade.filters) > 2
     assert {k: k in cascade for k in listed} == listed
-    with pytest.raises(ValueError, match="more than one cascade"):
-        url_filter.build_cascade(spark.createDataFrame([("a", True), ("b", True)], "key string, listed boolean"), most_listed=1)
+
+
+@pytest.mark.parametrize("most_listed", [url_filter.MOST_LISTED, 60])
+def test_pages_against_a_list_of_any_length(spark, most_listed):
+    """Random addresses against a plain loop over rules and list, with one cascade and with several."""
+    rnd = random.Random(4)
+    host = lambda n: ".".join(rnd.choice(["a", "b", "ads", "É", "net"]) for _ in range(rnd.randint(1, n)))
+    path = lambda n: "".join("/" + rnd.choice("xyz") for _ in range(rnd.randint(0, n)))
+    urls = [f"http://{host(5)}{path(4)}{rnd.choice(['', '/', '?q=/x/'])}" for _ in range(1500)]
+    entries = {host(4) + rnd.choice(["", path(3) + "/"]) for _ in range(250)}
+    given = [(e.replace("a", "A", 1) if "/" not in e else e,) for e in entries] + [(None,), ("",), ("a.b/x",), ("a.b/x",)]
+    rules = {"net/": "allow", "a.b/x/": "block", "b": "allow"}
+
+    def holds(entry, at, rest):
+        name, slash, start = entry.partition("/")
+        return ("." + at).endswith("." + name) and rest.startswith(slash + start)
+
+    def verdict(url):
+        at, rest = url_filter.split_url(url)
+        fitting = [r for r in rules if holds(r, at, rest)]
+        if fitting:
+            return max(fitting, key=len), rules[max(fitting, key=len)]
+        return None, "block" if "ads" in at.split(".") or any(holds(e, at, rest) for e in entries) else "allow"
+
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id bigint, url string")
+    listed = spark.createDataFrame(given, "entry string")
+    got = url_filter.judge_pages(pages, rules, ("ads",), listed, most_listed).collect()
+    assert {r.page_id: (r.rule, r.verdict) for r in got} == {i: verdict(u) for i, u in enumerate(urls)}
 
 
 @pytest.mark.parametrize(
