@@ -12,6 +12,9 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+#: Spark's option to delete the shuffle files of a query when it ends.
+RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def work_root(spark: SparkSession) -> str:
     """The shared working folder of this session (``spark.checkpoint.dir``)."""
@@ -41,10 +44,18 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialize ``df`` in the reliable checkpoint folder and cut its lineage.
 
     Iterative jobs call this every few rounds so that plans stay small and a
-    lost executor only recomputes from the last checkpoint.
+    lost executor only recomputes from the last checkpoint. The shuffle files behind
+    it are released at once, not when the JVM next collects its garbage.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
+    before = spark.conf.get(RELEASE_SHUFFLES, "false")
+    spark.conf.set(RELEASE_SHUFFLES, "true")
+    try:
+        # The option goes with a query of its own, so ``df`` may still be run again.
+        return df.select("*").checkpoint(eager=True)
+    finally:
+        spark.conf.set(RELEASE_SHUFFLES, before)
 
 
 def write_out(df: DataFrame, name: str) -> DataFrame:
