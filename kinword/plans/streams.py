@@ -25,7 +25,7 @@ from kinword.sources.tables import (
     read_table,
     read_table_stream,
 )
-from kinword.streaming import friendships, invites, lookups, upsert, word_counts
+from kinword.streaming import friendships, invites, lookups, trending, upsert, word_counts
 
 
 def _run(query) -> None:
@@ -93,6 +93,14 @@ def windowed_word_count_watermarked(
     )
 
 
+def trending_words_live(spark: SparkSession, folder: str) -> DataFrame:
+    """The hundred words that rise most at the moment of the latest line."""
+    base = scratch_path(spark, "stream-trending-words")
+    counts = trending.fading_counts(read_table_stream(spark, folder, CORPUS_LINES))
+    _run(word_counts.start(counts, f"{base}/out", f"{base}/checkpoint", keys=trending.KEYS))
+    return trending.trending(word_counts.current_counts(spark, f"{base}/out", trending.KEYS, trending.SCHEMA))
+
+
 def word_count_upsert(spark: SparkSession, folder: str) -> DataFrame:
     table = scratch_path(spark, "word-count-table")
     return upsert.upsert_all(spark, read_table(spark, folder, CORPUS_LINES), table)

@@ -9,6 +9,8 @@ machine-local folder: on a cluster every executor must see the same path.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -40,6 +42,21 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{work_root(spark)}/kinword/{name}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def _releasing_shuffles(df: DataFrame) -> Iterator[DataFrame]:
+    """``df`` as a query of its own that deletes its shuffle files when it ends.
+
+    ``df`` itself may still be run again.
+    """
+    conf = df.sparkSession.conf
+    before = conf.get(RELEASE_SHUFFLES, "false")
+    conf.set(RELEASE_SHUFFLES, "true")
+    try:
+        yield df.select("*")
+    finally:
+        conf.set(RELEASE_SHUFFLES, before)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialize ``df`` in the reliable checkpoint folder and cut its lineage.
 
@@ -47,15 +64,9 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     lost executor only recomputes from the last checkpoint. The shuffle files behind
     it are released at once, not when the JVM next collects its garbage.
     """
-    spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
-    before = spark.conf.get(RELEASE_SHUFFLES, "false")
-    spark.conf.set(RELEASE_SHUFFLES, "true")
-    try:
-        # The option goes with a query of its own, so ``df`` may still be run again.
-        return df.select("*").checkpoint(eager=True)
-    finally:
-        spark.conf.set(RELEASE_SHUFFLES, before)
+    ensure_checkpoint_dir(df.sparkSession)
+    with _releasing_shuffles(df) as step:
+        return step.checkpoint(eager=True)
 
 
 def write_out(df: DataFrame, name: str) -> DataFrame:
@@ -66,7 +77,8 @@ def write_out(df: DataFrame, name: str) -> DataFrame:
     than the work; a written table has its true size.
     """
     path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
+    with _releasing_shuffles(df) as step:
+        step.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

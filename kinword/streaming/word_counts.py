@@ -43,9 +43,13 @@ def start(
     checkpoint_path: str,
     available_now: bool = True,
     processing_time: str | None = None,
+    keys: list[str] | None = None,
 ) -> StreamingQuery:
-    """Start writing an update-mode aggregation to a changelog."""
-    keys = [c for c in counts.columns if c != "count"]
+    """Start writing an update-mode aggregation to a changelog.
+
+    Its keys are all columns but ``count``, unless given.
+    """
+    keys = keys or [c for c in counts.columns if c != "count"]
     writer = (
         counts.writeStream.outputMode("update")
         .foreachBatch(batch_writer(output_path, lambda changes: latest_per_key(changes, keys)))
