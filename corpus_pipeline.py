@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinword.llm import bpe, decontamination, quality, simhash, suffix_dedup
-from kinword.session import scratch_path
+from kinword.session import write_out
 from kinword.sources.tables import read_table, with_parallelism
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
@@ -96,7 +96,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` table of ``sf_dir``."""
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        path = scratch_path(spark, name)
-        stage(spark, docs, sf_dir).write.parquet(path)
-        docs = spark.read.parquet(path)
+        docs = write_out(stage(spark, docs, sf_dir), name)
     return docs
