@@ -297,6 +297,16 @@ def _earliest_windows(windows: DataFrame, within: bool) -> DataFrame:
     return first.select("first._document", F.explode("first.runs").alias("run"))
 
 
+def _in_tasks(df: DataFrame, fn: Callable[..., Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
+    """``mapInArrow`` that gives freed memory back when a task ends, since workers live on."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from fn(batches)
+        pa.default_memory_pool().release_unused()
+
+    return df.mapInArrow(run, schema)
+
+
 def with_repeats(docs: DataFrame, tokens: Tokens, shard_tokens: int = SHARD_TOKENS) -> DataFrame:
     """``docs`` with ``_kept`` and ``_repeated``: packed runs of windows.
 
@@ -305,7 +315,7 @@ def with_repeats(docs: DataFrame, tokens: Tokens, shard_tokens: int = SHARD_TOKE
     spark = docs.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     named = docs.withColumn("_document", F.coalesce(F.col("doc_id").cast("bigint"), F.lit(NO_ID)))
-    cut = named.select("_document", "text").mapInArrow(lambda b: _segments(b, tokens), "anchor int, content bigint, document bigint, run bigint")
+    cut = _in_tasks(named.select("_document", "text"), lambda b: _segments(b, tokens), "anchor int, content bigint, document bigint, run bigint")
     settled = (
         cut.repartition(parts, "anchor")
         .sortWithinPartitions("anchor", "content", "document", "run")
@@ -325,12 +335,9 @@ def with_repeats(docs: DataFrame, tokens: Tokens, shard_tokens: int = SHARD_TOKE
     texts = named.repartition(parts, "_document")
     kept = texts.join(runs.hint("shuffle_hash"), "_document", "left")
     fields = "anchor bigint, _document bigint, run bigint, tokens binary"
-    compared = (
-        kept.mapInArrow(lambda b: _fetch(b, tokens, shipped.value), fields)
-        .repartition(parts, "anchor")
-        .sortWithinPartitions("anchor")
-        .mapInArrow(lambda b: _compare(b, tokens, shard_tokens), "_document bigint, run bigint")
-    )
+    fetched = _in_tasks(kept, lambda b: _fetch(b, tokens, shipped.value), fields)
+    by_anchor = fetched.repartition(parts, "anchor").sortWithinPartitions("anchor")
+    compared = _in_tasks(by_anchor, lambda b: _compare(b, tokens, shard_tokens), "_document bigint, run bigint")
     if not len(crowded):
         repeated = compared.groupBy("_document").agg(F.collect_list("run").alias("_repeated"))
         return kept.drop("open").join(repeated.hint("shuffle_hash"), "_document", "left").drop("_document")
@@ -339,7 +346,7 @@ def with_repeats(docs: DataFrame, tokens: Tokens, shard_tokens: int = SHARD_TOKE
         yield batch.filter(pa.array(_among(batch.column("anchor").to_numpy(), shipped.value))).select(["_document", "run"])
 
     # Segments of crowded anchors are taken back whole, then their earliest windows are kept.
-    windows = kept.mapInArrow(lambda b: _hash_windows(b, tokens, shipped.value), "low bigint, high bigint, _document bigint, run bigint")
+    windows = _in_tasks(kept, lambda b: _hash_windows(b, tokens, shipped.value), "low bigint, high bigint, _document bigint, run bigint")
     gone = compared.union(map_batches(segments, in_crowd, "_document bigint, run bigint"))
     marks = gone.withColumn("first", F.lit(False)).union(_earliest_windows(windows, tokens.within).withColumn("first", F.lit(True)))
     repeated = marks.groupBy("_document").agg(
