@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kinword.llm.runs import whole_runs
+from kinword.functions.runs import whole_runs
 from kinword.operators.components import component_roots
 from kinword.session import cut_lineage
 from kinword.sources.tables import read_table, with_parallelism

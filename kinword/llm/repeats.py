@@ -27,7 +27,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kinword.llm.runs import whole_runs
+from kinword.functions.runs import whole_runs
 from kinword.llm.segments import find_segments
 from kinword.llm.text import map_batches, text_bytes
 from kinword.session import cut_lineage

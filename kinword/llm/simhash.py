@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kinword.llm.runs import whole_runs
+from kinword.functions.runs import whole_runs
 from kinword.llm.text import documents_of, map_batches, text_bytes
 from kinword.operators.components import component_roots
 from kinword.session import cut_lineage

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kinword.llm.runs import whole_runs
+from kinword.functions.runs import whole_runs
 from kinword.llm.text import Shipped, documents_of, map_batches, text_bytes
 from kinword.session import write_out
 
