@@ -31,6 +31,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from kinword.operators.shared_lists import best_shared, packed
 from kinword.session import shuffle_partitions
 
 # Members per block on the first side of pair generation.
@@ -222,42 +223,24 @@ def pair_counts(members: DataFrame) -> DataFrame:
     return _unordered_scores(spread_lists(members))
 
 
-def _edge_flags(spread: DataFrame) -> DataFrame:
-    """``lo, hi`` with which of the two directions is listed (self-loops dropped)."""
-    edges = _edges_of_spread(spread).where(F.col("user_id") != F.col("candidate_id"))
-    u, c = F.col("user_id"), F.col("candidate_id")
-    return edges.groupBy(F.least(u, c).alias("lo"), F.greatest(u, c).alias("hi")).agg(
-        F.max(u < c).alias("_lo_lists_hi"), F.max(u > c).alias("_hi_lists_lo")
-    )
-
+def directed_candidates(spread: DataFrame, block: int = PAIR_BLOCK, best: int | None = None) -> DataFrame:
+    """``user_id, candidate_id, mutual_count`` with existing friends excluded, of each
+    user's ``best`` candidates only if that is given.
 
-def directed_candidates(spread: DataFrame, block: int = PAIR_BLOCK) -> DataFrame:
-    """``user_id, candidate_id, mutual_count`` with existing friends excluded.
-
-    The score is symmetric, so each unordered pair is counted once, which
-    halves the largest shuffle. The directed exclusion is a left join with
-    per-pair flags aggregated on the same keys (both sides already hash
-    partitioned by ``lo, hi``, so nothing is reshuffled), and each pair is
-    then emitted in the directions that are not existing edges.
+    Every member of a list is sent the list, and every owner its own, which tells
+    whom to leave out. The shuffle holds lists, not pairs.
     """
-    scored = _unordered_scores(spread, block).join(_edge_flags(spread), ["lo", "hi"], "left")
-    directions = F.array(
-        F.when(
-            ~F.coalesce(F.col("_lo_lists_hi"), F.lit(False)),
-            F.struct(F.col("lo").alias("user_id"), F.col("hi").alias("candidate_id"), F.col("mutual_count")),
-        ),
-        F.when(
-            ~F.coalesce(F.col("_hi_lists_lo"), F.lit(False)),
-            F.struct(F.col("hi").alias("user_id"), F.col("lo").alias("candidate_id"), F.col("mutual_count")),
-        ),
-    )
-    return scored.select(F.inline(F.filter(directions, lambda x: x.isNotNull())))
+    lists = spread.select("owner", "members", "block", packed(F.col("members")).alias("ids"))
+    member = F.explode_outer(F.slice("members", F.col("block") * block + 1, block))
+    owner = F.explode_outer(F.when(F.col("block") == 0, F.array("owner")))
+    shared, own = (lists.select("ids", user.alias("user_id")).where(F.col("user_id").isNotNull()) for user in (member, owner))
+    return best_shared(shared, own, best)
 
 
 def recommend(members: DataFrame, k: int = 10) -> DataFrame:
     """Top-``k`` recommendations per user from ``owner, members`` lists."""
     spread = spread_lists(members)
-    return recommendation_lists(_users_of_spread(spread), top_k_candidates(directed_candidates(spread), k))
+    return recommendation_lists(_users_of_spread(spread), top_k_candidates(directed_candidates(spread, best=k), k))
 
 
 def recommend_legacy(lists: DataFrame, k: int = 10) -> DataFrame:
@@ -288,9 +271,10 @@ def spread_followers(edges: DataFrame, lists: DataFrame, block: int = FOLLOWER_B
     return followers, copies.drop("_blocks")
 
 
-def scored_candidates(members: DataFrame) -> DataFrame:
-    """Mutual counts with existing friends excluded (before the top-k cut)."""
-    return directed_candidates(spread_lists(members))
+def scored_candidates(members: DataFrame, best: int | None = None) -> DataFrame:
+    """Mutual counts with existing friends excluded: of all candidates, or of each
+    user's ``best`` ones, which is all that a top-k cut needs."""
+    return directed_candidates(spread_lists(members), best=best)
 
 
 def symmetric_mutual_counts(members: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from kinword.operators.components import component_roots
-from kinword.operators.graph import empty_ids, exclude_existing_friends, non_null_ids, spread_followers, top_k_candidates
+from kinword.operators.graph import directed_candidates, empty_ids, non_null_ids, spread_followers, spread_lists, top_k_candidates
 from kinword.operators.shared_lists import count_reached, packed
 from kinword.session import cut_lineage, shuffle_partitions
 
@@ -232,11 +232,10 @@ def neighbourhood_pairs(und: DataFrame, block: int = NEIGHBOUR_BLOCK) -> DataFra
 def mutual_friends_undirected(edges: DataFrame, k: int = 10) -> DataFrame:
     """``user_id, recommendations, top_mutual`` by distinct common neighbours."""
     und = undirected_edges(edges)
-    scores = neighbourhood_pairs(und).groupBy("user_id", "candidate_id").agg(
-        F.count(F.lit(1)).alias("mutual_count")
-    )
-    adjacent = und.select(F.col("u").alias("user_id"), F.col("v").alias("candidate_id"))
-    top = top_k_candidates(exclude_existing_friends(scores, adjacent), k)
+    near = und.groupBy("u").agg(F.collect_list("v").alias("members"))
+    # Every vertex is one list of neighbours, which each of them is sent.
+    spread = spread_lists(near.withColumnRenamed("u", "owner"))
+    top = top_k_candidates(directed_candidates(spread, best=k), k)
     folded = top.groupBy("user_id").agg(
         F.array_sort(F.collect_list(F.struct("rank", "candidate_id", "mutual_count"))).alias("_s")
     )

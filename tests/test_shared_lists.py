@@ -48,3 +48,7 @@ def _friends(spark):
 def test_two_hop_reach_shuffles_no_pairs(spark):
     lists = _friends(spark)
     assert not _shuffles_by_pair(graph_metrics.two_hop_reach(lists, graph.friend_edges(lists)))
+
+
+def test_mutual_friends_shuffle_no_pairs(spark):
+    assert not _shuffles_by_pair(graph_metrics.mutual_friends_undirected(graph.friend_edges(_friends(spark))))
