@@ -52,3 +52,7 @@ def test_two_hop_reach_shuffles_no_pairs(spark):
 
 def test_mutual_friends_shuffle_no_pairs(spark):
     assert not _shuffles_by_pair(graph_metrics.mutual_friends_undirected(graph.friend_edges(_friends(spark))))
+
+
+def test_recommendations_shuffle_no_pairs(spark):
+    assert not _shuffles_by_pair(graph.recommend(graph.clean_lists(_friends(spark))))
