@@ -223,6 +223,13 @@ def pair_counts(members: DataFrame) -> DataFrame:
     return _unordered_scores(spread_lists(members))
 
 
+def _own_lists(spread: DataFrame) -> DataFrame:
+    """``user_id, ids``: the lists of every owner."""
+    owner = F.explode_outer(F.when(F.col("block") == 0, F.array("owner")))
+    lists = spread.select("owner", "block", packed(F.col("members")).alias("ids"))
+    return lists.select("ids", owner.alias("user_id")).where(F.col("user_id").isNotNull())
+
+
 def directed_candidates(spread: DataFrame, block: int = PAIR_BLOCK, best: int | None = None) -> DataFrame:
     """``user_id, candidate_id, mutual_count`` with existing friends excluded, of each
     user's ``best`` candidates only if that is given.
@@ -230,11 +237,10 @@ def directed_candidates(spread: DataFrame, block: int = PAIR_BLOCK, best: int |
     Every member of a list is sent the list, and every owner its own, which tells
     whom to leave out. The shuffle holds lists, not pairs.
     """
-    lists = spread.select("owner", "members", "block", packed(F.col("members")).alias("ids"))
+    lists = spread.select("members", "block", packed(F.col("members")).alias("ids"))
     member = F.explode_outer(F.slice("members", F.col("block") * block + 1, block))
-    owner = F.explode_outer(F.when(F.col("block") == 0, F.array("owner")))
-    shared, own = (lists.select("ids", user.alias("user_id")).where(F.col("user_id").isNotNull()) for user in (member, owner))
-    return best_shared(shared, own, best)
+    shared = lists.select("ids", member.alias("user_id")).where(F.col("user_id").isNotNull())
+    return best_shared(shared, _own_lists(spread), best)
 
 
 def recommend(members: DataFrame, k: int = 10) -> DataFrame:
@@ -243,6 +249,24 @@ def recommend(members: DataFrame, k: int = 10) -> DataFrame:
     return recommendation_lists(_users_of_spread(spread), top_k_candidates(directed_candidates(spread, best=k), k))
 
 
+def _legacy_shared(spread: DataFrame, block: int = PAIR_BLOCK) -> DataFrame:
+    """The pairs of :func:`legacy_pairs_of_spread` as one list for each entry's user.
+
+    An entry meets what stands behind the first position of its ID, and every entry whose
+    ID first stands before it. In a list without repeats that is the rest of the list.
+    """
+    repeats = F.size(F.array_distinct("members")) < F.size("members")
+    firsts = F.when(repeats, F.transform("members", lambda x: F.array_position("members", x)))
+    lists = spread.select("members", "block", firsts.alias("firsts"), F.when(~repeats, packed(F.col("members"))).alias("ids"))
+    entries = lists.select("*", F.posexplode_outer(F.slice("members", F.col("block") * block + 1, block)).alias("_at", "user_id"))
+    place = F.col("block") * block + F.col("_at") + 1
+    behind = F.slice("members", (F.element_at("firsts", place) + 1).cast("int"), F.size("members"))
+    before = F.filter("members", lambda x, i: F.get("firsts", i) < place)
+    return entries.where(F.col("user_id").isNotNull()).select(
+        "user_id", F.coalesce("ids", packed(F.concat(behind, before))).alias("ids"), F.col("firsts").isNotNull().alias("itself")
+    )
+
+
 def recommend_legacy(lists: DataFrame, k: int = 10) -> DataFrame:
     """Recommendations with the legacy scoring (:func:`legacy_pairs_of_spread`).
 
@@ -251,8 +275,7 @@ def recommend_legacy(lists: DataFrame, k: int = 10) -> DataFrame:
     with two or more entries.
     """
     spread = spread_lists(lists)
-    scores = mutual_friend_counts(legacy_pairs_of_spread(spread))
-    candidates = exclude_existing_friends(scores, _edges_of_spread(spread))
+    candidates = best_shared(_legacy_shared(spread), _own_lists(spread), k)
     return recommendation_lists(_users_of_spread(spread), top_k_candidates(candidates, k))
 
 

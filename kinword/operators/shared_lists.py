@@ -26,9 +26,12 @@ def packed(ids: Column) -> Column:
 
 
 def _gathered(shared: DataFrame, own: DataFrame) -> DataFrame:
-    lists = shared.select("user_id", "ids", F.lit(False).alias("own")).unionByName(own.select("user_id", "ids", F.lit(True).alias("own")))
+    itself = F.col("itself") if "itself" in shared.columns else F.lit(False)
+    lists = shared.select("user_id", "ids", F.lit(False).alias("own"), itself.alias("itself")).unionByName(
+        own.select("user_id", "ids", F.lit(True).alias("own"), F.lit(False).alias("itself"))
+    )
     dealt = lists.repartition(shuffle_partitions(shared.sparkSession), "user_id").sortWithinPartitions("user_id")
-    return dealt.select("user_id", "own", F.coalesce(F.col("ids.short").cast("array<bigint>"), F.col("ids.long")).alias("ids"))
+    return dealt.select("user_id", "own", "itself", F.coalesce(F.col("ids.short").cast("array<bigint>"), F.col("ids.long")).alias("ids"))
 
 
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
@@ -40,7 +43,7 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np
         ids = lists.flatten().to_numpy()
         lengths = np.diff(lists.offsets.to_numpy())
         place = np.repeat(np.repeat(np.arange(len(users)), np.diff(starts)), lengths)
-        own = np.repeat(table["own"].to_numpy(), lengths)
+        own, itself = (np.repeat(table[name].to_numpy(), lengths) for name in ("own", "itself"))
         # One number for user and ID sorts much faster than two.
         low, high = (min(int(x.min()) for x in (ids, users) if len(x)), max(int(x.max()) for x in (ids, users) if len(x)))
         names = None
@@ -50,8 +53,8 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np
         code = (lambda x: x - low) if names is None else (lambda x: np.searchsorted(names, x))
         width = high - low + 1
         keys = place * width + code(ids)
-        found, counts = np.unique(keys[~own], return_counts=True)
-        left_out = np.unique(np.concatenate([keys[own], np.arange(len(users)) * width + code(users)]))
+        found, counts = np.unique(keys[~own & (itself | (ids != users[place]))], return_counts=True)
+        left_out = np.unique(np.append(keys[own], -1))
         at = np.minimum(np.searchsorted(left_out, found), len(left_out) - 1)
         stays = left_out[at] != found
         found, counts = found[stays], counts[stays]
@@ -63,9 +66,10 @@ def best_shared(shared: DataFrame, own: DataFrame, k: int | None) -> DataFrame:
     """``user_id, candidate_id, mutual_count``: in how many ``shared`` lists of a user each
     candidate stands, for the user's ``k`` best candidates (None: all).
 
-    The user and the members of its ``own`` lists are no candidates. Both inputs have
-    ``user_id`` and :func:`packed` ``ids`` without repeats. Of equal counts the lower ID
-    is better.
+    The members of the user's ``own`` lists are no candidates, nor is the user, except by
+    shared lists whose column ``itself`` is true. Both inputs have ``user_id`` and
+    :func:`packed` ``ids``; an ID that a list repeats counts each time. Of equal counts the
+    lower ID is better.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

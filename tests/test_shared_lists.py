@@ -56,3 +56,19 @@ def test_mutual_friends_shuffle_no_pairs(spark):
 
 def test_recommendations_shuffle_no_pairs(spark):
     assert not _shuffles_by_pair(graph.recommend(graph.clean_lists(_friends(spark))))
+
+
+def test_legacy_scores_shuffle_no_pairs_and_count_repeats(spark):
+    rnd = random.Random(8)
+    rows = [(rnd.randrange(12), [rnd.randrange(12) for _ in range(rnd.randrange(9))]) for _ in range(60)]
+    lists = spark.createDataFrame(rows, "owner long, members array<long>")
+    score, listed = Counter(), {(owner, x) for owner, ids in rows for x in ids}
+    for _, ids in rows:
+        for x in ids:
+            for y in ids[ids.index(x) + 1 :]:
+                score.update([(x, y), (y, x)])
+    recs = graph.recommend_legacy(lists)
+    for r in recs.collect():
+        candidates = sorted((-n, x) for (u, x), n in score.items() if u == r.user_id and (u, x) not in listed)
+        assert r.recommendations == [x for _, x in candidates[:10]]
+    assert not _shuffles_by_pair(recs)
