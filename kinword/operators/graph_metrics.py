@@ -16,7 +16,7 @@ from pyspark.sql.window import Window
 
 from kinword.operators.components import component_roots
 from kinword.operators.graph import directed_candidates, empty_ids, non_null_ids, spread_followers, spread_lists, top_k_candidates
-from kinword.operators.shared_lists import count_reached, packed
+from kinword.operators.shared_lists import count_reached, packed, unpacked
 from kinword.session import cut_lineage, shuffle_partitions
 
 # Neighbours per block when pairing the members of one neighbourhood.
@@ -113,21 +113,15 @@ def explain_recommendations(top: DataFrame, members: DataFrame, max_via: int = 3
     """Add ``via_ids``: the smallest ``max_via`` distinct owners of lists
     holding both the user and the candidate.
 
-    Memberships are joined to the top rows on the user and semi-joined on the
-    candidate within the same list row; the per-pair owners are cut to
+    Every list is sent whole to its members and meets all candidates of a user at once, so
+    only candidates that it holds travel on; the per-pair owners are cut to
     ``max_via`` with a window limit before they are collected.
     """
-    # A list row is identified by a hash of its owner and members: equal rows of
-    # one owner count as one, which is all that is reported.
-    rows = members.select(
-        "owner", F.xxhash64("owner", "members").alias("_list"), F.explode("members").alias("member")
-    )
-    pairs = top.select("user_id", "candidate_id")
-    with_user = pairs.join(rows.withColumnRenamed("member", "user_id"), "user_id")
-    both = with_user.join(
-        rows.select("_list", F.col("member").alias("candidate_id")), ["_list", "candidate_id"], "left_semi"
-    )
-    owners = both.select("user_id", "candidate_id", F.col("owner").alias("via")).distinct()
+    wanted = top.groupBy("user_id").agg(F.collect_list("candidate_id").alias("_candidates"))
+    lists = members.select(F.col("owner").alias("via"), packed(F.col("members")).alias("ids"), "members")
+    sent = lists.select("via", "ids", F.explode("members").alias("user_id")).join(wanted, "user_id")
+    held = F.explode(F.array_intersect("_candidates", unpacked(F.col("ids"))))
+    owners = sent.select("user_id", held.alias("candidate_id"), "via").distinct()
     w = Window.partitionBy("user_id", "candidate_id").orderBy("via")
     smallest = owners.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= max_via)
     vias = smallest.groupBy("user_id", "candidate_id").agg(F.array_sort(F.collect_list("via")).alias("via_ids"))

@@ -25,13 +25,18 @@ def packed(ids: Column) -> Column:
     return F.struct(F.when(fits, ids.cast("array<int>")).alias("short"), F.when(~fits, ids).alias("long"))
 
 
+def unpacked(ids: Column) -> Column:
+    """The array that :func:`packed` was given."""
+    return F.coalesce(ids["short"].cast("array<bigint>"), ids["long"])
+
+
 def _gathered(shared: DataFrame, own: DataFrame) -> DataFrame:
     itself = F.col("itself") if "itself" in shared.columns else F.lit(False)
     lists = shared.select("user_id", "ids", F.lit(False).alias("own"), itself.alias("itself")).unionByName(
         own.select("user_id", "ids", F.lit(True).alias("own"), F.lit(False).alias("itself"))
     )
     dealt = lists.repartition(shuffle_partitions(shared.sparkSession), "user_id").sortWithinPartitions("user_id")
-    return dealt.select("user_id", "own", "itself", F.coalesce(F.col("ids.short").cast("array<bigint>"), F.col("ids.long")).alias("ids"))
+    return dealt.select("user_id", "own", "itself", unpacked(F.col("ids")).alias("ids"))
 
 
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:

@@ -160,7 +160,7 @@ def recommendation_backtest(spark: SparkSession, folder: str) -> DataFrame:
     """How many recommendations of the earlier snapshot are friendships in the later
     one, by rank, with precision at each rank and recall up to it."""
     before = read_table(spark, folder, FRIEND_LISTS_PREVIOUS)
-    top = graph.top_k_candidates(graph.scored_candidates(graph.clean_lists(before)))
+    top = graph.top_k_candidates(graph.scored_candidates(graph.clean_lists(before), best=10))
     new = (
         _edges(spark, folder)
         .join(graph.friend_edges(before), ["user_id", "friend_id"], "left_anti")
@@ -202,7 +202,7 @@ def exclude_existing_friends(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_k_candidates(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     """Each user's ``k`` best candidates with their rank (ties by lower ID)."""
-    top = graph.top_k_candidates(graph.scored_candidates(_members(spark, folder)), k)
+    top = graph.top_k_candidates(graph.scored_candidates(_members(spark, folder), best=k), k)
     return top.select("user_id", "candidate_id", "mutual_count", "rank")
 
 
@@ -333,13 +333,13 @@ def approximate_two_hop_reach(spark: SparkSession, folder: str) -> DataFrame:
 def recommendation_explanations(spark: SparkSession, folder: str) -> DataFrame:
     """Top candidates with up to three owners of lists holding both users."""
     members = _members(spark, folder)
-    top = graph.top_k_candidates(graph.scored_candidates(members))
+    top = graph.top_k_candidates(graph.scored_candidates(members, best=10))
     return graph_metrics.explain_recommendations(top, members)
 
 
 def candidate_jaccard(spark: SparkSession, folder: str) -> DataFrame:
     """Common friends and Jaccard similarity of each top candidate pair."""
-    top = graph.top_k_candidates(graph.scored_candidates(_members(spark, folder)))
+    top = graph.top_k_candidates(graph.scored_candidates(_members(spark, folder), best=10))
     return graph_metrics.candidate_jaccard(top, _edges(spark, folder))
 
 

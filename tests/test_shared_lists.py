@@ -72,3 +72,11 @@ def test_legacy_scores_shuffle_no_pairs_and_count_repeats(spark):
         candidates = sorted((-n, x) for (u, x), n in score.items() if u == r.user_id and (u, x) not in listed)
         assert r.recommendations == [x for _, x in candidates[:10]]
     assert not _shuffles_by_pair(recs)
+
+
+def test_explanations_shuffle_no_row_for_each_member_of_a_list(spark):
+    members = graph.clean_lists(_friends(spark))
+    top = spark.createDataFrame([(3, 4, 1, 1), (3, 2, 2, 1), (2, 9, 1, 0)], "user_id long, candidate_id long, rank long, mutual_count long")
+    told = graph_metrics.explain_recommendations(top, members)
+    assert {(r.user_id, r.candidate_id): r.via_ids for r in told.collect()} == {(3, 4): [2], (3, 2): [1], (2, 9): []}
+    assert "hashpartitioning(_list" not in told._jdf.queryExecution().executedPlan().toString()
