@@ -9,11 +9,11 @@ first ``k`` are kept.
 
 Plan shape (checked with ``explain``):
 
-1. The lists are cut into blocks of :data:`PAIR_BLOCK` first-side members
-   and hash-spread over a fixed number of tasks, so one hub list feeds many
-   tasks. Shared lists, own lists and the user set all read this one exchange
-   (Spark reuses it), so the input is scanned and parsed once.
-2. Every list is sent whole to its members, and to its owner. Where a user's lists
+1. The lists are hash-spread over a fixed number of tasks. Shared lists, own
+   lists and the user set all read this one exchange (Spark reuses it), so the
+   input is scanned and parsed once.
+2. Every list is sent whole to its members, and to its owner; a very long one is sent
+   to every task, once, instead of to every member. Where a user's lists
    arrive, its candidates are counted with array operations over Arrow batches
    (:mod:`kinword.operators.shared_lists`), so no pair is shuffled.
 3. Members of a user's own lists are left out there, and only its ``k`` best
@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from kinword.operators.shared_lists import best_shared, packed
+from kinword.operators.shared_lists import LONG_LIST, best_shared, packed
 from kinword.session import shuffle_partitions
 
 # Members per block on the first side of pair generation.
@@ -77,8 +77,8 @@ def friend_edges(lists: DataFrame, owner: str = "user_id", friends: str = "frien
     ).distinct()
 
 
-def spread_lists(members: DataFrame, block: int = PAIR_BLOCK) -> DataFrame:
-    """Non-empty lists, one row per block of :data:`PAIR_BLOCK` members,
+def spread_lists(members: DataFrame, block: int | None = PAIR_BLOCK) -> DataFrame:
+    """Non-empty lists, one row per block of ``block`` members (None: one row each),
     hash-spread over ``spark.sql.shuffle.partitions`` tasks.
 
     The blocks of one long list land in different tasks. The exchange has a
@@ -88,11 +88,8 @@ def spread_lists(members: DataFrame, block: int = PAIR_BLOCK) -> DataFrame:
     scanned and parsed once.
     """
     d = F.size("members")
-    blocks = members.where(d >= 1).select(
-        "owner",
-        "members",
-        F.explode(F.sequence(F.lit(0), (F.ceil(d / F.lit(block)) - 1).cast("int"))).alias("block"),
-    )
+    last = (F.ceil(d / F.lit(block)) - 1).cast("int") if block else F.lit(0)
+    blocks = members.where(d >= 1).select("owner", "members", F.explode(F.sequence(F.lit(0), last)).alias("block"))
     n = shuffle_partitions(members.sparkSession)
     return blocks.repartition(n, "owner", "block", F.xxhash64("members"))
 
@@ -219,22 +216,23 @@ def _own_lists(spread: DataFrame) -> DataFrame:
     return lists.select("ids", owner.alias("user_id")).where(F.col("user_id").isNotNull())
 
 
-def directed_candidates(spread: DataFrame, block: int = PAIR_BLOCK, best: int | None = None) -> DataFrame:
+def directed_candidates(spread: DataFrame, best: int | None = None) -> DataFrame:
     """``user_id, candidate_id, mutual_count`` with existing friends excluded, of each
-    user's ``best`` candidates only if that is given.
+    user's ``best`` candidates only if that is given. ``spread`` holds whole lists.
 
     Every member of a list is sent the list, and every owner its own, which tells
-    whom to leave out. The shuffle holds lists, not pairs.
+    whom to leave out. A list of very many members is sent to every task instead.
     """
-    lists = spread.select("members", "block", packed(F.col("members")).alias("ids"))
-    member = F.explode_outer(F.slice("members", F.col("block") * block + 1, block))
-    shared = lists.select("ids", member.alias("user_id")).where(F.col("user_id").isNotNull())
-    return best_shared(shared, _own_lists(spread), best)
+    lists = spread.select("members", packed(F.col("members")).alias("ids"))
+    is_long = F.size("members") > LONG_LIST
+    shared = lists.select("ids", F.explode_outer(F.when(~is_long, F.col("members"))).alias("user_id")).where(F.col("user_id").isNotNull())
+    long = lists.select(F.explode_outer(F.when(is_long, F.array("ids"))).alias("ids")).where(F.col("ids").isNotNull())
+    return best_shared(shared, _own_lists(spread), best, long)
 
 
 def recommend(members: DataFrame, k: int = 10) -> DataFrame:
     """Top-``k`` recommendations per user from ``owner, members`` lists."""
-    spread = spread_lists(members)
+    spread = spread_lists(members, None)
     return recommendation_lists(_users_of_spread(spread), top_k_candidates(directed_candidates(spread, best=k), k))
 
 
@@ -286,7 +284,7 @@ def spread_followers(edges: DataFrame, lists: DataFrame, block: int = FOLLOWER_B
 def scored_candidates(members: DataFrame, best: int | None = None) -> DataFrame:
     """Mutual counts with existing friends excluded: of all candidates, or of each
     user's ``best`` ones, which is all that a top-k cut needs."""
-    return directed_candidates(spread_lists(members), best=best)
+    return directed_candidates(spread_lists(members, None), best=best)
 
 
 def symmetric_mutual_counts(members: DataFrame) -> DataFrame:

@@ -228,7 +228,7 @@ def mutual_friends_undirected(edges: DataFrame, k: int = 10) -> DataFrame:
     und = undirected_edges(edges)
     near = und.groupBy("u").agg(F.collect_list("v").alias("members"))
     # Every vertex is one list of neighbours, which each of them is sent.
-    spread = spread_lists(near.withColumnRenamed("u", "owner"))
+    spread = spread_lists(near.withColumnRenamed("u", "owner"), None)
     top = top_k_candidates(directed_candidates(spread, best=k), k)
     folded = top.groupBy("user_id").agg(
         F.array_sort(F.collect_list(F.struct("rank", "candidate_id", "mutual_count"))).alias("_s")

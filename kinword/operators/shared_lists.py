@@ -3,12 +3,14 @@
 Pairs of a user and a candidate are many times more than the lists they come from.
 So whole lists are sent to their users, and pairs only exist for the few users
 that a task looks at together. Spark deals the users to the tasks and sorts their
-lists; a batch of users is then counted with a few array operations.
+lists; a batch of users is then counted with a few array operations. Very long lists
+would still have a copy for each of their many members, so every task gets one copy.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -30,55 +32,170 @@ def unpacked(ids: Column) -> Column:
     return F.coalesce(ids["short"].cast("array<bigint>"), ids["long"])
 
 
-def _gathered(shared: DataFrame, own: DataFrame) -> DataFrame:
+#: A list of more members is sent once to every task, not once to every member.
+LONG_LIST = 1000
+#: Entries of lists that a task counts at a time, unless one user has more.
+ENTRIES = 1 << 21
+
+
+def _gathered(shared: DataFrame, own: DataFrame, long: DataFrame | None) -> DataFrame:
+    """All lists where their users are counted; long ones come first, without a user."""
+    tasks = shuffle_partitions(shared.sparkSession)
     itself = F.col("itself") if "itself" in shared.columns else F.lit(False)
-    lists = shared.select("user_id", "ids", F.lit(False).alias("own"), itself.alias("itself")).unionByName(
-        own.select("user_id", "ids", F.lit(True).alias("own"), F.lit(False).alias("itself"))
-    )
-    dealt = lists.repartition(shuffle_partitions(shared.sparkSession), "user_id").sortWithinPartitions("user_id")
+    row = lambda own, itself=F.lit(False): ("user_id", "ids", F.lit(own).alias("own"), itself.alias("itself"))
+    lists = shared.select(*row(False, itself)).unionByName(own.select(*row(True)))
+    if long is not None:
+        members = long.select(F.explode(unpacked(F.col("ids"))).alias("user_id"))
+        nothing = packed(F.array().cast("array<bigint>")).alias("ids")
+        lists = lists.unionByName(members.select("user_id", nothing).select(*row(False)))
+    lists = lists.withColumn("task", F.pmod(F.hash("user_id"), F.lit(tasks)))
+    if long is not None:
+        everywhere = long.select(F.lit(None).cast("bigint").alias("user_id"), "ids", F.explode(F.sequence(F.lit(0), F.lit(tasks - 1))).alias("task"))
+        lists = lists.unionByName(everywhere.select(*row(False), "task"))
+    dealt = lists.repartitionById(tasks, "task").sortWithinPartitions(F.asc_nulls_first("user_id"))
     return dealt.select("user_id", "own", "itself", unpacked(F.col("ids")).alias("ids"))
 
 
-def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+def _stretches(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The positions ``start, start + 1, ...`` of every stretch, one after the other."""
+    return np.repeat(starts - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
+
+
+class _LongLists:
+    """The long lists of a task, numbered from the longest on."""
+
+    def __init__(self, lists: list[np.ndarray]) -> None:
+        lists = sorted((np.sort(ids) for ids in lists), key=len, reverse=True)
+        self.lengths = np.array([len(ids) for ids in lists], np.int64)
+        self.starts = np.cumsum(self.lengths) - self.lengths
+        self.ids = np.concatenate([np.zeros(0, np.int64), *lists])
+        self.names, code = np.unique(self.ids, return_inverse=True)
+        number = np.repeat(np.arange(len(lists)), self.lengths)
+        self._entries = number * len(self.names) + code
+        order = np.lexsort((number, code))
+        self._holders = number[order]
+        self._first = np.append(np.searchsorted(code[order], np.arange(len(self.names))), len(order))
+
+    def of(self, users: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """How many lists hold each user, and their numbers, user by user."""
+        at, known = self._place(users)
+        count = np.where(known, self._first[np.minimum(at + 1, len(self.names))] - self._first[at], 0)
+        return count, self._holders[_stretches(self._first[at], count)]
+
+    def hold(self, number: np.ndarray, ids: np.ndarray) -> np.ndarray:
+        """Whether the list of each number holds the ID beside it."""
+        at, known = self._place(ids)
+        return known & _among(number * len(self.names) + at, self._entries)
+
+    def _place(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        at = np.searchsorted(self.names, ids)
+        known = at < len(self.names)
+        known[known] = self.names[at[known]] == ids[known]
+        return at, known
+
+
+def _among(keys: np.ndarray, ordered: np.ndarray) -> np.ndarray:
+    if not len(ordered):
+        return np.zeros(len(keys), bool)
+    return ordered[np.minimum(np.searchsorted(ordered, keys), len(ordered) - 1)] == keys
+
+
+def _split(batches: Iterator[pa.RecordBatch]) -> tuple[_LongLists, Iterator[pa.RecordBatch]]:
+    """The long lists in front, and the rows of users after them."""
+    lists: list[np.ndarray] = []
+    for batch in batches:
+        n = batch.column("user_id").null_count
+        lists += [batch.column("ids")[i].values.to_numpy() for i in range(n)]
+        if n < len(batch):
+            return _LongLists(lists), chain([batch.slice(n)], batches)
+    return _LongLists(lists), iter(())
+
+
+def _counted(batches: Iterator[pa.RecordBatch], k: int | None = None) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
     """Per batch of users: the users, and of every candidate the place of its user
-    among them, its ID and its count, in the order of user and ID."""
+    among them, its ID and its count, in the order of user and ID.
+
+    With ``k``, candidates may be missing that are not among the user's ``k`` best. Of the
+    longest list that holds a user only those members are then looked at that other lists
+    hold too, and as many of the lowest IDs as can matter.
+    """
+    long, batches = _split(batches)
     for table, starts in whole_runs(batches, ["user_id"]):
         users = table["user_id"].to_numpy()[starts[:-1]]
-        lists = table["ids"].chunk(0)
-        ids = lists.flatten().to_numpy()
-        lengths = np.diff(lists.offsets.to_numpy())
-        place = np.repeat(np.repeat(np.arange(len(users)), np.diff(starts)), lengths)
-        own, itself = (np.repeat(table[name].to_numpy(), lengths) for name in ("own", "itself"))
-        # One number for user and ID sorts much faster than two.
-        low, high = (min(int(x.min()) for x in (ids, users) if len(x)), max(int(x.max()) for x in (ids, users) if len(x)))
-        names = None
-        if (high - low + 1) * len(users) >= 2**63:
-            names = np.unique(np.concatenate([ids, users]))
-            low, high = 0, len(names) - 1
-        code = (lambda x: x - low) if names is None else (lambda x: np.searchsorted(names, x))
-        width = high - low + 1
-        keys = place * width + code(ids)
-        found, counts = np.unique(keys[~own & (itself | (ids != users[place]))], return_counts=True)
-        left_out = np.unique(np.append(keys[own], -1))
-        at = np.minimum(np.searchsorted(left_out, found), len(left_out) - 1)
-        stays = left_out[at] != found
-        found, counts = found[stays], counts[stays]
-        place, candidate = np.divmod(found, width)
-        yield users, place, candidate + low if names is None else names[candidate], counts
-
-
-def best_shared(shared: DataFrame, own: DataFrame, k: int | None) -> DataFrame:
+        offsets = table["ids"].chunk(0).offsets.to_numpy()
+        held, numbers = long.of(users)
+        longest = np.full(len(users), -1)
+        holder = np.repeat(np.arange(len(users)), held)
+        if k is not None:
+            first = (np.cumsum(held) - held)[held > 0]
+            longest[held > 0] = numbers[first]
+            holder, numbers = np.delete(holder, first), np.delete(numbers, first)
+        entries = np.diff(offsets[starts]) + np.bincount(holder, long.lengths[numbers], len(users)).astype(np.int64)
+        piece = np.cumsum(entries) // ENTRIES
+        cuts = np.concatenate([[0], np.flatnonzero(np.diff(piece)) + 1, [len(users)]])
+        for a, b in zip(cuts, cuts[1:]):
+            rows = table.slice(starts[a], starts[b] - starts[a])
+            of_piece = slice(*np.searchsorted(holder, [a, b]))
+            yield _count_users(rows, users[a:b], np.diff(starts[a : b + 1]), long, holder[of_piece] - a, numbers[of_piece], longest[a:b], k)
+
+
+def _count_users(
+    rows: pa.Table, users: np.ndarray, lists_each: np.ndarray, long: _LongLists, holder: np.ndarray, numbers: np.ndarray, longest: np.ndarray, k: int | None
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    lists = rows["ids"].chunk(0)
+    lengths = np.diff(lists.offsets.to_numpy())
+    more = long.lengths[numbers]
+    ids = np.concatenate([lists.flatten().to_numpy(), long.ids[_stretches(long.starts[numbers], more)]])
+    place = np.concatenate([np.repeat(np.repeat(np.arange(len(users)), lists_each), lengths), np.repeat(holder, more)])
+    own, itself = (np.append(np.repeat(rows[name].to_numpy(), lengths), np.zeros(more.sum(), bool)) for name in ("own", "itself"))
+    # One number for user and ID sorts much faster than two.
+    known = [x for x in (ids, users, long.names) if len(x)]
+    low, high, names = min(int(x.min()) for x in known), max(int(x.max()) for x in known), None
+    if (high - low + 1) * len(users) >= 2**63:
+        names = np.unique(np.concatenate(known))
+        low, high = 0, len(names) - 1
+    code = (lambda x: x - low) if names is None else (lambda x: np.searchsorted(names, x))
+    width = high - low + 1
+
+    def split(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        place, candidate = np.divmod(keys, width)
+        return place, candidate + low if names is None else names[candidate]
+
+    keys = place * width + code(ids)
+    found, counts = np.unique(keys[~own & (itself | (ids != users[place]))], return_counts=True)
+    left_out = np.unique(keys[own])
+    stays = ~_among(found, left_out)
+    found, counts = found[stays], counts[stays]
+    if (longest >= 0).any():
+        in_longest = lambda place, ids: (longest[place] >= 0) & long.hold(longest[place], ids)
+        again = in_longest(*split(found))
+        counts = counts + again
+        # So many of the lowest IDs that k new candidates are among them.
+        seen = np.concatenate([split(found[again])[0], split(left_out)[0][in_longest(*split(left_out))]])
+        at = np.flatnonzero(longest >= 0)
+        enough = np.minimum(np.bincount(seen, minlength=len(users))[at] + 1 + k, long.lengths[longest[at]])
+        ids, place = long.ids[_stretches(long.starts[longest[at]], enough)], np.repeat(at, enough)
+        new = (place * width + code(ids))[ids != users[place]]
+        new = new[~_among(new, found) & ~_among(new, left_out)]
+        found, counts = np.append(found, new), np.append(counts, np.ones(len(new), counts.dtype))
+        order = np.argsort(found, kind="stable")
+        found, counts = found[order], counts[order]
+    return users, *split(found), counts
+
+
+def best_shared(shared: DataFrame, own: DataFrame, k: int | None, long: DataFrame | None = None) -> DataFrame:
     """``user_id, candidate_id, mutual_count``: in how many ``shared`` lists of a user each
     candidate stands, for the user's ``k`` best candidates (None: all).
 
     The members of the user's ``own`` lists are no candidates, nor is the user, except by
     shared lists whose column ``itself`` is true. Both inputs have ``user_id`` and
     :func:`packed` ``ids``; an ID that a list repeats counts each time. Of equal counts the
-    lower ID is better.
+    lower ID is better. ``long`` holds lists (``ids``, without repeats) that all their members
+    share: they go once to every task, so their number of pairs does not matter.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for users, place, candidates, counts in _counted(batches):
+        for users, place, candidates, counts in _counted(batches, k):
             if k is not None:
                 # Most candidates count once; only a user's first k of them can matter.
                 once = counts == 1
@@ -91,7 +208,7 @@ def best_shared(shared: DataFrame, own: DataFrame, k: int | None) -> DataFrame:
                 place, candidates, counts = place[order], candidates[order], counts[order]
             yield pa.RecordBatch.from_arrays([users[place], candidates, counts], ["user_id", "candidate_id", "mutual_count"])
 
-    return _gathered(shared, own).mapInArrow(count, "user_id bigint, candidate_id bigint, mutual_count bigint")
+    return _gathered(shared, own, long).mapInArrow(count, "user_id bigint, candidate_id bigint, mutual_count bigint")
 
 
 def count_reached(shared: DataFrame, own: DataFrame) -> DataFrame:
@@ -101,4 +218,4 @@ def count_reached(shared: DataFrame, own: DataFrame) -> DataFrame:
         for users, place, _, _ in _counted(batches):
             yield pa.RecordBatch.from_arrays([users, np.bincount(place, minlength=len(users))], ["user_id", "reached"])
 
-    return _gathered(shared, own).mapInArrow(count, "user_id bigint, reached bigint")
+    return _gathered(shared, own, None).mapInArrow(count, "user_id bigint, reached bigint")

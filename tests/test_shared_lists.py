@@ -80,3 +80,22 @@ def test_explanations_shuffle_no_row_for_each_member_of_a_list(spark):
     told = graph_metrics.explain_recommendations(top, members)
     assert {(r.user_id, r.candidate_id): r.via_ids for r in told.collect()} == {(3, 4): [2], (3, 2): [1], (2, 9): []}
     assert "hashpartitioning(_list" not in told._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize("spread_over", [60, 2**63 - 1])
+def test_long_lists_count_like_others_without_a_copy_for_each_member(spark, monkeypatch, spread_over):
+    """Made-up lists, of which all with more than eight members are taken for long ones."""
+    rnd = random.Random(9)
+    ids = [rnd.choice([-1, 1]) * rnd.randrange(spread_over) for _ in range(60)]
+    rows = [(rnd.choice(ids), rnd.sample(sorted(set(ids)), rnd.choice([1, 3, 5, 9, 20, 30]))) for _ in range(40)]
+    rows += [rows[-1], (ids[0], sorted(set(ids)))]
+    score, listed = Counter(), {(owner, x) for owner, members in rows for x in members}
+    for _, members in rows:
+        score.update((x, y) for x in members for y in members if x != y)
+    want = {pair: n for pair, n in score.items() if pair not in listed}
+    monkeypatch.setattr(graph, "LONG_LIST", 8)
+    lists = spark.createDataFrame(rows, "owner long, members array<long>")
+    assert {(r[0], r[1]): r[2] for r in graph.scored_candidates(lists).collect()} == want
+    got = {r.user_id: r.recommendations for r in graph.recommend(lists, 4).collect()}
+    best = {u: [x for _, x in sorted((-n, x) for (v, x), n in want.items() if v == u)[:4]] for u in {x for _, members in rows for x in members} | {u for u, _ in rows}}
+    assert got == best
