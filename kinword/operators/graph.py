@@ -204,11 +204,6 @@ def _unordered_scores(spread: DataFrame, block: int = PAIR_BLOCK) -> DataFrame:
     return pairs.groupBy("lo", "hi").agg(F.count(F.lit(1)).alias("mutual_count"))
 
 
-def pair_counts(members: DataFrame) -> DataFrame:
-    """``lo, hi, mutual_count``: in how many lists two users stand together."""
-    return _unordered_scores(spread_lists(members))
-
-
 def _own_lists(spread: DataFrame) -> DataFrame:
     """``user_id, ids``: the lists of every owner."""
     owner = F.explode_outer(F.when(F.col("block") == 0, F.array("owner")))
@@ -216,9 +211,10 @@ def _own_lists(spread: DataFrame) -> DataFrame:
     return lists.select("ids", owner.alias("user_id")).where(F.col("user_id").isNotNull())
 
 
-def directed_candidates(spread: DataFrame, best: int | None = None) -> DataFrame:
+def directed_candidates(spread: DataFrame, best: int | None = None, users: DataFrame | None = None) -> DataFrame:
     """``user_id, candidate_id, mutual_count`` with existing friends excluded, of each
-    user's ``best`` candidates only if that is given. ``spread`` holds whole lists.
+    user's ``best`` candidates only if that is given, and of ``users`` only if they are.
+    ``spread`` holds whole lists.
 
     Every member of a list is sent the list, and every owner its own, which tells
     whom to leave out. A list of very many members is sent to every task instead.
@@ -227,7 +223,7 @@ def directed_candidates(spread: DataFrame, best: int | None = None) -> DataFrame
     is_long = F.size("members") > LONG_LIST
     shared = lists.select("ids", F.explode_outer(F.when(~is_long, F.col("members"))).alias("user_id")).where(F.col("user_id").isNotNull())
     long = lists.select(F.explode_outer(F.when(is_long, F.array("ids"))).alias("ids")).where(F.col("ids").isNotNull())
-    return best_shared(shared, _own_lists(spread), best, long)
+    return best_shared(shared, _own_lists(spread), best, long, users)
 
 
 def recommend(members: DataFrame, k: int = 10) -> DataFrame:
@@ -281,10 +277,11 @@ def spread_followers(edges: DataFrame, lists: DataFrame, block: int = FOLLOWER_B
     return followers, copies.drop("_blocks")
 
 
-def scored_candidates(members: DataFrame, best: int | None = None) -> DataFrame:
+def scored_candidates(members: DataFrame, best: int | None = None, users: DataFrame | None = None) -> DataFrame:
     """Mutual counts with existing friends excluded: of all candidates, or of each
-    user's ``best`` ones, which is all that a top-k cut needs."""
-    return directed_candidates(spread_lists(members, None), best=best)
+    user's ``best`` ones, which is all that a top-k cut needs. Of all users, or of
+    ``users`` (``user_id``)."""
+    return directed_candidates(spread_lists(members, None), best, users)
 
 
 def symmetric_mutual_counts(members: DataFrame) -> DataFrame:

@@ -38,7 +38,7 @@ LONG_LIST = 1000
 ENTRIES = 1 << 21
 
 
-def _gathered(shared: DataFrame, own: DataFrame, long: DataFrame | None) -> DataFrame:
+def _gathered(shared: DataFrame, own: DataFrame, long: DataFrame | None, users: DataFrame | None = None) -> DataFrame:
     """All lists where their users are counted; long ones come first, without a user."""
     tasks = shuffle_partitions(shared.sparkSession)
     itself = F.col("itself") if "itself" in shared.columns else F.lit(False)
@@ -48,6 +48,8 @@ def _gathered(shared: DataFrame, own: DataFrame, long: DataFrame | None) -> Data
         members = long.select(F.explode(unpacked(F.col("ids"))).alias("user_id"))
         nothing = packed(F.array().cast("array<bigint>")).alias("ids")
         lists = lists.unionByName(members.select("user_id", nothing).select(*row(False)))
+    if users is not None:
+        lists = lists.join(users, "user_id", "left_semi")
     lists = lists.withColumn("task", F.pmod(F.hash("user_id"), F.lit(tasks)))
     if long is not None:
         everywhere = long.select(F.lit(None).cast("bigint").alias("user_id"), "ids", F.explode(F.sequence(F.lit(0), F.lit(tasks - 1))).alias("task"))
@@ -183,7 +185,7 @@ def _count_users(
     return users, *split(found), counts
 
 
-def best_shared(shared: DataFrame, own: DataFrame, k: int | None, long: DataFrame | None = None) -> DataFrame:
+def best_shared(shared: DataFrame, own: DataFrame, k: int | None, long: DataFrame | None = None, users: DataFrame | None = None) -> DataFrame:
     """``user_id, candidate_id, mutual_count``: in how many ``shared`` lists of a user each
     candidate stands, for the user's ``k`` best candidates (None: all).
 
@@ -192,6 +194,7 @@ def best_shared(shared: DataFrame, own: DataFrame, k: int | None, long: DataFram
     :func:`packed` ``ids``; an ID that a list repeats counts each time. Of equal counts the
     lower ID is better. ``long`` holds lists (``ids``, without repeats) that all their members
     share: they go once to every task, so their number of pairs does not matter.
+    With ``users`` (``user_id``), nobody else's candidates are counted.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -208,7 +211,7 @@ def best_shared(shared: DataFrame, own: DataFrame, k: int | None, long: DataFram
                 place, candidates, counts = place[order], candidates[order], counts[order]
             yield pa.RecordBatch.from_arrays([users[place], candidates, counts], ["user_id", "candidate_id", "mutual_count"])
 
-    return _gathered(shared, own, long).mapInArrow(count, "user_id bigint, candidate_id bigint, mutual_count bigint")
+    return _gathered(shared, own, long, users).mapInArrow(count, "user_id bigint, candidate_id bigint, mutual_count bigint")
 
 
 def count_reached(shared: DataFrame, own: DataFrame) -> DataFrame:

@@ -1,17 +1,16 @@
 """Saved friend recommendations, brought up to date from the changes of a day.
 
-Counting all pairs of list members again takes as long as the first time, however little
+Ranking everybody's candidates again takes as long as the first time, however little
 has changed. Instead, the state of the last refresh is kept in a folder:
 
 * ``edges``: listed friends of the snapshot, and the deciding event of every pair;
-* ``pairs``: how many lists hold both of two users;
-* ``users``: how many friends a user lists, and with how many others they share a list;
-* ``top``: each user's best candidates with their scores.
+* ``users``: how many friends a user lists, and how many lists hold the user with others;
+* ``top``: each user's recommendations.
 
-A refresh turns new events into listed and unlisted friends, these into signed
-changes of pair counts, and those into new scores of a few candidates. A user's new top
-list follows from the saved one and these scores, unless a full list lost a candidate or a
-candidate's score fell; only then are all pairs of that user read again.
+A refresh turns new events into listed and unlisted friends. Scores can only differ for
+members of lists that changed, and for the lists' owners; their candidates are ranked
+again from the saved edges. How often two users stand together is not saved: there are
+many times more such pairs than friends.
 
 Every refresh adds its own small part to each table and counts only once its last file is
 written, so a refresh that was interrupted is simply run again.
@@ -24,16 +23,14 @@ from pyspark.sql import functions as F
 
 from kinword.operators import graph
 from kinword.operators.events import apply_decisions, latest_decisions
-from kinword.session import shuffle_partitions, write_out
+from kinword.session import write_out
 
 _DECISION = "decision struct<event_time: timestamp, event_id: bigint, is_remove: boolean>"
 _SCHEMAS = {
     "edges": f"user_id bigint, friend_id bigint, {_DECISION}",
-    "pairs": "lo bigint, hi bigint, n bigint",
-    "users": "user_id bigint, listed bigint, partners bigint",
-    "top": "user_id bigint, top array<struct<candidate_id: bigint, mutual_count: bigint>>",
+    "users": "user_id bigint, listed bigint, company bigint",
+    "top": "user_id bigint, top array<bigint>",
 }
-_TOP = _SCHEMAS["top"].split("top ", 1)[1]
 
 
 def _refreshes(spark: SparkSession, state: str) -> int:
@@ -65,17 +62,9 @@ def _decided(edges: DataFrame) -> DataFrame:
     return edges.groupBy("user_id", "friend_id").agg(F.max("decision").alias("decision"))
 
 
-def _both_ways(pairs: DataFrame, *columns: str) -> DataFrame:
-    ways = [F.struct(F.col(a).alias("user_id"), F.col(b).alias("candidate_id"), *columns) for a, b in (("lo", "hi"), ("hi", "lo"))]
-    return pairs.select(F.inline(F.array(*ways)))
-
-
-def _best(candidates: DataFrame, k: int) -> DataFrame:
-    """``user_id, top``: the ``k`` best of ``user_id, candidate_id, mutual_count``."""
-    ranked = graph.top_k_candidates(candidates, k)
-    ordered = F.array_sort(F.collect_list(F.struct("rank", "candidate_id", "mutual_count")))
-    top = F.transform(ordered, lambda c: F.struct(c["candidate_id"].alias("candidate_id"), c["mutual_count"].alias("mutual_count")))
-    return ranked.groupBy("user_id").agg(top.alias("top"))
+def _best(lists: DataFrame, k: int, users: DataFrame | None = None) -> DataFrame:
+    """``user_id, recommendations`` of those who have any, from ``owner, members`` lists."""
+    return graph.fold_ranked(graph.top_k_candidates(graph.scored_candidates(lists, k, users), k))
 
 
 def save(lists: DataFrame, events: DataFrame, state: str, k: int = 10) -> None:
@@ -87,21 +76,24 @@ def save(lists: DataFrame, events: DataFrame, state: str, k: int = 10) -> None:
     decisions = latest_decisions(events)
     snapshot = graph.friend_edges(lists).withColumn("decision", F.lit(None).cast(_DECISION.split(" ", 1)[1]))
     current = apply_decisions(lists, decisions).select(F.col("user_id").alias("owner"), F.col("friends").alias("members"))
-    pairs = write_out(graph.pair_counts(current).withColumnRenamed("mutual_count", "n"), "pair-counts")
-    edges = current.select(F.col("owner").alias("user_id"), F.explode("members").alias("candidate_id"))
-    candidates = _both_ways(pairs, F.col("n").alias("mutual_count")).join(edges, ["user_id", "candidate_id"], "left_anti")
-    partners = _both_ways(pairs).groupBy("user_id").agg(F.count(F.lit(1)).alias("partners"))
-    sizes = current.where(F.size("members") > 0).select(F.col("owner").alias("user_id"), F.size("members").cast("bigint").alias("listed"))
-    users = sizes.join(partners, "user_id", "full_outer").select("user_id", F.coalesce("listed", F.lit(0)).alias("listed"), F.coalesce("partners", F.lit(0)).alias("partners"))
-    users = write_out(users, "recommended-users")
-    top = users.join(_best(candidates, k), "user_id", "left").select("user_id", F.coalesce("top", F.array().cast(_TOP)).alias("top"))
-    _write({"edges": snapshot.unionByName(decisions), "pairs": pairs, "users": users, "top": top}, state, 0)
+    current = write_out(current.where(F.size("members") > 0), "current-lists")
+    none = F.lit(0).cast("bigint")
+    sizes = current.select(F.col("owner").alias("user_id"), F.size("members").cast("bigint").alias("listed"), none.alias("company"))
+    company = current.where(F.size("members") > 1).select(F.explode("members").alias("user_id"), none.alias("listed"), F.lit(1).cast("bigint").alias("company"))
+    users = write_out(_summed(sizes.unionByName(company)), "recommended-users")
+    top = users.join(_best(current, k), "user_id", "left")
+    top = top.select("user_id", F.coalesce("recommendations", graph.empty_ids()).alias("top"))
+    _write({"edges": snapshot.unionByName(decisions), "users": users, "top": top}, state, 0)
+
+
+def _summed(users: DataFrame) -> DataFrame:
+    return users.groupBy("user_id").agg(F.sum("listed").alias("listed"), F.sum("company").alias("company"))
 
 
 def saved_recommendations(spark: SparkSession, state: str) -> DataFrame:
     """``user_id, recommendations`` after the last complete refresh."""
     top = _latest_top(_read(spark, state, "top", _refreshes(spark, state)))
-    return top.where(F.col("top").isNotNull()).select("user_id", F.col("top.candidate_id").alias("recommendations"))
+    return top.where(F.col("top").isNotNull()).select("user_id", F.col("top").alias("recommendations"))
 
 
 def _latest_top(rows: DataFrame) -> DataFrame:
@@ -121,26 +113,22 @@ def _changed_friends(edges: DataFrame, events: DataFrame) -> tuple[DataFrame, Da
     return later.select("user_id", "friend_id", F.col("_new").alias("decision")), changed
 
 
-def _pair_changes(edges: DataFrame, changed: DataFrame) -> DataFrame:
-    """``lo, hi, n``: by how much the number of lists that hold both users changes.
+def _user_changes(edges: DataFrame, changed: DataFrame) -> DataFrame:
+    """``user_id, listed, company``: by how much the numbers of a user change, for all
+    owners and all earlier and present members of the lists that changed.
 
-    ``edges`` has the new decisions in it. Only lists that changed are read, and in them only
-    pairs with a user who came or went.
+    ``edges`` has the new decisions in it.
     """
     owners = changed.select("user_id").distinct()
     members = _decided(edges.join(owners, "user_id", "left_semi")).join(changed, ["user_id", "friend_id"], "left")
-    members = members.where(_is_listed(F.col("decision")) | F.col("change").isNotNull())
-    member = F.struct(F.col("friend_id").alias("id"), F.coalesce("change", F.lit(0)).alias("change"))
-    lists = members.groupBy("user_id").agg(F.collect_list(member).alias("members"))
-    moved = lists.withColumn("moved", F.filter("members", lambda m: m["change"] != 0))
-    last = F.ceil(F.size("moved") / F.lit(graph.PAIR_BLOCK)).cast("int") - 1
-    blocks = moved.withColumn("block", F.explode(F.sequence(F.lit(0), last))).repartition(shuffle_partitions(changed.sparkSession), "user_id", "block")
-    one = blocks.select("members", F.explode(F.slice("moved", F.col("block") * graph.PAIR_BLOCK + 1, graph.PAIR_BLOCK)).alias("a"))
-    two = one.select("a", F.explode("members").alias("b"))
-    # Two who came together, or went together, count once.
-    met = (F.col("b.change") == 0) | (F.col("b.change") == F.col("a.change")) & (F.col("a.id") < F.col("b.id"))
-    ends = F.least("a.id", "b.id").alias("lo"), F.greatest("a.id", "b.id").alias("hi")
-    return two.where(met & (F.col("a.id") != F.col("b.id"))).groupBy(*ends).agg(F.sum("a.change").alias("n")).where(F.col("n") != 0)
+    now = _is_listed(F.col("decision")).cast("int")
+    members = members.select("user_id", "friend_id", now.alias("now"), (now - F.coalesce("change", F.lit(0))).alias("before"))
+    members = write_out(members.where("now + before > 0"), "changed-lists")
+    sizes = members.groupBy("user_id").agg(F.sum("now").alias("_now"), F.sum("before").alias("_before"))
+    company = F.when(F.col("_now") > 1, F.col("now")).otherwise(0) - F.when(F.col("_before") > 1, F.col("before")).otherwise(0)
+    none = F.lit(0).cast("bigint")
+    by_list = members.join(sizes, "user_id").select(F.col("friend_id").alias("user_id"), none.alias("listed"), company.cast("bigint").alias("company"))
+    return _summed(by_list.unionByName(sizes.select("user_id", (F.col("_now") - F.col("_before")).alias("listed"), none.alias("company"))))
 
 
 def refresh(spark: SparkSession, state: str, events: DataFrame, k: int = 10) -> DataFrame:
@@ -156,58 +144,23 @@ def refresh(spark: SparkSession, state: str, events: DataFrame, k: int = 10) ->
     old = {name: _read(spark, state, name, part).drop(*([] if name == "top" else ["part"])) for name in _SCHEMAS}
     decisions, changed = _changed_friends(old["edges"], events)
     edges = old["edges"].unionByName(decisions)
-    pair_changes = write_out(_pair_changes(edges, changed), "pair-changes")
-
-    # New scores of all candidates that may have moved.
-    ends = F.least("user_id", "friend_id").alias("lo"), F.greatest("user_id", "friend_id").alias("hi")
-    relisted = changed.where(F.col("user_id") != F.col("friend_id")).select(*ends, F.lit(0).cast("bigint").alias("n"))
-    touched = pair_changes.unionByName(relisted).groupBy("lo", "hi").agg(F.sum("n").alias("change"))
-    before = old["pairs"].join(touched, ["lo", "hi"], "left_semi").groupBy("lo", "hi").agg(F.sum("n").alias("before"))
-    counted = touched.join(before, ["lo", "hi"], "left").select("lo", "hi", F.coalesce("before", F.lit(0)).alias("before"), "change")
-    counted = write_out(counted.withColumn("after", F.col("before") + F.col("change")), "touched-pairs")
-    scored = _both_ways(counted, F.col("after"))
-    listed = _decided(edges.join(scored.select("user_id", F.col("candidate_id").alias("friend_id")), ["user_id", "friend_id"], "left_semi"))
-    listed = listed.where(_is_listed(F.col("decision"))).select("user_id", F.col("friend_id").alias("candidate_id"), F.lit(0).cast("bigint").alias("_none"))
-    scored = scored.join(listed, ["user_id", "candidate_id"], "left").select("user_id", "candidate_id", F.coalesce("_none", "after").alias("now"))
-
+    user_changes = write_out(_user_changes(edges, changed), "user-changes")
+    users = user_changes.select("user_id")
     # Who has a row: owners of lists with friends, and members of lists with company.
-    partners = (F.col("after") > 0).cast("bigint") - (F.col("before") > 0).cast("bigint")
-    by_pair = _both_ways(counted, partners.alias("partners")).select("user_id", F.lit(0).cast("bigint").alias("listed"), "partners")
-    by_list = changed.select("user_id", F.col("change").cast("bigint").alias("listed"), F.lit(0).cast("bigint").alias("partners"))
-    sums = F.sum("listed").alias("listed"), F.sum("partners").alias("partners")
-    user_changes = write_out(by_pair.unionByName(by_list).groupBy("user_id").agg(*sums), "user-changes")
-    totals = old["users"].join(user_changes, "user_id", "left_semi").unionByName(user_changes).groupBy("user_id").agg(*sums)
-
-    # Saved top lists with the new scores put in.
-    saved = write_out(_latest_top(old["top"].join(user_changes, "user_id", "left_semi")), "saved-top")
-    entries = saved.select("user_id", F.size("top").alias("_size"), F.inline("top"))
-    merged = entries.join(scored, ["user_id", "candidate_id"], "full_outer")
-    fell = F.col("_size").isNotNull() & (F.col("now") < F.col("mutual_count"))
-    merged = merged.select("user_id", "candidate_id", "_size", F.coalesce("now", "mutual_count").alias("mutual_count"), fell.alias("_fell"))
-    merged = write_out(merged, "merged-top")
-    again = write_out(merged.where((F.col("_size") == k) & F.col("_fell")).select("user_id").distinct(), "users-to-rank-again")
-    kept = merged.join(again, "user_id", "left_anti").select("user_id", "candidate_id", "mutual_count")
-    candidates = kept.where(F.col("mutual_count") > 0).unionByName(_all_candidates(old["pairs"].unionByName(pair_changes), edges, again))
-    present = totals.where((F.col("listed") > 0) | (F.col("partners") > 0)).select("user_id", F.lit(True).alias("_present"))
+    totals = _summed(old["users"].join(users, "user_id", "left_semi").unionByName(user_changes))
+    present = totals.where((F.col("listed") > 0) | (F.col("company") > 0)).select("user_id", F.lit(True).alias("_present"))
+    listed = _decided(edges).where(_is_listed(F.col("decision")))
+    lists = listed.groupBy(F.col("user_id").alias("owner")).agg(F.collect_list("friend_id").alias("members"))
     top = (
-        user_changes.select("user_id")
-        .join(present, "user_id", "left")
-        .join(_best(candidates, k), "user_id", "left")
-        .select("user_id", F.when(F.col("_present"), F.coalesce("top", F.array().cast(_TOP))).alias("top"))
+        users.join(present, "user_id", "left")
+        .join(_best(lists, k, users), "user_id", "left")
+        .select("user_id", F.when(F.col("_present"), F.coalesce("recommendations", graph.empty_ids())).alias("top"))
     )
-    compared = top.join(saved.withColumnRenamed("top", "_saved"), "user_id", "left").where(~F.col("top").eqNullSafe(F.col("_saved")))
-    compared = write_out(compared, "changed-top")
-    _write({"edges": decisions, "pairs": pair_changes, "users": user_changes, "top": compared.select("user_id", "top")}, state, part)
-    other = ~F.col("top.candidate_id").eqNullSafe(F.col("_saved.candidate_id"))
-    return compared.where(other).select("user_id", F.col("top.candidate_id").alias("recommendations"))
-
-
-def _all_candidates(pairs: DataFrame, edges: DataFrame, users: DataFrame) -> DataFrame:
-    """``user_id, candidate_id, mutual_count`` of some users, from the pair counts."""
-    of_users = _both_ways(pairs, F.col("n")).join(users, "user_id", "left_semi")
-    counts = of_users.groupBy("user_id", "candidate_id").agg(F.sum("n").alias("mutual_count")).where(F.col("mutual_count") > 0)
-    listed = _decided(edges.join(users, "user_id", "left_semi")).where(_is_listed(F.col("decision")))
-    return counts.join(listed.select("user_id", F.col("friend_id").alias("candidate_id")), ["user_id", "candidate_id"], "left_anti")
+    saved = _latest_top(old["top"].join(users, "user_id", "left_semi")).withColumnRenamed("top", "_saved")
+    different = top.join(saved, "user_id", "left").where(~F.col("top").eqNullSafe(F.col("_saved"))).select("user_id", "top")
+    different = write_out(different, "changed-top")
+    _write({"edges": decisions, "users": user_changes, "top": different}, state, part)
+    return different.withColumnRenamed("top", "recommendations")
 
 
 def compact(spark: SparkSession, state: str, new_state: str) -> None:
@@ -215,11 +168,9 @@ def compact(spark: SparkSession, state: str, new_state: str) -> None:
     that later refreshes read one part instead of one for each day."""
     parts = _refreshes(spark, state)
     rows = {name: _read(spark, state, name, parts) for name in _SCHEMAS}
-    users = rows["users"].groupBy("user_id").agg(F.sum("listed").alias("listed"), F.sum("partners").alias("partners"))
     tables = {
         "edges": _decided(rows["edges"]),
-        "pairs": rows["pairs"].groupBy("lo", "hi").agg(F.sum("n").alias("n")).where(F.col("n") != 0),
-        "users": users.where((F.col("listed") != 0) | (F.col("partners") != 0)),
+        "users": _summed(rows["users"]).where((F.col("listed") != 0) | (F.col("company") != 0)),
         "top": _latest_top(rows["top"]).where(F.col("top").isNotNull()),
     }
     _write(tables, new_state, 0)

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import random
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -69,3 +70,11 @@ def test_last_day_of_the_change_stream(spark, data_dir, sub):
     day = events.agg(F.date_trunc("day", F.max("event_time"))).first()[0]
     before, after = computed(lists, events.where(F.col("received_at") < F.lit(day))), computed(lists, events)
     assert as_dict(plans.recommendation_refresh(spark, folder)) == differences(before, after) != {}
+
+
+def test_saved_state_has_no_row_for_each_pair_that_shares_a_list(spark, scratch):
+    lists = spark.createDataFrame([(1, list(range(2, 302)), None)], SCHEMAS["friend_lists"])
+    state = scratch("refresh")
+    recommendations.save(lists, spark.createDataFrame([], SCHEMAS["friendship_events"]), state)
+    saved = sum(spark.read.parquet(str(folder)).count() for folder in Path(state).iterdir())
+    assert saved < 5 * 301
