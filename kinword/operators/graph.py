@@ -219,11 +219,16 @@ def directed_candidates(spread: DataFrame, best: int | None = None, users: DataF
     Every member of a list is sent the list, and every owner its own, which tells
     whom to leave out. A list of very many members is sent to every task instead.
     """
-    lists = spread.select("members", packed(F.col("members")).alias("ids"))
     is_long = F.size("members") > LONG_LIST
-    shared = lists.select("ids", F.explode_outer(F.when(~is_long, F.col("members"))).alias("user_id")).where(F.col("user_id").isNotNull())
-    long = lists.select(F.explode_outer(F.when(is_long, F.array("ids"))).alias("ids")).where(F.col("ids").isNotNull())
-    return best_shared(shared, _own_lists(spread), best, long, users)
+    to = lambda user, task: F.struct(user.cast("bigint").alias("user_id"), task.cast("int").alias("task"))
+    members = F.transform("members", lambda m: to(m, F.lit(None)))
+    tasks = F.sequence(F.lit(0), F.lit(shuffle_partitions(spread.sparkSession) - 1))
+    everywhere = F.concat(members, F.transform(tasks, lambda t: to(F.lit(None), t)))
+    lists = spread.select(packed(F.col("members")).alias("ids"), is_long.alias("long"), F.when(is_long, everywhere).otherwise(members).alias("to"))
+    sent = lists.select("ids", "long", F.explode_outer("to").alias("to")).where(F.col("to").isNotNull())
+    # Members of a long list find it in their task.
+    ids = F.when(F.col("long") & F.col("to.user_id").isNotNull(), packed(empty_ids())).otherwise(F.col("ids"))
+    return best_shared(sent.select("to.user_id", "to.task", ids.alias("ids")), _own_lists(spread), best, users)
 
 
 def recommend(members: DataFrame, k: int = 10) -> DataFrame:

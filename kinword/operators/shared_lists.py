@@ -38,22 +38,18 @@ LONG_LIST = 1000
 ENTRIES = 1 << 21
 
 
-def _gathered(shared: DataFrame, own: DataFrame, long: DataFrame | None, users: DataFrame | None = None) -> DataFrame:
+def _gathered(shared: DataFrame, own: DataFrame, users: DataFrame | None = None) -> DataFrame:
     """All lists where their users are counted; long ones come first, without a user."""
     tasks = shuffle_partitions(shared.sparkSession)
     itself = F.col("itself") if "itself" in shared.columns else F.lit(False)
-    row = lambda own, itself=F.lit(False): ("user_id", "ids", F.lit(own).alias("own"), itself.alias("itself"))
-    lists = shared.select(*row(False, itself)).unionByName(own.select(*row(True)))
-    if long is not None:
-        members = long.select(F.explode(unpacked(F.col("ids"))).alias("user_id"))
-        nothing = packed(F.array().cast("array<bigint>")).alias("ids")
-        lists = lists.unionByName(members.select("user_id", nothing).select(*row(False)))
+    task = F.col("task") if "task" in shared.columns else F.lit(None).cast("int")
+    lists = shared.select("user_id", "ids", F.lit(False).alias("own"), itself.alias("itself"), task.alias("task")).unionByName(
+        own.select("user_id", "ids", F.lit(True).alias("own"), F.lit(False).alias("itself"), F.lit(None).cast("int").alias("task"))
+    )
     if users is not None:
-        lists = lists.join(users, "user_id", "left_semi")
-    lists = lists.withColumn("task", F.pmod(F.hash("user_id"), F.lit(tasks)))
-    if long is not None:
-        everywhere = long.select(F.lit(None).cast("bigint").alias("user_id"), "ids", F.explode(F.sequence(F.lit(0), F.lit(tasks - 1))).alias("task"))
-        lists = lists.unionByName(everywhere.select(*row(False), "task"))
+        asked = users.select("user_id", F.lit(True).alias("_asked"))
+        lists = lists.join(asked, "user_id", "left").where(F.col("_asked") | F.col("user_id").isNull())
+    lists = lists.withColumn("task", F.coalesce("task", F.pmod(F.hash("user_id"), F.lit(tasks))))
     dealt = lists.repartitionById(tasks, "task").sortWithinPartitions(F.asc_nulls_first("user_id"))
     return dealt.select("user_id", "own", "itself", unpacked(F.col("ids")).alias("ids"))
 
@@ -185,16 +181,17 @@ def _count_users(
     return users, *split(found), counts
 
 
-def best_shared(shared: DataFrame, own: DataFrame, k: int | None, long: DataFrame | None = None, users: DataFrame | None = None) -> DataFrame:
+def best_shared(shared: DataFrame, own: DataFrame, k: int | None, users: DataFrame | None = None) -> DataFrame:
     """``user_id, candidate_id, mutual_count``: in how many ``shared`` lists of a user each
     candidate stands, for the user's ``k`` best candidates (None: all).
 
     The members of the user's ``own`` lists are no candidates, nor is the user, except by
     shared lists whose column ``itself`` is true. Both inputs have ``user_id`` and
     :func:`packed` ``ids``; an ID that a list repeats counts each time. Of equal counts the
-    lower ID is better. ``long`` holds lists (``ids``, without repeats) that all their members
-    share: they go once to every task, so their number of pairs does not matter.
-    With ``users`` (``user_id``), nobody else's candidates are counted.
+    lower ID is better. Rows of ``shared`` without a user are long lists without
+    repeats for the ``task`` they name. All their members share them, if every task gets
+    them and every member has a row, which may be an empty list.
+    With ``users`` (distinct ``user_id``), nobody else's candidates are counted.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -211,7 +208,7 @@ def best_shared(shared: DataFrame, own: DataFrame, k: int | None, long: DataFram
                 place, candidates, counts = place[order], candidates[order], counts[order]
             yield pa.RecordBatch.from_arrays([users[place], candidates, counts], ["user_id", "candidate_id", "mutual_count"])
 
-    return _gathered(shared, own, long, users).mapInArrow(count, "user_id bigint, candidate_id bigint, mutual_count bigint")
+    return _gathered(shared, own, users).mapInArrow(count, "user_id bigint, candidate_id bigint, mutual_count bigint")
 
 
 def count_reached(shared: DataFrame, own: DataFrame) -> DataFrame:
@@ -221,4 +218,4 @@ def count_reached(shared: DataFrame, own: DataFrame) -> DataFrame:
         for users, place, _, _ in _counted(batches):
             yield pa.RecordBatch.from_arrays([users, np.bincount(place, minlength=len(users))], ["user_id", "reached"])
 
-    return _gathered(shared, own, None).mapInArrow(count, "user_id bigint, reached bigint")
+    return _gathered(shared, own).mapInArrow(count, "user_id bigint, reached bigint")
