@@ -275,6 +275,10 @@ def pagerank(
     ``(1 - d) / N`` of the total, which turns that into a bound on the
     relative error of every rank. Iteration stops once the bound (doubled for
     the final normalization) is below ``rel_error``.
+
+    The sum of ``x`` nears its final value most slowly, by ``d`` an iteration. It is
+    known beforehand how much leaves the graph where users list nobody, so before each
+    block ``x`` is scaled to the sum at which that equals what is added.
     """
     n = vertices.count()
     if n == 0:
@@ -288,11 +292,15 @@ def pagerank(
         .select(F.col("user_id").alias("src"), F.col("friend_id").alias("dst"), (1.0 / F.col("_out")).alias("_w"))
         .repartition(parts, "src")
     )
-    static = cut_lineage(vertices.select("user_id").repartition(parts, "user_id"))
+    ends = F.col("_out").isNull().alias("_ends")
+    static = cut_lineage(vertices.join(out_deg, "user_id", "left").select("user_id", ends).repartition(parts, "user_id"))
     base = (1.0 - damping) / n
-    x = cut_lineage(static.select("user_id", F.lit(base).alias("x")))
+    lost = F.sum(F.col("x") * F.when(F.col("_ends"), 1.0).otherwise(1.0 - damping))
+    x = static.select("user_id", "_ends", F.lit(base).alias("x"))
+    leaving = x.agg(lost).first()[0]
     q = damping**block
     while True:
+        x = x.withColumn("x", F.col("x") * ((1.0 - damping) / leaving))
         step = x
         for _ in range(block):
             contrib = (
@@ -302,12 +310,12 @@ def pagerank(
                 .withColumnRenamed("dst", "user_id")
             )
             step = static.join(contrib, "user_id", "left").select(
-                "user_id", (F.lit(base) + F.lit(damping) * F.coalesce("_in", F.lit(0.0))).alias("x")
+                "user_id", "_ends", (F.lit(base) + F.lit(damping) * F.coalesce("_in", F.lit(0.0))).alias("x")
             )
         step = cut_lineage(step)
-        distance = step.join(x.select("user_id", F.col("x").alias("_old")), "user_id").agg(
-            F.sum(F.abs(F.col("x") - F.col("_old")))
-        ).first()[0]
+        distance, leaving = step.join(x.select("user_id", F.col("x").alias("_old")), "user_id").agg(
+            F.sum(F.abs(F.col("x") - F.col("_old"))), lost
+        ).first()
         x = step
         bound = 2.0 * q / (1.0 - q) * distance * n / (1.0 - damping)
         if bound < rel_error:

@@ -168,6 +168,16 @@ def test_pagerank_matches_dense_solution(spark, graph_data):
         assert abs(got[v] - r[idx[v]]) <= 1e-4 * r[idx[v]]
 
 
+def test_pagerank_needs_few_iterations(spark, monkeypatch):
+    pairs = [(i, (i * k + k) % 50) for i in range(50) for k in (3, 7, 11, 13)]
+    edges = spark.createDataFrame([p for p in pairs if p[0] != p[1]], "user_id bigint, friend_id bigint").distinct()
+    steps, cut = [], graph_metrics.cut_lineage
+    monkeypatch.setattr(graph_metrics, "cut_lineage", lambda df: steps.append(1) or cut(df))
+    graph_metrics.pagerank(spark.range(50).withColumnRenamed("id", "user_id"), edges)
+    # The links, the users and at most four blocks of iterations.
+    assert len(steps) <= 6
+
+
 def test_explanations_and_jaccard(spark, graph_data):
     df, lists, edges, _ = graph_data
     members = graph.clean_lists(df)
