@@ -26,12 +26,15 @@ Plan shape (checked with ``explain``):
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from kinword.operators.shared_lists import LONG_LIST, best_shared, packed
-from kinword.session import shuffle_partitions
+from kinword.operators.shared_lists import LONG_LIST, best_rated, best_shared, packed
+from kinword.session import shuffle_partitions, write_out
 
 # Members per block on the first side of pair generation.
 PAIR_BLOCK = 256
@@ -211,24 +214,51 @@ def _own_lists(spread: DataFrame) -> DataFrame:
     return lists.select("ids", owner.alias("user_id")).where(F.col("user_id").isNotNull())
 
 
+def _sent_lists(spread: DataFrame) -> DataFrame:
+    """``user_id, task, ids``, and ``owner, notes`` if there are notes: every list for each
+    of its members. A list of very many members is sent to every task instead."""
+    is_long = F.size("members") > LONG_LIST
+    to = lambda user, task: F.struct(user.cast("bigint").alias("user_id"), task.cast("int").alias("task"))
+    members = F.transform("members", lambda m: to(m, F.lit(None)))
+    tasks = F.sequence(F.lit(0), F.lit(shuffle_partitions(spread.sparkSession) - 1))
+    everywhere = F.concat(members, F.transform(tasks, lambda t: to(F.lit(None), t)))
+    more = ["owner", "notes"] if "notes" in spread.columns else []
+    lists = spread.select(packed(F.col("members")).alias("ids"), is_long.alias("long"), F.when(is_long, everywhere).otherwise(members).alias("to"), *more)
+    sent = lists.select("ids", "long", F.explode_outer("to").alias("to"), *more).where(F.col("to").isNotNull())
+    # Members of a long list find it in their task.
+    elsewhere = F.col("long") & F.col("to.user_id").isNotNull()
+    ids = F.when(elsewhere, packed(empty_ids())).otherwise(F.col("ids"))
+    if more:
+        more = ["owner", F.when(elsewhere, empty_ids()).otherwise(F.col("notes")).alias("notes")]
+    return sent.select("to.user_id", "to.task", ids.alias("ids"), *more)
+
+
 def directed_candidates(spread: DataFrame, best: int | None = None, users: DataFrame | None = None) -> DataFrame:
     """``user_id, candidate_id, mutual_count`` with existing friends excluded, of each
     user's ``best`` candidates only if that is given, and of ``users`` only if they are.
     ``spread`` holds whole lists.
 
     Every member of a list is sent the list, and every owner its own, which tells
-    whom to leave out. A list of very many members is sent to every task instead.
+    whom to leave out.
     """
-    is_long = F.size("members") > LONG_LIST
-    to = lambda user, task: F.struct(user.cast("bigint").alias("user_id"), task.cast("int").alias("task"))
-    members = F.transform("members", lambda m: to(m, F.lit(None)))
-    tasks = F.sequence(F.lit(0), F.lit(shuffle_partitions(spread.sparkSession) - 1))
-    everywhere = F.concat(members, F.transform(tasks, lambda t: to(F.lit(None), t)))
-    lists = spread.select(packed(F.col("members")).alias("ids"), is_long.alias("long"), F.when(is_long, everywhere).otherwise(members).alias("to"))
-    sent = lists.select("ids", "long", F.explode_outer("to").alias("to")).where(F.col("to").isNotNull())
-    # Members of a long list find it in their task.
-    ids = F.when(F.col("long") & F.col("to.user_id").isNotNull(), packed(empty_ids())).otherwise(F.col("ids"))
-    return best_shared(sent.select("to.user_id", "to.task", ids.alias("ids")), _own_lists(spread), best, users)
+    return best_shared(_sent_lists(spread), _own_lists(spread), best, users)
+
+
+def rated_candidates(members: DataFrame, notes: DataFrame, k: int, rate: Callable[..., np.ndarray]) -> DataFrame:
+    """The rows of :func:`scored_candidates` that can be among a user's ``k`` best by the
+    score of ``rate`` (see :func:`kinword.operators.shared_lists.best_rated`).
+
+    ``notes`` has a number ``note`` for each ``user_id``; for others it is 0. It travels
+    with the lists, so candidates are judged where they are counted.
+    """
+    lists = members.where(F.size("members") >= 1).withColumn("_list", F.monotonically_increasing_id())
+    entries = lists.select("_list", "owner", F.explode("members").alias("user_id")).join(notes, "user_id", "left")
+    entry = F.struct("user_id", F.coalesce("note", F.lit(0).cast("bigint")).alias("note"))
+    noted = entries.groupBy("_list", "owner").agg(F.collect_list(entry).alias("_entries"))
+    # Written once, as the numbers of the lists must not change between two readers.
+    noted = write_out(noted.select("owner", F.col("_entries.user_id").alias("members"), F.col("_entries.note").alias("notes")), "noted-lists")
+    spread = noted.withColumn("block", F.lit(0)).repartition(shuffle_partitions(members.sparkSession))
+    return best_rated(_sent_lists(spread), _own_lists(spread), k, rate)
 
 
 def recommend(members: DataFrame, k: int = 10) -> DataFrame:

@@ -8,6 +8,9 @@ collected to the driver but the fitted coefficients.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -143,6 +146,33 @@ def held_out_auc(scored: DataFrame, score_col: str = "score") -> float:
     return BinaryClassificationEvaluator(rawPredictionCol="s", labelCol="label", metricName="areaUnderROC").evaluate(test)
 
 
+def degree_notes(edges: DataFrame) -> DataFrame:
+    """``user_id, note``: how many a user lists and is listed by, in one number."""
+    one, none = F.lit(1).cast("bigint"), F.lit(0).cast("bigint")
+    ends = edges.select("user_id", one.alias("o"), none.alias("i")).unionByName(
+        edges.select(F.col("friend_id").alias("user_id"), none.alias("o"), one.alias("i"))
+    )
+    return ends.groupBy("user_id").agg((F.shiftleft(F.sum("o"), 32) + F.sum("i")).alias("note"))
+
+
+def pair_rating(model: PipelineModel) -> Callable[..., np.ndarray]:
+    """The score that ``model`` gives to the features of :func:`pair_features`, but for
+    rounding, from counts and :func:`degree_notes`, for use where candidates are counted."""
+    scaler, regression = model.stages[-2:]
+    mean, std = scaler.mean.toArray(), scaler.std.toArray()
+    weights = np.divide(regression.coefficients.toArray(), std, out=np.zeros(len(std)), where=std > 0)
+    start = regression.intercept - weights @ mean
+
+    def rate(mutual: np.ndarray, reverse: np.ndarray, user_out: np.ndarray, notes: np.ndarray) -> np.ndarray:
+        out, into = notes >> 32, notes & (2**32 - 1)
+        overlap = mutual / np.maximum(user_out + out, 1) * (user_out + out > 0)
+        features = [mutual, np.log1p(mutual), reverse, np.log1p(user_out), np.log1p(out), np.log1p(into), overlap]
+        margin = start + sum(w * f for w, f in zip(weights, features, strict=True))
+        return 1 / (1 + np.exp(np.minimum(-margin, 700)))
+
+    return rate
+
+
 def rank_candidates(candidates: DataFrame, k: int = 10) -> DataFrame:
     """Top ``k`` candidates per user by ``score`` (ties: mutual count, then ID)."""
     from pyspark.sql.window import Window

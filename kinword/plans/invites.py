@@ -68,12 +68,14 @@ def learned_recommendation_ranker(spark: SparkSession, folder: str, k: int = 10)
     The model uses pair features only (no shown rank, which unshown
     candidates lack) and is trained on the answered outcome rows that are not
     held out. ``user_id, recommendations, scores`` for the same users as the
-    mutual-count recommendations.
+    mutual-count recommendations. All candidates are judged where they are counted, and only
+    those that can be among a user's ``k`` best become rows.
     """
     lists = read_table(spark, folder, FRIEND_LISTS)
     members, edges = graph.clean_lists(lists), graph.friend_edges(lists)
     model = invites.fit_acceptance_model(_shown_pairs(spark, folder, members, edges), invites.PAIR_FEATURES)
-    featured = invites.pair_features(graph.scored_candidates(members), edges)
+    candidates = graph.rated_candidates(members, invites.degree_notes(edges), k, invites.pair_rating(model))
+    featured = invites.pair_features(candidates, edges)
     ranked = invites.rank_candidates(invites.score(model, featured).select("user_id", "candidate_id", "mutual_count", "score"), k)
     return invites.fold_scored(graph.recommendation_users(members), ranked)
 

@@ -1,6 +1,8 @@
+import random
+
 from pyspark.sql import functions as F
 
-from kinword.operators import invites
+from kinword.operators import graph, invites
 from kinword.plans import invites as invite_jobs
 
 
@@ -43,3 +45,20 @@ def test_learned_ranker_keeps_users_and_excludes_friends(spark, data_dir):
     shown = ranked.select("user_id", F.explode("recommendations").alias("friend_id"))
     assert shown.join(friend_edges(spark, folder), ["user_id", "friend_id"]).count() == 0
     assert ranked.where(F.size("recommendations") > 10).count() == 0
+
+
+def test_only_the_best_candidates_of_a_model_become_rows(spark, monkeypatch):
+    """Made-up lists and outcomes; lists of more than 25 members are taken for long ones."""
+    monkeypatch.setattr(graph, "LONG_LIST", 25)
+    rnd = random.Random(4)
+    rows = [(rnd.randrange(200), rnd.sample(range(200), rnd.choice([0, 1, 4, 12, 30, 60]))) for _ in range(150)]
+    lists = spark.createDataFrame([*rows, rows[-1]], "user_id long, friends array<long>")
+    members, edges = graph.clean_lists(lists), graph.friend_edges(lists)
+    everyone = invites.pair_features(graph.scored_candidates(members), edges).persist()
+    chance = F.pmod(F.xxhash64("user_id", "candidate_id"), F.lit(10)) < F.col("mutual_count") + 3 * F.col("reverse_edge")
+    shown = everyone.withColumns({"accepted": chance, "invite_id": F.xxhash64("candidate_id", "user_id")})
+    model = invites.fit_acceptance_model(shown, invites.PAIR_FEATURES)
+    ranked = lambda rows: {tuple(r) for r in invites.rank_candidates(invites.score(model, rows), 3).select("user_id", "rank", "candidate_id", "mutual_count").collect()}
+    few = graph.rated_candidates(members, invites.degree_notes(edges), 3, invites.pair_rating(model)).persist()
+    assert ranked(invites.pair_features(few, edges)) == ranked(everyone)
+    assert few.count() < 4 * 200 < everyone.count() / 10
