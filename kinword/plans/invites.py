@@ -30,10 +30,12 @@ def invite_precision_at_k(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _shown_pairs(spark: SparkSession, folder: str, members: DataFrame, edges: DataFrame) -> DataFrame:
-    """The outcome rows with the graph features of their pair."""
+    """The outcome rows with the graph features of their pair, written out, since fitting
+    a model reads them several times."""
     outcomes = _outcomes(spark, folder)
     counts = graph.mutual_counts_of(outcomes, members)
-    return invites.pair_features(outcomes.join(counts, ["user_id", "candidate_id"], "left"), edges)
+    shown = invites.pair_features(outcomes.join(counts, ["user_id", "candidate_id"], "left"), edges)
+    return write_out(shown, "shown-pairs")
 
 
 def acceptance_model_scores(spark: SparkSession, folder: str) -> tuple[DataFrame, float, float]:
@@ -43,13 +45,9 @@ def acceptance_model_scores(spark: SparkSession, folder: str) -> tuple[DataFrame
     shown = _shown_pairs(spark, folder, graph.clean_lists(lists), graph.friend_edges(lists))
     rows = shown.withColumn("shown_rank_f", F.col("shown_rank").cast("double"))
     features = invites.PAIR_FEATURES + ["shown_rank_f"]
-    cached = rows.persist()
-    try:
-        model = invites.fit_acceptance_model(cached, features)
-        auc = invites.held_out_auc(invites.score(model, cached))
-        baseline = invites.held_out_auc(cached, "mutual_count")
-    finally:
-        cached.unpersist()
+    model = invites.fit_acceptance_model(rows, features)
+    auc = invites.held_out_auc(invites.score(model, rows))
+    baseline = invites.held_out_auc(rows, "mutual_count")
     log.info("acceptance model: held-out AUC %.4f (mutual count alone %.4f)", auc, baseline)
     return invites.score(model, rows).select("invite_id", "score"), auc, baseline
 

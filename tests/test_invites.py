@@ -47,6 +47,11 @@ def test_learned_ranker_keeps_users_and_excludes_friends(spark, data_dir):
     assert ranked.where(F.size("recommendations") > 10).count() == 0
 
 
+def test_features_of_shown_suggestions_are_computed_once(spark, data_dir):
+    scored, _, _ = invite_jobs.acceptance_model_scores(spark, f"{data_dir}/sf0.001")
+    assert "Exchange" not in scored._jdf.queryExecution().executedPlan().toString()
+
+
 def test_only_the_best_candidates_of_a_model_become_rows(spark, monkeypatch):
     """Made-up lists and outcomes; lists of more than 25 members are taken for long ones."""
     monkeypatch.setattr(graph, "LONG_LIST", 25)
